@@ -30,9 +30,11 @@ WEB_LINE = (
 )
 
 # Token presets for scanning raw authentication lines (group 1 is the token).
+# An IPv4 token is four runs of 1-3 digits joined by dots, with no letter,
+# digit or underscore directly before or after it (Java look-arounds).
 TOKEN_PATTERNS = {
     "status": r"(Failed|Accepted)",
-    "ipv4": r"(?:^|[^0-9A-Za-z_])([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})(?:[^0-9A-Za-z_]|$)",
+    "ipv4": r"(?<![0-9A-Za-z_])([0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![0-9A-Za-z_])",
     "username": r"for (?:invalid user )?(\S+)",
     "port": r"port ([0-9]+)",
 }

@@ -10,13 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import auth as A
+from loglens.operators import bursts as B
+from loglens.operators import correlate as C
 from loglens.operators import firewall as FW
+from loglens.operators import inspection as INS
+from loglens.operators import report as R
+from loglens.operators import sampling as S
+from loglens.operators import tokens as T
 from loglens.operators import web as W
+from loglens.plans import jobs as J
+from loglens.sources import inventory as I
+from loglens.sources import render as RL
 from loglens.operators.lookups import status_meanings_table
 from loglens.operators.parse import parse_auth as _parse_auth
 from loglens.operators.parse import parse_firewall as _parse_firewall
 from loglens.operators.parse import parse_web as _parse_web
-from loglens.sources.tables import read_lines, read_port_services
+from loglens.sources.tables import LINE_TABLES, read_lines, read_lines_with_position, read_port_services, table_path
+from loglens.sources.workspace import new_work_dir
 
 
 def _auth(spark: SparkSession, base: str) -> DataFrame:
@@ -227,3 +237,164 @@ def status_meanings(spark: SparkSession, base: str) -> DataFrame:
 def label_status_codes(spark: SparkSession, base: str) -> DataFrame:
     """Status counts labelled with their meaning, unknown codes as Unknown."""
     return W.label_status_codes(W.status_distribution(_web(spark, base)), status_meanings_table(spark))
+
+
+# ---- token scans ---------------------------------------------------------
+
+def extract_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Every status, IPv4, user-name and port token in the raw auth log."""
+    return T.extract_tokens(read_lines(spark, base, "auth"))
+
+
+def auth_ip_activity(spark: SparkSession, base: str) -> DataFrame:
+    """IPv4 token occurrences per address in the raw auth log."""
+    return T.auth_ip_activity(read_lines(spark, base, "auth"))
+
+
+def auth_unique_ips(spark: SparkSession, base: str) -> DataFrame:
+    """IPv4 token mentions and distinct addresses in the raw auth log."""
+    return T.auth_unique_ips(read_lines(spark, base, "auth"))
+
+
+def auth_user_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Login attempts per user name in the raw auth log, any status."""
+    return T.auth_user_activity(read_lines(spark, base, "auth"))
+
+
+def auth_port_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Port mentions in the raw auth log, labelled with their service."""
+    return T.auth_port_activity(read_lines(spark, base, "auth"), read_port_services(spark, base))
+
+
+# ---- time-bounded and cross-family detectors ----------------------------
+
+def login_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Sources with at least 100 failed logins inside some 30-minute span."""
+    return B.login_bursts(_auth(spark, base))
+
+
+def fast_port_scans(spark: SparkSession, base: str) -> DataFrame:
+    """Source-target pairs with at least 100 distinct ports inside some 2-minute span."""
+    return B.fast_port_scans(_fw(spark, base))
+
+
+def cross_family_attackers(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses attacking in at least two log families."""
+    return C.cross_family_attackers(_auth(spark, base), _fw(spark, base), _web(spark, base))
+
+
+# ---- report data ---------------------------------------------------------
+
+def brute_force_severity(spark: SparkSession, base: str) -> DataFrame:
+    """Top 20 brute-force sources in two severity tiers."""
+    return R.brute_force_severity(_auth(spark, base))
+
+
+def hourly_attack_series(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly failed-login series with the night band marked."""
+    return R.hourly_attack_series(_auth(spark, base))
+
+
+# ---- data set description and line rendering ------------------------------
+
+def log_file_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Line count and size of every collected file, plus a total row."""
+    return I.log_file_inventory(*(read_lines(spark, base, f) for f in ("auth", "firewall", "web")))
+
+
+def dataset_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Event time range and parsed counts per family, saved as JSON and read back."""
+    manifest = I.dataset_manifest(_auth(spark, base), _fw(spark, base), _web(spark, base))
+    path = new_work_dir(spark, "dataset_manifest")
+    I.write_manifest_json(manifest, path)
+    return I.read_manifest_json(spark, path)
+
+
+def render_log_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed rows rendered back to log lines, appended to a log folder and read back."""
+    rendered = RL.render_log_lines(_auth(spark, base), _fw(spark, base), _web(spark, base))
+    folder = new_work_dir(spark, "rendered_logs")
+    RL.append_log_lines(rendered, folder)
+    return RL.read_log_lines(spark, folder).select("family", "value")
+
+
+# ---- sampling and estimates ----------------------------------------------
+
+def sample_lines(spark: SparkSession, base: str, n: int = 100_000, seed: int = 0) -> DataFrame:
+    """A uniform sample of exactly n raw auth lines."""
+    return S.sample_lines(read_lines_with_position(spark, base, "auth"), n, seed)
+
+
+def estimate_counts(spark: SparkSession, base: str, n: int = 100_000, seed: int = 0) -> DataFrame:
+    """Login counts per status estimated from a sample of the auth log."""
+    return INS.estimate_status_counts(read_lines_with_position(spark, base, "auth"), n, seed)
+
+
+def sampled_auth_profile(spark: SparkSession, base: str, n: int = 100_000, seed: int = 0) -> DataFrame:
+    """Estimated login profile of the auth log from a sample."""
+    return INS.sampled_auth_profile(read_lines_with_position(spark, base, "auth"), n, seed)
+
+
+def sampled_firewall_profile(spark: SparkSession, base: str, n: int = 100_000, seed: int = 0) -> DataFrame:
+    """Estimated profile of the firewall log from a sample."""
+    return INS.sampled_firewall_profile(read_lines_with_position(spark, base, "firewall"),
+                                        read_port_services(spark, base), n, seed)
+
+
+def sampled_web_profile(spark: SparkSession, base: str, n: int = 100_000, seed: int = 0) -> DataFrame:
+    """Estimated profile of the web log from a sample."""
+    return INS.sampled_web_profile(read_lines_with_position(spark, base, "web"), status_meanings_table(spark),
+                                   n, seed)
+
+
+def approx_unique_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct source addresses per family."""
+    return INS.approx_unique_sources(_auth(spark, base), _fw(spark, base), _web(spark, base))
+
+
+# ---- whole jobs ------------------------------------------------------------
+
+def _lines_path(base: str, family: str) -> str:
+    return table_path(base, LINE_TABLES[family])
+
+
+def ssh_bruteforce_job(spark: SparkSession, base: str) -> DataFrame:
+    """The authentication job, saving into a fresh work folder."""
+    return J.ssh_bruteforce_job(spark, _lines_path(base, "auth"), new_work_dir(spark, "ssh_bruteforce_job"))
+
+
+def firewall_threat_job(spark: SparkSession, base: str) -> DataFrame:
+    """The firewall job, saving into a fresh work folder."""
+    return J.firewall_threat_job(spark, _lines_path(base, "firewall"), new_work_dir(spark, "firewall_threat_job"))
+
+
+def web_attack_job(spark: SparkSession, base: str) -> DataFrame:
+    """The web job, saving into a fresh work folder."""
+    return J.web_attack_job(spark, _lines_path(base, "web"), new_work_dir(spark, "web_attack_job"))
+
+
+def full_log_analysis_job(spark: SparkSession, base: str) -> DataFrame:
+    """All three jobs; parsed and rejected line counts per family."""
+    return J.full_log_analysis_job(spark, _lines_path(base, "auth"), _lines_path(base, "firewall"),
+                                   _lines_path(base, "web"), new_work_dir(spark, "full_log_analysis_job"))
+
+
+def token_count_job(spark: SparkSession, base: str) -> DataFrame:
+    """Token counts of the raw auth log, saved as text and read back."""
+    return J.token_count_job(spark, _lines_path(base, "auth"), new_work_dir(spark, "token_count_job"))
+
+
+def report_charts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Leaderboards read from the saved results of a full analysis."""
+    out = new_work_dir(spark, "report_charts_job")
+    J.full_log_analysis_job(spark, _lines_path(base, "auth"), _lines_path(base, "firewall"),
+                            _lines_path(base, "web"), out)
+    return J.report_charts_job(spark, out, read_port_services(spark, base))
+
+
+def sampled_log_inspection_job(spark: SparkSession, base: str, n: int = 100_000, seed: int = 0) -> DataFrame:
+    """File sizes and sampled profiles of all three logs."""
+    return J.sampled_log_inspection_job(
+        spark, read_lines_with_position(spark, base, "auth"), read_lines_with_position(spark, base, "firewall"),
+        read_lines_with_position(spark, base, "web"), read_port_services(spark, base), n, seed,
+    )
