@@ -7,6 +7,8 @@ needs and returns a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import auth as A
@@ -25,8 +27,16 @@ from loglens.operators.lookups import status_meanings_table
 from loglens.operators.parse import parse_auth as _parse_auth
 from loglens.operators.parse import parse_firewall as _parse_firewall
 from loglens.operators.parse import parse_web as _parse_web
-from loglens.sources.tables import LINE_TABLES, read_lines, read_lines_with_position, read_port_services, table_path
+from loglens.sources.tables import (
+    LINE_TABLES, read_lines, read_lines_with_position, read_messages, read_port_services, table_path,
+)
 from loglens.sources.workspace import new_work_dir
+from loglens.streaming import aggregates as AGG
+from loglens.streaming import decode as DEC
+from loglens.streaming import ingest as ING
+from loglens.streaming import monitor as MON
+from loglens.streaming import publish as PUB
+from loglens.streaming.sources import read_line_files, read_message_files
 
 
 def _auth(spark: SparkSession, base: str) -> DataFrame:
@@ -398,3 +408,103 @@ def sampled_log_inspection_job(spark: SparkSession, base: str, n: int = 100_000,
         spark, read_lines_with_position(spark, base, "auth"), read_lines_with_position(spark, base, "firewall"),
         read_lines_with_position(spark, base, "web"), read_port_services(spark, base), n, seed,
     )
+
+
+# ---- live events -------------------------------------------------------------
+
+def _message_stream(spark: SparkSession, base: str) -> DataFrame:
+    return read_message_files(spark, table_path(base, "log_messages"))
+
+
+def _wait(*streams) -> None:
+    for s in streams:
+        s.awaitTermination()
+
+
+def decode_events(spark: SparkSession, base: str) -> DataFrame:
+    """Every event message decoded into typed per-family fields."""
+    return DEC.decode_events(read_messages(spark, base))
+
+
+def _alerts(spark: SparkSession, base: str, name: str, make) -> DataFrame:
+    work = new_work_dir(spark, name)
+    alerts = make(DEC.decode_messages(_message_stream(spark, base)))
+    _wait(alerts.writeStream.format("parquet").option("checkpointLocation", os.path.join(work, "checkpoint"))
+          .trigger(availableNow=True).start(os.path.join(work, "alerts")))
+    return spark.read.schema(MON.ALERT_SCHEMAS[name]).parquet(os.path.join(work, "alerts"))
+
+
+def failed_login_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Every failed-login alert raised by a replay of the event topics."""
+    return _alerts(spark, base, "failed_login_alerts", DEC.failed_login_alerts)
+
+
+def sql_injection_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Every producer-labelled SQL-injection alert raised by a replay of the event topics."""
+    return _alerts(spark, base, "sql_injection_alerts", DEC.sql_injection_alerts)
+
+
+def _monitor(spark: SparkSession, base: str, outputs) -> str:
+    work = new_work_dir(spark, "live_monitor")
+    root = os.path.join(work, "out")
+    _wait(MON.run_monitor(_message_stream(spark, base), root, os.path.join(work, "checkpoint"),
+                          MON.MonitorBatch(root, outputs=outputs)))
+    return root
+
+
+def firewall_milestones(spark: SparkSession, base: str) -> DataFrame:
+    """Each multiple of 50 firewall messages reached by a replay of the event topics."""
+    root = _monitor(spark, base, ("firewall_milestones",))
+    return MON.read_output(spark, root, "firewall_milestones", MON.ALERT_SCHEMAS["firewall_milestones"])
+
+
+def stats_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Running counters as of every 100th message of a replay of the event topics."""
+    root = _monitor(spark, base, ("stats_snapshots",))
+    return MON.read_output(spark, root, "stats_snapshots", MON.SNAPSHOT_SCHEMA).orderBy("message_count")
+
+
+def live_security_monitor(spark: SparkSession, base: str) -> DataFrame:
+    """Final counters, duration and rate of the live monitor over a replay of the event topics."""
+    root = _monitor(spark, base, ("failed_login_alerts", "sql_injection_alerts", "firewall_milestones",
+                                  "stats_snapshots"))
+    return MON.monitor_summary(spark, root)
+
+
+def _live_counts(spark: SparkSession, base: str, name: str, make) -> str:
+    work = new_work_dir(spark, name)
+    root = os.path.join(work, "updates")
+    _wait(AGG.run_updates(make(_message_stream(spark, base)), root, os.path.join(work, "checkpoint")))
+    return root
+
+
+def stream_brute_force_ips(spark: SparkSession, base: str) -> DataFrame:
+    """Live list of addresses with more than 50 failed logins in the event stream."""
+    return AGG.brute_force_view(spark, _live_counts(spark, base, "stream_brute_force_ips", AGG.failed_login_counts))
+
+
+def stream_port_scanners(spark: SparkSession, base: str) -> DataFrame:
+    """Live list of sources with more than 50 distinct ports in the event stream."""
+    return AGG.port_scanner_view(spark, _live_counts(spark, base, "stream_port_scanners", AGG.port_pair_counts))
+
+
+def stream_sql_attackers(spark: SparkSession, base: str) -> DataFrame:
+    """Live count of labelled SQL-injection messages per address."""
+    return AGG.sql_attacker_view(spark, _live_counts(spark, base, "stream_sql_attackers", AGG.sql_attacker_counts))
+
+
+def auth_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """The typed login table built by streaming the auth lines."""
+    work = new_work_dir(spark, "auth_stream_ingest")
+    lines = read_line_files(spark, table_path(base, LINE_TABLES["auth"]))
+    table, quarantine = os.path.join(work, "logins"), os.path.join(work, "quarantine")
+    _wait(*ING.start_ingest(lines, table, quarantine, os.path.join(work, "checkpoint")))
+    return ING.read_ingested(spark, table)
+
+
+def event_publish_job(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed rows published as JSON events to an offline topic sink and read back."""
+    events = PUB.publish_events(_auth(spark, base), _fw(spark, base), _web(spark, base))
+    folder = new_work_dir(spark, "event_publish_job")
+    PUB.write_event_files(events, folder)
+    return spark.read.parquet(folder).select("topic", "value")
