@@ -190,3 +190,113 @@ LABEL_STATUS_CODES_SQL = _WEB + f"""
 SELECT s.status_code, s.count, coalesce(m.meaning, 'Unknown') AS meaning
 FROM (SELECT status_code, count(*) AS count FROM web GROUP BY status_code) s
 LEFT JOIN {_MEANINGS} ON s.status_code = m.status_code ORDER BY s.status_code"""
+
+AUTH_USER_ACTIVITY_SQL = f"""
+SELECT username, count(*) AS attempts
+FROM (SELECT unnest(regexp_extract_all(value, {_q(TOKEN_PATTERNS["username"])}, 1)) AS username
+      FROM auth_lines WHERE value IS NOT NULL)
+GROUP BY username ORDER BY attempts DESC, username"""
+
+AUTH_PORT_ACTIVITY_SQL = f"""
+SELECT t.port, coalesce(p.service, 'Other') AS service, t.attempts
+FROM (SELECT TRY_CAST(tok AS INTEGER) AS port, count(*) AS attempts
+      FROM (SELECT unnest(regexp_extract_all(value, {_q(TOKEN_PATTERNS["port"])}, 1)) AS tok
+            FROM auth_lines WHERE value IS NOT NULL)
+      WHERE TRY_CAST(tok AS INTEGER) IS NOT NULL GROUP BY 1) t
+LEFT JOIN port_services p ON t.port = p.port ORDER BY t.attempts DESC, t.port"""
+
+CROSS_FAMILY_ATTACKERS_SQL = f"""
+WITH auth AS ({PARSE_AUTH_SQL}), fw AS ({PARSE_FIREWALL_SQL}), web AS ({PARSE_WEB_SQL}),
+a AS (SELECT ip_address, count(*) AS n FROM auth WHERE status = 'Failed' GROUP BY 1),
+b AS (SELECT src_ip AS ip_address, count(*) AS n FROM fw GROUP BY 1),
+c AS (SELECT ip_address, count(*) AS n FROM web WHERE {_INJ} GROUP BY 1),
+ips AS (SELECT ip_address FROM a UNION SELECT ip_address FROM b UNION SELECT ip_address FROM c),
+p AS (SELECT ips.ip_address, coalesce(a.n, 0) AS failed_logins, coalesce(b.n, 0) AS firewall_events,
+             coalesce(c.n, 0) AS injection_attempts
+      FROM ips LEFT JOIN a USING (ip_address) LEFT JOIN b USING (ip_address) LEFT JOIN c USING (ip_address))
+SELECT ip_address, failed_logins, firewall_events, injection_attempts,
+       CAST((failed_logins > 0)::INT + (firewall_events > 0)::INT + (injection_attempts > 0)::INT AS INTEGER)
+         AS families
+FROM p WHERE (failed_logins > 0)::INT + (firewall_events > 0)::INT + (injection_attempts > 0)::INT >= 2
+ORDER BY families DESC, failed_logins + firewall_events + injection_attempts DESC, ip_address"""
+
+LOG_FILE_INVENTORY_SQL = """
+WITH r AS (SELECT source_file, value FROM auth_lines UNION ALL SELECT source_file, value FROM firewall_lines
+           UNION ALL SELECT source_file, value FROM web_lines)
+SELECT source_file AS file_name, count(*) AS line_count,
+       CAST(sum(coalesce(strlen(value), 0) + 1) AS BIGINT) AS size_bytes,
+       sum(coalesce(strlen(value), 0) + 1) / 1048576.0 AS size_mb,
+       sum(coalesce(strlen(value), 0) + 1) / 1073741824.0 AS size_gb
+FROM r GROUP BY ROLLUP (source_file) ORDER BY file_name NULLS LAST"""
+
+DATASET_MANIFEST_SQL = f"""
+WITH auth AS ({PARSE_AUTH_SQL}), fw AS ({PARSE_FIREWALL_SQL}), web AS ({PARSE_WEB_SQL}),
+t AS (SELECT timestamp, 'auth' AS family FROM auth UNION ALL SELECT timestamp, 'firewall' FROM fw
+      UNION ALL SELECT timestamp, 'web' FROM web)
+SELECT min(timestamp) AS start, max(timestamp) AS "end",
+       CAST(count(*) FILTER (WHERE family = 'auth') AS BIGINT) AS authentication,
+       CAST(count(*) FILTER (WHERE family = 'firewall') AS BIGINT) AS firewall,
+       CAST(count(*) FILTER (WHERE family = 'web') AS BIGINT) AS web_server,
+       CAST(count(*) AS BIGINT) AS total
+FROM t"""
+
+BRUTE_FORCE_SEVERITY_SQL = _AUTH + """
+SELECT ip_address, failed_attempts, CASE WHEN failed_attempts > 1000 THEN 'high' ELSE 'elevated' END AS severity
+FROM (SELECT ip_address, count(*) AS failed_attempts FROM auth WHERE status = 'Failed'
+      GROUP BY ip_address HAVING count(*) > 50 ORDER BY failed_attempts DESC, ip_address LIMIT 20)
+ORDER BY failed_attempts DESC, ip_address"""
+
+HOURLY_ATTACK_SERIES_SQL = _AUTH + """
+SELECT CAST(hour(timestamp) AS INTEGER) AS hour_of_day, count(*) AS attack_count,
+       CAST(hour(timestamp) AS INTEGER) BETWEEN 0 AND 6 AS is_night
+FROM auth WHERE status = 'Failed' GROUP BY 1 ORDER BY 1 NULLS LAST"""
+
+LOGIN_BURSTS_SQL = _AUTH + """
+, f AS (SELECT ip_address, CAST(epoch(timestamp) AS BIGINT) AS s FROM auth
+        WHERE status = 'Failed' AND timestamp IS NOT NULL),
+c AS (SELECT ip_address, count(*) OVER (PARTITION BY ip_address ORDER BY s
+                                          RANGE BETWEEN CURRENT ROW AND 1800 FOLLOWING) AS n FROM f)
+SELECT ip_address, max(n) AS peak_attempts FROM c GROUP BY ip_address HAVING max(n) >= 100"""
+
+_FINDINGS_AUTH = f"""
+WITH auth AS ({PARSE_AUTH_SQL}),
+u AS (SELECT username, count(*) AS n FROM auth WHERE status = 'Failed' GROUP BY 1)
+SELECT (SELECT count(*) FROM auth_lines) AS total_lines, (SELECT count(*) FROM auth) AS parsed_lines,
+       (SELECT count(*) FROM (SELECT ip_address FROM auth WHERE status = 'Failed' GROUP BY 1 HAVING count(*) > 50))
+         AS brute_force_sources,
+       (SELECT count(*) FROM auth WHERE status = 'Failed') AS failed,
+       (SELECT username FROM u ORDER BY n DESC, username LIMIT 1) AS top_username,
+       (SELECT CASE WHEN count(*) > 0 THEN 100 * CAST(count(*) FILTER (WHERE status = 'Accepted') AS DOUBLE)
+                    / count(*) END FROM auth) AS accepted_pct"""
+
+SSH_BRUTEFORCE_JOB_SQL = _FINDINGS_AUTH
+
+FIREWALL_THREAT_JOB_SQL = f"""
+WITH fw AS ({PARSE_FIREWALL_SQL})
+SELECT (SELECT count(*) FROM firewall_lines) AS total_lines, (SELECT count(*) FROM fw) AS parsed_lines,
+       (SELECT count(DISTINCT src_ip) FROM fw) AS attacking_ips,
+       (SELECT count(*) FROM (SELECT src_ip FROM fw GROUP BY 1 HAVING count(DISTINCT dst_port) > 50)) AS port_scanners,
+       (SELECT dst_port FROM (SELECT dst_port, count(*) AS n FROM fw GROUP BY 1) ORDER BY n DESC, dst_port LIMIT 1)
+         AS top_port,
+       (SELECT count(*) FROM (SELECT dst_ip FROM fw GROUP BY 1 HAVING count(DISTINCT src_ip) > 10))
+         AS coordinated_targets"""
+
+WEB_ATTACK_JOB_SQL = f"""
+WITH web AS ({PARSE_WEB_SQL})
+SELECT (SELECT count(*) FROM web_lines) AS total_lines, (SELECT count(*) FROM web) AS parsed_lines,
+       (SELECT count(*) FROM web WHERE {_INJ}) AS injection_attempts,
+       (SELECT count(DISTINCT ip_address) FROM web WHERE {_INJ}) AS attacking_ips,
+       (SELECT count(*) FROM web WHERE status_code BETWEEN 400 AND 599) AS failed_requests,
+       (SELECT base_path FROM (SELECT split_part(path, '?', 1) AS base_path, count(*) AS n FROM web GROUP BY 1)
+        ORDER BY n DESC, base_path LIMIT 1) AS top_path"""
+
+FULL_LOG_ANALYSIS_JOB_SQL = f"""
+WITH auth AS ({PARSE_AUTH_SQL}), fw AS ({PARSE_FIREWALL_SQL}), web AS ({PARSE_WEB_SQL})
+SELECT 'auth' AS family, (SELECT count(*) FROM auth_lines) AS total_lines, (SELECT count(*) FROM auth) AS parsed_lines,
+       (SELECT count(*) FROM auth_lines) - (SELECT count(*) FROM auth) AS rejected_lines
+UNION ALL
+SELECT 'firewall', (SELECT count(*) FROM firewall_lines), (SELECT count(*) FROM fw),
+       (SELECT count(*) FROM firewall_lines) - (SELECT count(*) FROM fw)
+UNION ALL
+SELECT 'web', (SELECT count(*) FROM web_lines), (SELECT count(*) FROM web),
+       (SELECT count(*) FROM web_lines) - (SELECT count(*) FROM web)"""
