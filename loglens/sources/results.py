@@ -40,7 +40,9 @@ def read_result_csv(spark: SparkSession, base: str, name: str) -> DataFrame | No
     """Load saved result ``name`` from folder ``base`` with its fixed schema; None when it is missing."""
     path = os.path.join(base, name)
     try:
-        return spark.read.schema(RESULT_SCHEMAS[name]).options(**_CSV_OPTIONS).csv(path)
+        # Unquoted empty fields are NULL and quoted ones ("") are empty text; the
+        # NUL marker only keeps the reader from turning "" into NULL as well.
+        return spark.read.schema(RESULT_SCHEMAS[name]).options(**_CSV_OPTIONS).option("nullValue", "\u0000").csv(path)
     except AnalysisException:
         return None
 
