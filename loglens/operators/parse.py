@@ -30,6 +30,28 @@ def _line_id(lines: DataFrame):
     return F.lit(None).cast("bigint")
 
 
+# Each parser rewrites a matching line, with a single regular-expression
+# pass, into its fields joined by separators that the fields cannot contain
+# (tab for the space-free fields, then ']' and '"' for the web time and
+# agent), and splits that text.  A matching line always changes under the
+# rewrite (the first separator replaces a space), and a line that does not
+# match comes back unchanged, so "changed" is exactly "matched": one regex
+# evaluation per line instead of one per field.
+_AUTH_REWRITE = (AUTH_LINE + "(?s:.*)", "$1\t$2\t$3\t$4\t$5")
+_FIREWALL_REWRITE = (FIREWALL_LINE, "$1\t$2\t$3\t$4\t$5\t$6")
+_WEB_REWRITE = (WEB_LINE, "$1\t$3\t$5\t$6\t$2]$7\"$4")
+
+
+def _rewritten(lines: DataFrame, rewrite: tuple[str, str], n_fields: int) -> DataFrame:
+    """Matching lines only, with ``line_id`` and their fields as array ``f``."""
+    pattern, replacement = rewrite
+    v = F.col("value")
+    out = lines.select(_line_id(lines).alias("line_id"), v.alias("__v"),
+                       F.regexp_replace(v, pattern, replacement).alias("__r"))
+    return out.filter(F.col("__r") != F.col("__v")).select(
+        "line_id", F.split(F.col("__r"), "\t", n_fields).alias("f"))
+
+
 def parse_auth(lines: DataFrame) -> DataFrame:
     """SSH login attempts: ``line_id, timestamp, status, username, ip_address, port``.
 
@@ -40,14 +62,14 @@ def parse_auth(lines: DataFrame) -> DataFrame:
     when they contain the word ``Failed``.  User names are kept whole (dots,
     hyphens, underscores, any Unicode).
     """
-    v = F.col("value")
-    return lines.filter(v.rlike(AUTH_LINE)).select(
-        _line_id(lines).alias("line_id"),
-        ntz_timestamp(F.regexp_extract(v, AUTH_LINE, 1)).alias("timestamp"),
-        F.regexp_extract(v, AUTH_LINE, 2).alias("status"),
-        F.regexp_extract(v, AUTH_LINE, 3).alias("username"),
-        F.regexp_extract(v, AUTH_LINE, 4).alias("ip_address"),
-        safe_int(F.regexp_extract(v, AUTH_LINE, 5)).alias("port"),
+    f = F.col("f")
+    return _rewritten(lines, _AUTH_REWRITE, 5).select(
+        "line_id",
+        ntz_timestamp(f[0]).alias("timestamp"),
+        f[1].alias("status"),
+        f[2].alias("username"),
+        f[3].alias("ip_address"),
+        safe_int(f[4]).alias("port"),
     )
 
 
@@ -60,15 +82,15 @@ def parse_firewall(lines: DataFrame) -> DataFrame:
     port, so bracketed IPv6 sources are kept as written.  The source port is
     discarded.
     """
-    v = F.col("value")
-    return lines.filter(v.rlike(FIREWALL_LINE)).select(
-        _line_id(lines).alias("line_id"),
-        ntz_timestamp(F.regexp_extract(v, FIREWALL_LINE, 1)).alias("timestamp"),
-        F.regexp_extract(v, FIREWALL_LINE, 2).alias("action"),
-        F.regexp_extract(v, FIREWALL_LINE, 3).alias("protocol"),
-        F.regexp_extract(v, FIREWALL_LINE, 4).alias("src_ip"),
-        F.regexp_extract(v, FIREWALL_LINE, 5).alias("dst_ip"),
-        safe_int(F.regexp_extract(v, FIREWALL_LINE, 6)).alias("dst_port"),
+    f = F.col("f")
+    return _rewritten(lines, _FIREWALL_REWRITE, 6).select(
+        "line_id",
+        ntz_timestamp(f[0]).alias("timestamp"),
+        f[1].alias("action"),
+        f[2].alias("protocol"),
+        f[3].alias("src_ip"),
+        f[4].alias("dst_ip"),
+        safe_int(f[5]).alias("dst_port"),
     )
 
 
@@ -80,16 +102,20 @@ def parse_web(lines: DataFrame) -> DataFrame:
     A size of ``-`` is NULL.  Lines cut after the status, proxy errors and
     lower-case methods are dropped.
     """
-    v = F.col("value")
-    return lines.filter(v.rlike(WEB_LINE)).select(
-        _line_id(lines).alias("line_id"),
-        F.regexp_extract(v, WEB_LINE, 1).alias("ip_address"),
-        ntz_timestamp(F.regexp_extract(v, WEB_LINE, 2)).alias("timestamp"),
-        F.regexp_extract(v, WEB_LINE, 3).alias("method"),
-        F.regexp_extract(v, WEB_LINE, 4).alias("path"),
-        safe_int(F.regexp_extract(v, WEB_LINE, 5)).alias("status_code"),
-        safe_long(F.regexp_extract(v, WEB_LINE, 6)).alias("response_size"),
-        F.regexp_extract(v, WEB_LINE, 7).alias("user_agent"),
+    f = F.col("f")
+    rest = f[4]
+    after_time = F.expr("substr(f[4], instr(f[4], ']') + 1)")
+    agent = F.substring_index(after_time, '"', 1)
+    path = F.expr("substr(substr(f[4], instr(f[4], ']') + 1), instr(substr(f[4], instr(f[4], ']') + 1), '\"') + 1)")
+    return _rewritten(lines, _WEB_REWRITE, 5).select(
+        "line_id",
+        f[0].alias("ip_address"),
+        ntz_timestamp(F.substring_index(rest, "]", 1)).alias("timestamp"),
+        f[1].alias("method"),
+        path.alias("path"),
+        safe_int(f[2]).alias("status_code"),
+        safe_long(f[3]).alias("response_size"),
+        agent.alias("user_agent"),
     )
 
 
