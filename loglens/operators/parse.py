@@ -43,15 +43,31 @@ _WEB_REWRITE = (WEB_LINE, "$1\t$3\t$5\t$6\t$2]$7\"$4")
 
 
 def _rewritten(lines: DataFrame, rewrite: tuple[str, str], n_fields: int) -> DataFrame:
-    """Matching lines only, with ``line_id`` and their fields as array ``f``."""
+    """Matching lines only, with ``line_id`` and their fields as array ``f``.
+
+    The rewrite is produced by a one-row generator (``inline``) so that it
+    is evaluated exactly once per line: the optimizer never pushes filters
+    or copies field expressions below a generator, which it otherwise does
+    with projected expressions (re-running the regex per use).
+    """
     pattern, replacement = rewrite
     v = F.col("value")
-    out = lines.select(_line_id(lines).alias("line_id"), v.alias("__v"),
-                       F.regexp_replace(v, pattern, replacement).alias("__r"))
-    return out.filter(F.col("__r") != F.col("__v")).select(
+    once = F.inline(F.array(F.struct(
+        _line_id(lines).alias("line_id"), v.alias("__v"), F.regexp_replace(v, pattern, replacement).alias("__r"),
+    )))
+    return lines.select(once).filter(F.col("__r") != F.col("__v")).select(
         "line_id", F.split(F.col("__r"), "\t", n_fields).alias("f"))
 
 
+def _fields_once(df: DataFrame, *fields) -> DataFrame:
+    """Projects ``fields`` through a one-row generator, so each is computed once per row.
+
+    Later filters and projections then refer to plain columns instead of
+    copies of the field expressions.
+    """
+    return df.select(F.inline(F.array(F.struct(*fields))))
+
+
 def parse_auth(lines: DataFrame) -> DataFrame:
     """SSH login attempts: ``line_id, timestamp, status, username, ip_address, port``.
 
@@ -63,8 +79,9 @@ def parse_auth(lines: DataFrame) -> DataFrame:
     hyphens, underscores, any Unicode).
     """
     f = F.col("f")
-    return _rewritten(lines, _AUTH_REWRITE, 5).select(
-        "line_id",
+    return _fields_once(
+        _rewritten(lines, _AUTH_REWRITE, 5),
+        F.col("line_id"),
         ntz_timestamp(f[0]).alias("timestamp"),
         f[1].alias("status"),
         f[2].alias("username"),
@@ -83,8 +100,9 @@ def parse_firewall(lines: DataFrame) -> DataFrame:
     discarded.
     """
     f = F.col("f")
-    return _rewritten(lines, _FIREWALL_REWRITE, 6).select(
-        "line_id",
+    return _fields_once(
+        _rewritten(lines, _FIREWALL_REWRITE, 6),
+        F.col("line_id"),
         ntz_timestamp(f[0]).alias("timestamp"),
         f[1].alias("action"),
         f[2].alias("protocol"),
@@ -107,8 +125,9 @@ def parse_web(lines: DataFrame) -> DataFrame:
     after_time = F.expr("substr(f[4], instr(f[4], ']') + 1)")
     agent = F.substring_index(after_time, '"', 1)
     path = F.expr("substr(substr(f[4], instr(f[4], ']') + 1), instr(substr(f[4], instr(f[4], ']') + 1), '\"') + 1)")
-    return _rewritten(lines, _WEB_REWRITE, 5).select(
-        "line_id",
+    return _fields_once(
+        _rewritten(lines, _WEB_REWRITE, 5),
+        F.col("line_id"),
         f[0].alias("ip_address"),
         ntz_timestamp(F.substring_index(rest, "]", 1)).alias("timestamp"),
         f[1].alias("method"),
