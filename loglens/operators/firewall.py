@@ -74,10 +74,18 @@ def service_port_hits(fw: DataFrame, ports: DataFrame) -> DataFrame:
 
 
 def label_ports(counts: DataFrame, ports: DataFrame, port_col: str = "dst_port", default: str = "Other") -> DataFrame:
-    """Adds ``service`` to each row by port, ``default`` for unknown or NULL ports; rows and order kept."""
+    """Adds ``service`` to each row by port, ``default`` for unknown or NULL ports; no row dropped or added.
+
+    A join does not keep row order, so callers rank the labelled rows again.
+    """
     return label_with(counts, port_col, ports, "port", "service", "service", default)
 
 
+def labelled_port_counts(fw: DataFrame, ports: DataFrame, default: str = "Other") -> DataFrame:
+    """``dst_port, attack_count, service``: :func:`targeted_ports` labelled, in the same ranking."""
+    return ranked(label_ports(targeted_ports(fw), ports, default=default), "attack_count", "dst_port")
+
+
 def firewall_findings(fw: DataFrame, scan_threshold: int = 50, coordinated_threshold: int = 10) -> DataFrame:
     """One-row summary ``attacking_ips, port_scanners, top_port, coordinated_targets``."""
     attacking = fw.agg(F.count_distinct("src_ip").alias("attacking_ips"))

@@ -154,7 +154,7 @@ def service_port_hits(spark: SparkSession, base: str) -> DataFrame:
 
 def label_ports(spark: SparkSession, base: str) -> DataFrame:
     """Port counts labelled with their service, unknown ports as Other."""
-    return FW.label_ports(FW.targeted_ports(_fw(spark, base)), read_port_services(spark, base))
+    return FW.labelled_port_counts(_fw(spark, base), read_port_services(spark, base))
 
 
 # ---- web -----------------------------------------------------------------
