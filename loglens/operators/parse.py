@@ -42,8 +42,11 @@ _FIREWALL_REWRITE = (FIREWALL_LINE, "$1\t$2\t$3\t$4\t$5\t$6")
 _WEB_REWRITE = (WEB_LINE, "$1\t$3\t$5\t$6\t$2]$7\"$4")
 
 
-def _rewritten(lines: DataFrame, rewrite: tuple[str, str], n_fields: int) -> DataFrame:
-    """Matching lines only, with ``line_id`` and their fields as array ``f``.
+def _rewritten(lines: DataFrame, rewrite: tuple[str, str], n_fields: int, keep_rejected: bool = False) -> DataFrame:
+    """``line_id, parsed, f``: matching lines with their fields as array ``f``.
+
+    With ``keep_rejected`` every line is returned, ``parsed`` telling whether
+    it matched (``f`` is NULL when it did not).
 
     The rewrite is produced by a one-row generator (``inline``) so that it
     is evaluated exactly once per line: the optimizer never pushes filters
@@ -55,8 +58,12 @@ def _rewritten(lines: DataFrame, rewrite: tuple[str, str], n_fields: int) -> Dat
     once = F.inline(F.array(F.struct(
         _line_id(lines).alias("line_id"), v.alias("__v"), F.regexp_replace(v, pattern, replacement).alias("__r"),
     )))
-    return lines.select(once).filter(F.col("__r") != F.col("__v")).select(
-        "line_id", F.split(F.col("__r"), "\t", n_fields).alias("f"))
+    staged = lines.select(once)
+    matched = F.coalesce(F.col("__r") != F.col("__v"), F.lit(False))
+    fields = F.split(F.col("__r"), "\t", n_fields)
+    if keep_rejected:
+        return staged.select("line_id", matched.alias("parsed"), F.when(matched, fields).alias("f"))
+    return staged.filter(matched).select("line_id", F.lit(True).alias("parsed"), fields.alias("f"))
 
 
 def _fields_once(df: DataFrame, *fields) -> DataFrame:
@@ -68,7 +75,7 @@ def _fields_once(df: DataFrame, *fields) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*fields))))
 
 
-def parse_auth(lines: DataFrame) -> DataFrame:
+def parse_auth(lines: DataFrame, keep_rejected: bool = False) -> DataFrame:
     """SSH login attempts: ``line_id, timestamp, status, username, ip_address, port``.
 
     A line is a login attempt when it starts with a date and time, a
@@ -77,11 +84,15 @@ def parse_auth(lines: DataFrame) -> DataFrame:
     ``port`` digits.  Other sshd, cron or systemd messages are dropped, even
     when they contain the word ``Failed``.  User names are kept whole (dots,
     hyphens, underscores, any Unicode).
+
+    With ``keep_rejected`` every line is kept and a ``parsed`` column marks
+    the login attempts (other fields are NULL on the rest).
     """
     f = F.col("f")
     return _fields_once(
-        _rewritten(lines, _AUTH_REWRITE, 5),
+        _rewritten(lines, _AUTH_REWRITE, 5, keep_rejected),
         F.col("line_id"),
+        *([F.col("parsed")] if keep_rejected else []),
         ntz_timestamp(f[0]).alias("timestamp"),
         f[1].alias("status"),
         f[2].alias("username"),
@@ -90,7 +101,7 @@ def parse_auth(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_firewall(lines: DataFrame) -> DataFrame:
+def parse_firewall(lines: DataFrame, keep_rejected: bool = False) -> DataFrame:
     """Firewall connection events: ``line_id, timestamp, action, protocol, src_ip, dst_ip, dst_port``.
 
     The whole line must be ``<date> <time> FIREWALL <action> <protocol>
@@ -101,8 +112,9 @@ def parse_firewall(lines: DataFrame) -> DataFrame:
     """
     f = F.col("f")
     return _fields_once(
-        _rewritten(lines, _FIREWALL_REWRITE, 6),
+        _rewritten(lines, _FIREWALL_REWRITE, 6, keep_rejected),
         F.col("line_id"),
+        *([F.col("parsed")] if keep_rejected else []),
         ntz_timestamp(f[0]).alias("timestamp"),
         f[1].alias("action"),
         f[2].alias("protocol"),
@@ -112,7 +124,7 @@ def parse_firewall(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_web(lines: DataFrame) -> DataFrame:
+def parse_web(lines: DataFrame, keep_rejected: bool = False) -> DataFrame:
     """Web requests: ``line_id, ip_address, timestamp, method, path, status_code, response_size, user_agent``.
 
     Any upper-case method is accepted (HEAD, PATCH, OPTIONS ...).  The path is
@@ -126,8 +138,9 @@ def parse_web(lines: DataFrame) -> DataFrame:
     agent = F.substring_index(after_time, '"', 1)
     path = F.expr("substr(substr(f[4], instr(f[4], ']') + 1), instr(substr(f[4], instr(f[4], ']') + 1), '\"') + 1)")
     return _fields_once(
-        _rewritten(lines, _WEB_REWRITE, 5),
+        _rewritten(lines, _WEB_REWRITE, 5, keep_rejected),
         F.col("line_id"),
+        *([F.col("parsed")] if keep_rejected else []),
         f[0].alias("ip_address"),
         ntz_timestamp(F.substring_index(rest, "]", 1)).alias("timestamp"),
         f[1].alias("method"),

@@ -1,10 +1,11 @@
-"""Batch jobs: read a log, parse it once, save the result tables, report findings.
-
-Each job takes input and output locations as arguments.  The parsed table
-is persisted (memory, spilling to disk) while its results are computed and
-saved, then released; cached blocks lost with an executor are recomputed
-from the source, so a job survives executor loss.  Results are saved in
-full as headed CSV folders, overwriting earlier runs.
+"""Batch jobs: read a log once, save the result tables, report findings.
+
+Each job takes input and output locations as arguments.  It reads and
+parses its log in a single pass into a compact rollup, which is persisted
+(memory, spilling to disk) while the results are derived and saved, then
+released; blocks lost with an executor are recomputed from the source, so a
+job survives executor loss.  Results are saved in full as headed CSV
+folders, overwriting earlier runs.
 """
 
 from __future__ import annotations
@@ -15,12 +16,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators import auth as A
-from loglens.operators import firewall as FW
-from loglens.operators import web as W
+from loglens.operators import rollups as RU
 from loglens.operators.inspection import sampled_auth_profile, sampled_firewall_profile, sampled_web_profile
 from loglens.operators.lookups import service_ports, status_meanings_table
-from loglens.operators.parse import parse_auth, parse_firewall, parse_web
 from loglens.operators.report import BOARDS, hourly_series, leaderboard, port_leaderboard
 from loglens.operators.ranking import share_of_total
 from loglens.operators.tokens import token_counts
@@ -65,61 +63,65 @@ def _persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _save(results: dict[str, DataFrame], out_dir: str) -> None:
+    for name, df in results.items():
+        write_result_csv(df, os.path.join(out_dir, name))
+
+
+def _findings_frame(spark: SparkSession, findings: DataFrame, schema: str) -> DataFrame:
+    """The one-row findings as a small local DataFrame, so it outlives the released rollup."""
+    return spark.createDataFrame([tuple(findings.first())], schema)
+
+
 def ssh_bruteforce_job(spark: SparkSession, source, out_dir: str, threshold: int = 50) -> DataFrame:
-    """Authentication job: saves ``brute_force_ips``, ``targeted_users``, ``attacks_by_hour``; returns findings."""
-    lines = read_line_source(spark, source)
-    auth = _persisted(parse_auth(lines))
+    """Authentication job: saves ``brute_force_ips``, ``targeted_users``, ``attacks_by_hour``; returns findings.
+
+    The log is read and parsed once into a compact rollup (see
+    :mod:`loglens.operators.rollups`); all results and the raw and parsed
+    line counts come from that rollup.
+    """
+    rollup = _persisted(RU.auth_rollup(read_line_source(spark, source)))
     try:
-        total, parsed = lines.count(), auth.count()
-        write_result_csv(A.brute_force_ips(auth, threshold), os.path.join(out_dir, "brute_force_ips"))
-        write_result_csv(A.targeted_users(auth), os.path.join(out_dir, "targeted_users"))
-        write_result_csv(A.attacks_by_hour(auth), os.path.join(out_dir, "attacks_by_hour"))
-        f = A.auth_findings(auth, threshold).first()
+        _save({
+            "brute_force_ips": RU.rollup_brute_force_ips(rollup, threshold),
+            "targeted_users": RU.rollup_targeted_users(rollup),
+            "attacks_by_hour": RU.rollup_attacks_by_hour(rollup),
+        }, out_dir)
+        return _findings_frame(spark, RU.rollup_auth_findings(rollup, threshold), AUTH_FINDINGS_SCHEMA)
     finally:
-        auth.unpersist()
-    return spark.createDataFrame(
-        [(total, parsed, f["brute_force_sources"], f["failed"], f["top_username"], f["accepted_pct"])],
-        AUTH_FINDINGS_SCHEMA,
-    )
+        rollup.unpersist()
 
 
 def firewall_threat_job(spark: SparkSession, source, out_dir: str, scan_threshold: int = 50,
                         coordinated_threshold: int = 10) -> DataFrame:
     """Firewall job: saves ``top_attackers``, ``port_scanners``, ``targeted_ports``; returns findings."""
-    lines = read_line_source(spark, source)
-    fw = _persisted(parse_firewall(lines))
+    rollup = _persisted(RU.firewall_rollup(read_line_source(spark, source)))
     try:
-        total, parsed = lines.count(), fw.count()
-        write_result_csv(FW.top_attackers(fw), os.path.join(out_dir, "top_attackers"))
-        write_result_csv(FW.port_scanners(fw, scan_threshold), os.path.join(out_dir, "port_scanners"))
-        write_result_csv(FW.targeted_ports(fw), os.path.join(out_dir, "targeted_ports"))
-        f = FW.firewall_findings(fw, scan_threshold, coordinated_threshold).first()
+        _save({
+            "top_attackers": RU.rollup_top_attackers(rollup),
+            "port_scanners": RU.rollup_port_scanners(rollup, scan_threshold),
+            "targeted_ports": RU.rollup_targeted_ports(rollup),
+        }, out_dir)
+        findings = RU.rollup_firewall_findings(rollup, scan_threshold, coordinated_threshold)
+        return _findings_frame(spark, findings, FIREWALL_FINDINGS_SCHEMA)
     finally:
-        fw.unpersist()
-    return spark.createDataFrame(
-        [(total, parsed, f["attacking_ips"], f["port_scanners"], f["top_port"], f["coordinated_targets"])],
-        FIREWALL_FINDINGS_SCHEMA,
-    )
+        rollup.unpersist()
 
 
 def web_attack_job(spark: SparkSession, source, out_dir: str) -> DataFrame:
     """Web job: saves ``sql_injection_attempts`` (row by row), ``sql_attackers``, ``top_paths``,
     ``status_distribution``; returns findings."""
-    lines = read_line_source(spark, source)
-    web = _persisted(W.flag_sql_injection(parse_web(lines)))
+    rollup = _persisted(RU.web_rollup(read_line_source(spark, source)))
     try:
-        total, parsed = lines.count(), web.count()
-        write_result_csv(W.sql_injection_attempts(web), os.path.join(out_dir, "sql_injection_attempts"))
-        write_result_csv(W.sql_attackers(web), os.path.join(out_dir, "sql_attackers"))
-        write_result_csv(W.top_paths(web), os.path.join(out_dir, "top_paths"))
-        write_result_csv(W.status_distribution(web), os.path.join(out_dir, "status_distribution"))
-        f = W.web_findings(web).first()
+        _save({
+            "sql_injection_attempts": RU.rollup_sql_injection_attempts(rollup),
+            "sql_attackers": RU.rollup_sql_attackers(rollup),
+            "top_paths": RU.rollup_top_paths(rollup),
+            "status_distribution": RU.rollup_status_distribution(rollup),
+        }, out_dir)
+        return _findings_frame(spark, RU.rollup_web_findings(rollup), WEB_FINDINGS_SCHEMA)
     finally:
-        web.unpersist()
-    return spark.createDataFrame(
-        [(total, parsed, f["injection_attempts"], f["attacking_ips"], f["failed_requests"], f["top_path"])],
-        WEB_FINDINGS_SCHEMA,
-    )
+        rollup.unpersist()
 
 
 def full_log_analysis_job(spark: SparkSession, auth_source, firewall_source, web_source, out_dir: str) -> DataFrame:
