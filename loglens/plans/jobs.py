@@ -25,7 +25,7 @@ from loglens.operators.tokens import token_counts
 from loglens.sources.inventory import log_file_inventory
 from loglens.sources.render import read_log_lines
 from loglens.sources.results import read_result_csv, write_count_text, write_result_csv
-from loglens.sources.tables import LINE_SCHEMA
+from loglens.sources.tables import LINE_SCHEMA, spread
 
 AUTH_FINDINGS_SCHEMA = (
     "total_lines bigint, parsed_lines bigint, brute_force_sources bigint, failed bigint, "
@@ -53,10 +53,10 @@ def read_line_source(spark: SparkSession, path: str | DataFrame) -> DataFrame:
     if isinstance(path, DataFrame):
         return path
     if path.endswith(".parquet") or (os.path.isdir(path) and any(f.endswith(".parquet") for f in os.listdir(path))):
-        return spark.read.schema(LINE_SCHEMA).parquet(path)
+        return spread(spark.read.schema(LINE_SCHEMA).parquet(path))
     text = read_log_lines(spark, path)
-    return text.select(F.lit(None).cast("bigint").alias("line_id"),
-                       F.col("_metadata.file_path").alias("source_file"), "value")
+    return spread(text.select(F.lit(None).cast("bigint").alias("line_id"),
+                              F.col("_metadata.file_path").alias("source_file"), "value"))
 
 
 def _persisted(df: DataFrame) -> DataFrame:
