@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglens.operators import auth as A
+from loglens.operators import parse as P
 from loglens.operators import bursts as B
 from loglens.operators import correlate as C
 from loglens.operators import firewall as FW
@@ -508,3 +510,29 @@ def event_publish_job(spark: SparkSession, base: str) -> DataFrame:
     folder = new_work_dir(spark, "event_publish_job")
     PUB.write_event_files(events, folder)
     return spark.read.parquet(folder).select("topic", "value")
+
+
+# ---- summaries -------------------------------------------------------------
+
+def auth_findings(spark: SparkSession, base: str) -> DataFrame:
+    """One-row summary of the authentication log: brute-force sources, failures, top user, accepted share."""
+    return A.auth_findings(_auth(spark, base))
+
+
+def firewall_findings(spark: SparkSession, base: str) -> DataFrame:
+    """One-row summary of the firewall log: sources, port scanners, top port, coordinated targets."""
+    return FW.firewall_findings(_fw(spark, base))
+
+
+def web_findings(spark: SparkSession, base: str) -> DataFrame:
+    """One-row summary of the web log: injections, injecting clients, failed requests, top base path."""
+    return W.web_findings(_web(spark, base))
+
+
+def parse_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Raw, parsed and rejected line counts of each log family, without running the jobs."""
+    parts = [
+        P.parse_coverage(read_lines(spark, base, fam), fam).select(F.lit(fam).alias("family"), "*")
+        for fam in ("auth", "firewall", "web")
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -300,3 +300,29 @@ SELECT 'firewall', (SELECT count(*) FROM firewall_lines), (SELECT count(*) FROM
 UNION ALL
 SELECT 'web', (SELECT count(*) FROM web_lines), (SELECT count(*) FROM web),
        (SELECT count(*) FROM web_lines) - (SELECT count(*) FROM web)"""
+
+AUTH_FINDINGS_SQL = _AUTH + """
+, u AS (SELECT username, count(*) AS n FROM auth WHERE status = 'Failed' GROUP BY 1)
+SELECT (SELECT count(*) FROM (SELECT ip_address FROM auth WHERE status = 'Failed' GROUP BY 1 HAVING count(*) > 50))
+         AS brute_force_sources,
+       (SELECT count(*) FROM auth WHERE status = 'Failed') AS failed,
+       (SELECT username FROM u ORDER BY n DESC, username LIMIT 1) AS top_username,
+       (SELECT CASE WHEN count(*) > 0 THEN 100 * CAST(count(*) FILTER (WHERE status = 'Accepted') AS DOUBLE)
+                    / count(*) END FROM auth) AS accepted_pct"""
+
+FIREWALL_FINDINGS_SQL = _FW + """
+SELECT (SELECT count(DISTINCT src_ip) FROM fw) AS attacking_ips,
+       (SELECT count(*) FROM (SELECT src_ip FROM fw GROUP BY 1 HAVING count(DISTINCT dst_port) > 50)) AS port_scanners,
+       (SELECT dst_port FROM (SELECT dst_port, count(*) AS n FROM fw GROUP BY 1) ORDER BY n DESC, dst_port LIMIT 1)
+         AS top_port,
+       (SELECT count(*) FROM (SELECT dst_ip FROM fw GROUP BY 1 HAVING count(DISTINCT src_ip) > 10))
+         AS coordinated_targets"""
+
+WEB_FINDINGS_SQL = _WEB + f"""
+SELECT (SELECT count(*) FROM web WHERE {_INJ}) AS injection_attempts,
+       (SELECT count(DISTINCT ip_address) FROM web WHERE {_INJ}) AS attacking_ips,
+       (SELECT count(*) FROM web WHERE status_code BETWEEN 400 AND 599) AS failed_requests,
+       (SELECT base_path FROM (SELECT split_part(path, '?', 1) AS base_path, count(*) AS n FROM web GROUP BY 1)
+        ORDER BY n DESC, base_path LIMIT 1) AS top_path"""
+
+PARSE_COVERAGE_SQL = FULL_LOG_ANALYSIS_JOB_SQL
