@@ -473,26 +473,30 @@ def live_security_monitor(spark: SparkSession, base: str) -> DataFrame:
     return MON.monitor_summary(spark, root)
 
 
-def _live_counts(spark: SparkSession, base: str, name: str, make) -> str:
+def _live_counts(spark: SparkSession, base: str, name: str, make, schema: str) -> str:
     work = new_work_dir(spark, name)
-    root = os.path.join(work, "updates")
-    _wait(AGG.run_updates(make(_message_stream(spark, base)), root, os.path.join(work, "checkpoint")))
+    root = os.path.join(work, "live")
+    _wait(AGG.run_updates(make(_message_stream(spark, base)), root, os.path.join(work, "checkpoint"),
+                          AGG.KEYS[schema], schema))
     return root
 
 
 def stream_brute_force_ips(spark: SparkSession, base: str) -> DataFrame:
     """Live list of addresses with more than 50 failed logins in the event stream."""
-    return AGG.brute_force_view(spark, _live_counts(spark, base, "stream_brute_force_ips", AGG.failed_login_counts))
+    return AGG.brute_force_view(spark, _live_counts(spark, base, "stream_brute_force_ips", AGG.failed_login_counts,
+                                                   AGG.BRUTE_FORCE_SCHEMA))
 
 
 def stream_port_scanners(spark: SparkSession, base: str) -> DataFrame:
     """Live list of sources with more than 50 distinct ports in the event stream."""
-    return AGG.port_scanner_view(spark, _live_counts(spark, base, "stream_port_scanners", AGG.port_pair_counts))
+    return AGG.port_scanner_view(spark, _live_counts(spark, base, "stream_port_scanners", AGG.port_pair_counts,
+                                                   AGG.PORT_PAIR_SCHEMA))
 
 
 def stream_sql_attackers(spark: SparkSession, base: str) -> DataFrame:
     """Live count of labelled SQL-injection messages per address."""
-    return AGG.sql_attacker_view(spark, _live_counts(spark, base, "stream_sql_attackers", AGG.sql_attacker_counts))
+    return AGG.sql_attacker_view(spark, _live_counts(spark, base, "stream_sql_attackers", AGG.sql_attacker_counts,
+                                                  AGG.SQL_ATTACKER_SCHEMA))
 
 
 def auth_stream_ingest(spark: SparkSession, base: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Each is a streaming ``groupBy().count()`` whose state lives in Spark's
 checkpointed state store.  In update mode every micro-batch emits only the
 keys it changed; :class:`UpdatedRows` writes them to a ``batch_id=b`` folder
-(overwritten on retry), and the current live list is the latest row per
-key.  State size is the number of distinct keys (addresses, or address and
+(overwritten on retry) and compacts periodically, and the current live list
+is the latest row per key.  State size is the number of distinct keys (addresses, or address and
 port pairs), never the number of messages.
 """
 
@@ -46,19 +46,33 @@ def sql_attacker_counts(messages: DataFrame) -> DataFrame:
 
 
 class UpdatedRows:
-    """``foreachBatch`` handler saving a batch's updated keys to ``<root>/batch_id=<b>``."""
+    """``foreachBatch`` handler saving a batch's updated keys to ``<root>/updates/batch_id=<b>``.
 
-    def __init__(self, root: str):
+    Every ``compact_every`` batches the newest row per key is also written to
+    ``<root>/compacted/upto=<b>``, so reading the live list touches one
+    compacted state plus at most ``compact_every`` batches of updates, however
+    long the stream has run.  Both writes overwrite their own folder, so a
+    retried batch rewrites the same files.
+    """
+
+    def __init__(self, root: str, keys: list[str], schema: str, compact_every: int = 20):
         self.root = root
+        self.keys = list(keys)
+        self.schema = schema
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(self.root, f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(self.root, "updates", f"batch_id={batch_id}"))
+        if (batch_id + 1) % self.compact_every == 0:
+            state = latest_rows(batch.sparkSession, self.root, self.schema, self.keys, upto=batch_id)
+            state.write.mode("overwrite").parquet(os.path.join(self.root, "compacted", f"upto={batch_id}"))
 
 
-def run_updates(counts: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+def run_updates(counts: DataFrame, root: str, checkpoint: str, keys: list[str], schema: str,
+                available_now: bool = True, compact_every: int = 20):
     """Start a streaming count in update mode, saving changed keys per batch."""
     writer = (
-        counts.writeStream.outputMode("update").foreachBatch(UpdatedRows(root))
+        counts.writeStream.outputMode("update").foreachBatch(UpdatedRows(root, keys, schema, compact_every))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -66,25 +80,53 @@ def run_updates(counts: DataFrame, root: str, checkpoint: str, available_now: bo
     return writer.start()
 
 
-def latest_rows(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:
-    """The newest saved row of every key (the live state as of the last batch)."""
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        saved = spark.read.schema(schema + ", batch_id bigint").parquet(root)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
+        return None
+
+
+def latest_rows(spark: SparkSession, root: str, schema: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """The newest saved row of every key: the live state as of batch ``upto`` (default: the last batch).
+
+    Starts from the newest compacted state at or before ``upto`` and applies
+    only the update batches after it.
+    """
+    limit = upto if upto is not None else 2 ** 62
+    base, since = None, -1
+    compacted = _read(spark, os.path.join(root, "compacted"), schema + ", upto bigint")
+    if compacted is not None:
+        marks = compacted.filter(F.col("upto") <= limit).agg(F.max("upto")).first()[0]
+        if marks is not None:
+            since = int(marks)
+            base = compacted.filter(F.col("upto") == since).drop("upto").withColumn("batch_id", F.lit(since))
+    updates = _read(spark, os.path.join(root, "updates"), schema + ", batch_id bigint")
+    if updates is not None:
+        updates = updates.filter((F.col("batch_id") > since) & (F.col("batch_id") <= limit))
+    parts = [d for d in (base, updates) if d is not None]
+    if not parts:
         return spark.createDataFrame([], schema)
+    saved = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return saved.withColumn("__r", F.row_number().over(w)).filter("__r = 1").drop("__r", "batch_id")
 
 
+BRUTE_FORCE_SCHEMA = "ip string, failed_attempts bigint"
+PORT_PAIR_SCHEMA = "src_ip string, dst_port int, n bigint"
+SQL_ATTACKER_SCHEMA = "ip string, injection_attempts bigint"
+KEYS = {BRUTE_FORCE_SCHEMA: ["ip"], PORT_PAIR_SCHEMA: ["src_ip", "dst_port"], SQL_ATTACKER_SCHEMA: ["ip"]}
+
+
 def brute_force_view(spark: SparkSession, root: str, threshold: int = 50) -> DataFrame:
     """``ip, failed_attempts`` for addresses above ``threshold``."""
-    latest = latest_rows(spark, root, "ip string, failed_attempts bigint", ["ip"])
+    latest = latest_rows(spark, root, BRUTE_FORCE_SCHEMA, KEYS[BRUTE_FORCE_SCHEMA])
     return latest.filter(F.col("failed_attempts") > threshold)
 
 
 def port_scanner_view(spark: SparkSession, root: str, threshold: int = 50) -> DataFrame:
     """``src_ip, unique_ports, total_attempts`` for sources above ``threshold`` distinct ports."""
-    latest = latest_rows(spark, root, "src_ip string, dst_port int, n bigint", ["src_ip", "dst_port"])
+    latest = latest_rows(spark, root, PORT_PAIR_SCHEMA, KEYS[PORT_PAIR_SCHEMA])
     per_src = latest.groupBy("src_ip").agg(
         F.count("dst_port").alias("unique_ports"), F.sum("n").cast("bigint").alias("total_attempts"))
     return per_src.filter(F.col("unique_ports") > threshold)
@@ -92,4 +134,4 @@ def port_scanner_view(spark: SparkSession, root: str, threshold: int = 50) -> Da
 
 def sql_attacker_view(spark: SparkSession, root: str) -> DataFrame:
     """``ip, injection_attempts`` for every address seen."""
-    return latest_rows(spark, root, "ip string, injection_attempts bigint", ["ip"])
+    return latest_rows(spark, root, SQL_ATTACKER_SCHEMA, KEYS[SQL_ATTACKER_SCHEMA])

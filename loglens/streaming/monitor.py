@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from loglens.sources.tables import spread
 from loglens.streaming.decode import counter_flags, decode_messages, failed_login_alerts, sql_injection_alerts
 
 COUNTER_COLUMNS = ("auth", "firewall", "web", "failed_logins", "sql_injections")
@@ -147,7 +148,7 @@ class MonitorBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        events = counter_flags(decode_messages(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        events = counter_flags(decode_messages(spread(batch))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             prev = carried_totals(spark, self.root, batch_id)
             cur = batch_totals(events)

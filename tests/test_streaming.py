@@ -131,7 +131,7 @@ def test_live_keyed_counts_match_batch(spark, sf001, scratch):
 
     root = os.path.join(scratch, "bf")
     AGG.run_updates(AGG.failed_login_counts(read_message_files(spark, src, 1)), root,
-                    os.path.join(scratch, "ck1")).awaitTermination()
+                    os.path.join(scratch, "ck1"), ["ip"], AGG.BRUTE_FORCE_SCHEMA, compact_every=2).awaitTermination()
     got = {r.ip: r.failed_attempts for r in AGG.brute_force_view(spark, root).collect()}
     want = {r.ip: r["count"] for r in ev.filter("family = 'auth' AND NOT is_corrupt AND status = 'failed' "
                                                  "AND ip IS NOT NULL").groupBy("ip").count().collect()
@@ -140,7 +140,9 @@ def test_live_keyed_counts_match_batch(spark, sf001, scratch):
 
     root = os.path.join(scratch, "ps")
     AGG.run_updates(AGG.port_pair_counts(read_message_files(spark, src, 1)), root,
-                    os.path.join(scratch, "ck2")).awaitTermination()
+                    os.path.join(scratch, "ck2"), ["src_ip", "dst_port"], AGG.PORT_PAIR_SCHEMA,
+                    compact_every=2).awaitTermination()
+    assert os.path.isdir(os.path.join(root, "compacted", "upto=1"))
     got = {r.src_ip: (r.unique_ports, r.total_attempts) for r in AGG.port_scanner_view(spark, root).collect()}
     fw = ev.filter("family = 'firewall' AND NOT is_corrupt AND src_ip IS NOT NULL").groupBy("src_ip").agg(
         F.count_distinct("dst_port").alias("u"), F.count(F.lit(1)).alias("n"))
