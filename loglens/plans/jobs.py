@@ -42,17 +42,20 @@ WEB_FINDINGS_SCHEMA = (
 COVERAGE_SCHEMA = "family string, total_lines bigint, parsed_lines bigint, rejected_lines bigint"
 
 
-def read_line_source(spark: SparkSession, path: str | DataFrame) -> DataFrame:
+def read_line_source(spark: SparkSession, path: str | DataFrame, fmt: str | None = None) -> DataFrame:
     """A raw log as ``line_id, source_file, value``.
 
-    ``path`` may be a Parquet line table (``*.parquet`` file or folder of
-    Parquet files) read with the fixed line schema, a folder or file of text
-    logs (``line_id`` is then NULL and ``source_file`` the file), or an
-    existing DataFrame.
+    ``path`` may be a Parquet line table (``fmt="parquet"``; guessed for a
+    ``*.parquet`` path or a local folder of Parquet files) read with the
+    fixed line schema, text logs (``fmt="text"``: ``line_id`` is then NULL
+    and ``source_file`` the file), or an existing DataFrame.
     """
     if isinstance(path, DataFrame):
         return path
-    if path.endswith(".parquet") or (os.path.isdir(path) and any(f.endswith(".parquet") for f in os.listdir(path))):
+    if fmt is None:
+        local_parquet = os.path.isdir(path) and any(f.endswith(".parquet") for f in os.listdir(path))
+        fmt = "parquet" if path.endswith(".parquet") or local_parquet else "text"
+    if fmt == "parquet":
         return spread(spark.read.schema(LINE_SCHEMA).parquet(path))
     text = read_log_lines(spark, path)
     return spread(text.select(F.lit(None).cast("bigint").alias("line_id"),
