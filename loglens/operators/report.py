@@ -62,3 +62,28 @@ def port_leaderboard(targeted: DataFrame, ports: DataFrame, k: int = 15) -> Data
     ranked = rank_within(labelled.withColumn("board", F.lit("targeted_ports")), "board", "attack_count", "dst_port", k)
     return ranked.select("board", F.col("rank").cast("int"), F.col("dst_port_label").alias("label"),
                          F.col("attack_count").cast("bigint").alias("count"))
+
+
+def report_leaderboards(auth: DataFrame, fw: DataFrame, web: DataFrame, ports: DataFrame) -> DataFrame:
+    """``board, rank, label, count`` for the five bar charts, computed from parsed logs.
+
+    Same boards as read from saved results: top 20 brute-force sources, 15
+    targeted users, 20 firewall sources, 15 ports labelled ``<port> (<service>)``
+    and 20 SQL-injecting clients.
+    """
+    from loglens.operators.auth import targeted_users
+    from loglens.operators.firewall import targeted_ports, top_attackers
+    from loglens.operators.web import sql_attackers
+
+    results = {
+        "brute_force_ips": brute_force_ips(auth), "targeted_users": targeted_users(auth),
+        "top_attackers": top_attackers(fw), "sql_attackers": sql_attackers(web),
+    }
+    boards = [port_leaderboard(targeted_ports(fw), ports, 15)]
+    for board, key, count, k in BOARDS:
+        if board in results:
+            boards.append(leaderboard(results[board], board, key, count, k))
+    out = boards[0]
+    for b in boards[1:]:
+        out = out.unionByName(b)
+    return out.orderBy("board", "rank")

@@ -23,7 +23,7 @@ from loglens.operators.report import BOARDS, hourly_series, leaderboard, port_le
 from loglens.operators.ranking import share_of_total
 from loglens.operators.tokens import token_counts
 from loglens.sources.inventory import log_file_inventory
-from loglens.sources.render import read_log_lines
+from loglens.sources.text import read_log_lines
 from loglens.sources.results import read_result_csv, write_count_text, write_result_csv
 from loglens.sources.tables import LINE_SCHEMA, spread
 

@@ -25,6 +25,7 @@ from loglens.operators import web as W
 from loglens.plans import jobs as J
 from loglens.sources import inventory as I
 from loglens.sources import render as RL
+from loglens.sources import text as TX
 from loglens.operators.lookups import status_meanings_table
 from loglens.operators.parse import parse_auth as _parse_auth
 from loglens.operators.parse import parse_firewall as _parse_firewall
@@ -327,7 +328,7 @@ def render_log_lines(spark: SparkSession, base: str) -> DataFrame:
     rendered = RL.render_log_lines(_auth(spark, base), _fw(spark, base), _web(spark, base))
     folder = new_work_dir(spark, "rendered_logs")
     RL.append_log_lines(rendered, folder)
-    return RL.read_log_lines(spark, folder).select("family", "value")
+    return TX.read_log_lines(spark, folder).select("family", "value")
 
 
 # ---- sampling and estimates ----------------------------------------------

@@ -63,17 +63,6 @@ def carried_totals(spark: SparkSession, root: str, batch_id: int) -> dict:
     return row[0].asDict() if row else dict(ZERO)
 
 
-def batch_totals(flagged: DataFrame) -> dict:
-    """Counts and arrival range of one micro-batch, as a one-row aggregate."""
-    row = flagged.agg(
-        F.count(F.lit(1)).alias("total"),
-        *[F.coalesce(F.sum(_FLAG_OF[c]), F.lit(0)).cast("bigint").alias(c) for c in COUNTER_COLUMNS],
-        F.min(F.unix_micros("arrived_at")).alias("first_arrival"),
-        F.max(F.unix_micros("arrived_at")).alias("last_arrival"),
-    ).first()
-    return row.asDict()
-
-
 def combine(prev: dict, cur: dict) -> dict:
     """Totals after a batch from the totals before it and the batch's own."""
     out = {k: (prev[k] or 0) + (cur[k] or 0) for k in ("total", *COUNTER_COLUMNS)}
@@ -136,6 +125,27 @@ def snapshots(flagged: DataFrame, carried: dict, every: int = 100, partitions: i
     return out.filter(F.col("message_count") % every == 0)
 
 
+def running_counters(events: DataFrame) -> DataFrame:
+    """One row ``total, auth, firewall, web, failed_logins, sql_injections, first_arrival, last_arrival``.
+
+    A global aggregate over decoded events with counter flags (see
+    :func:`loglens.streaming.decode.counter_flags`); on a stream it runs in
+    complete mode with its one-row state in the checkpoint.  Arrival bounds
+    are microseconds since the epoch.
+    """
+    return events.agg(
+        F.count(F.lit(1)).alias("total"),
+        *[F.coalesce(F.sum(_FLAG_OF[c]), F.lit(0)).cast("bigint").alias(c) for c in COUNTER_COLUMNS],
+        F.min(F.unix_micros("arrived_at")).alias("first_arrival"),
+        F.max(F.unix_micros("arrived_at")).alias("last_arrival"),
+    )
+
+
+def batch_totals(flagged: DataFrame) -> dict:
+    """Counts and arrival range of one micro-batch."""
+    return running_counters(flagged).first().asDict()
+
+
 class MonitorBatch:
     """``foreachBatch`` handler writing alerts, milestones, snapshots and the totals ledger under ``root``."""
 

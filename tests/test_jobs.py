@@ -9,10 +9,12 @@ from loglens.operators import auth as A
 from loglens.operators import firewall as FW
 from loglens.operators import web as W
 from loglens.operators.parse import parse_auth, parse_firewall, parse_web
+from loglens.operators.report import report_leaderboards
 from loglens.plans import jobs as J
 from loglens.plans import queries as Q
 from loglens.sources.inventory import dataset_manifest, read_manifest_json, write_manifest_json
-from loglens.sources.render import append_log_lines, read_log_lines, render_log_lines
+from loglens.sources.render import append_log_lines, render_log_lines
+from loglens.sources.text import read_log_lines, text_file_inventory
 from loglens.sources.results import read_result_csv, write_result_csv
 from loglens.sources.tables import read_lines, read_port_services, table_path
 from tests.conftest import lines_df
@@ -117,3 +119,30 @@ def test_jobs_read_text_logs(spark, scratch):
     out = J.ssh_bruteforce_job(spark, path, os.path.join(scratch, "out")).first()
     assert (out.total_lines, out.parsed_lines, out.failed, out.top_username) == (2, 1, 1, "root")
     assert lines_df(spark, ["x"]).count() == 1
+
+
+def test_text_file_inventory_counts_empty_files(spark, scratch):
+    # Made-up log files, one of them empty.
+    folder = os.path.join(scratch, "logs")
+    os.makedirs(os.path.join(folder, "host-a"))
+    with open(os.path.join(folder, "host-a", "auth.log"), "w") as f:
+        f.write("line one\nline two ü\n")
+    open(os.path.join(folder, "host-a", "auth.log.1"), "w").close()
+    with open(os.path.join(folder, "notes.txt"), "w") as f:
+        f.write("ignored\n")
+    rows = text_file_inventory(spark, folder).collect()
+    by_name = {(r.file_name or "").rsplit("/", 1)[-1]: r for r in rows}
+    assert by_name["auth.log"].line_count == 2 and by_name["auth.log"].size_bytes == len("line one\nline two ü\n".encode())
+    assert by_name["auth.log.1"].line_count == 0 and by_name["auth.log.1"].size_bytes == 0
+    assert rows[-1].file_name is None and rows[-1].line_count == 2 and "notes.txt" not in by_name
+
+
+def test_leaderboards_from_logs_match_saved_results(spark, sf001, scratch):
+    J.full_log_analysis_job(spark, table_path(sf001, "auth_lines"), table_path(sf001, "firewall_lines"),
+                            table_path(sf001, "web_lines"), scratch)
+    ports = read_port_services(spark, sf001)
+    saved = J.report_charts_job(spark, scratch, ports)
+    direct = report_leaderboards(parse_auth(read_lines(spark, sf001, "auth")),
+                                 parse_firewall(read_lines(spark, sf001, "firewall")),
+                                 parse_web(read_lines(spark, sf001, "web")), ports)
+    assert [tuple(r) for r in saved.collect()] == [tuple(r) for r in direct.collect()]

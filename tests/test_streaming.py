@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loglens.streaming import aggregates as AGG
 from loglens.streaming import monitor as MON
-from loglens.streaming.decode import decode_events, decode_messages, failed_login_alerts
+from loglens.streaming.decode import counter_flags, decode_events, decode_messages, failed_login_alerts
 from loglens.streaming.ingest import rejected_lines, start_ingest, read_ingested
 from loglens.streaming.publish import publish_events
 from loglens.streaming.sources import read_line_files, read_message_files
@@ -203,3 +203,16 @@ def test_published_events_round_trip(spark, sf001):
     web_msgs = [json.loads(r.value) for r in events.filter("topic = 'secmon.web'").limit(200).collect()]
     assert all(isinstance(d.get("status", 0), int) and d["attack_type"] in ("normal", "sql_injection")
                for d in web_msgs)
+
+
+def test_running_counters_stream_equals_batch(spark, sf001, scratch):
+    src = os.path.join(scratch, "messages")
+    split_messages(sf001, src, 3)
+    flagged = counter_flags(decode_messages(read_message_files(spark, src, 1)))
+    q = (MON.running_counters(flagged).writeStream.outputMode("complete").format("memory")
+         .queryName("running_counters_check").option("checkpointLocation", os.path.join(scratch, "ck"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.sql("SELECT * FROM running_counters_check").collect()[-1].asDict()
+    want = MON.running_counters(counter_flags(decode_messages(read_messages(spark, sf001)))).first().asDict()
+    assert got == want
