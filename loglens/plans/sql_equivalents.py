@@ -326,3 +326,99 @@ SELECT (SELECT count(*) FROM web WHERE {_INJ}) AS injection_attempts,
         ORDER BY n DESC, base_path LIMIT 1) AS top_path"""
 
 PARSE_COVERAGE_SQL = FULL_LOG_ANALYSIS_JOB_SQL
+
+
+def _json_text(key: str) -> str:
+    return f"json_extract_string(j, '$.{key}')"
+
+
+def _json_int(key: str) -> str:
+    return (f"CASE WHEN json_type(j, '$.{key}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract(j, '$.{key}') AS INTEGER) END")
+
+
+DECODE_EVENTS_SQL = f"""
+WITH v AS (
+  SELECT topic, partition_id, msg_offset, arrived_at,
+         CASE WHEN coalesce(json_valid(value), false) THEN value END AS j
+  FROM log_messages),
+m AS (
+  SELECT topic, partition_id, msg_offset, arrived_at,
+         CASE WHEN json_type(j) = 'OBJECT' THEN j END AS j,
+         CASE WHEN contains(coalesce(topic, ''), 'auth') THEN 'auth'
+              WHEN contains(coalesce(topic, ''), 'firewall') THEN 'firewall'
+              WHEN contains(coalesce(topic, ''), 'web') THEN 'web' ELSE 'other' END AS family,
+         coalesce(json_type(j) <> 'OBJECT', true) AS is_corrupt
+  FROM v)
+SELECT topic, partition_id, msg_offset, arrived_at, family, is_corrupt,
+       CASE WHEN NOT is_corrupt AND family IN ('auth', 'firewall', 'web')
+            THEN TRY_CAST({_json_text("timestamp")} AS TIMESTAMP) END AS event_time,
+       CASE WHEN NOT is_corrupt AND family = 'auth' THEN {_json_text("status")} END AS status,
+       CASE WHEN NOT is_corrupt AND family = 'auth' THEN {_json_text("user")} END AS "user",
+       CASE WHEN NOT is_corrupt AND family IN ('auth', 'web') THEN {_json_text("ip")} END AS ip,
+       CASE WHEN NOT is_corrupt AND family = 'auth' THEN {_json_int("port")} END AS port,
+       CASE WHEN NOT is_corrupt AND family = 'firewall' THEN {_json_text("action")} END AS action,
+       CASE WHEN NOT is_corrupt AND family = 'firewall' THEN {_json_text("protocol")} END AS protocol,
+       CASE WHEN NOT is_corrupt AND family = 'firewall' THEN {_json_text("src_ip")} END AS src_ip,
+       CASE WHEN NOT is_corrupt AND family = 'firewall' THEN {_json_text("dst_ip")} END AS dst_ip,
+       CASE WHEN NOT is_corrupt AND family = 'firewall' THEN {_json_int("dst_port")} END AS dst_port,
+       CASE WHEN NOT is_corrupt AND family = 'web' THEN {_json_text("attack_type")} END AS attack_type,
+       CASE WHEN NOT is_corrupt AND family = 'web' THEN {_json_text("path")} END AS path,
+       CASE WHEN NOT is_corrupt AND family = 'web' THEN {_json_int("status")} END AS http_status
+FROM m"""
+
+_ALERTS = f"WITH e AS ({DECODE_EVENTS_SQL.replace('SELECT topic, partition_id, msg_offset, arrived_at, family', 'SELECT topic, partition_id, msg_offset, arrived_at, ' + _json_text('timestamp') + ' AS ts_text, family', 1)}) "
+
+FAILED_LOGIN_ALERTS_SQL = _ALERTS + """
+SELECT topic, partition_id, msg_offset, ts_text AS timestamp, "user", ip FROM e
+WHERE family = 'auth' AND NOT is_corrupt AND status = 'failed'"""
+
+SQL_INJECTION_ALERTS_SQL = _ALERTS + """
+SELECT topic, partition_id, msg_offset, ts_text AS timestamp, ip, path FROM e
+WHERE family = 'web' AND NOT is_corrupt AND attack_type = 'sql_injection'"""
+
+STREAM_BRUTE_FORCE_IPS_SQL = _ALERTS + """
+SELECT ip, count(*) AS failed_attempts FROM e
+WHERE family = 'auth' AND NOT is_corrupt AND status = 'failed' AND ip IS NOT NULL GROUP BY ip HAVING count(*) > 50"""
+
+STREAM_PORT_SCANNERS_SQL = _ALERTS + """
+SELECT src_ip, count(DISTINCT dst_port) AS unique_ports, count(*) AS total_attempts FROM e
+WHERE family = 'firewall' AND NOT is_corrupt AND src_ip IS NOT NULL GROUP BY src_ip
+HAVING count(DISTINCT dst_port) > 50"""
+
+STREAM_SQL_ATTACKERS_SQL = _ALERTS + """
+SELECT ip, count(*) AS injection_attempts FROM e
+WHERE family = 'web' AND NOT is_corrupt AND attack_type = 'sql_injection' AND ip IS NOT NULL GROUP BY ip"""
+
+FIREWALL_MILESTONES_SQL = """
+SELECT CAST(50 * k AS BIGINT) AS blocked_count
+FROM range(1, CAST((SELECT count(*) FROM log_messages WHERE contains(coalesce(topic, ''), 'firewall')
+                    AND NOT contains(coalesce(topic, ''), 'auth')) / 50 AS BIGINT) + 1) AS t(k)"""
+
+_COUNTED = _ALERTS + """
+, f AS (SELECT arrived_at, topic, partition_id, msg_offset,
+               CAST(family = 'auth' AS INTEGER) AS a, CAST(family = 'firewall' AS INTEGER) AS fw,
+               CAST(family = 'web' AS INTEGER) AS w,
+               CAST(coalesce(family = 'auth' AND status = 'failed', false) AS INTEGER) AS fl,
+               CAST(coalesce(family = 'web' AND attack_type = 'sql_injection', false) AS INTEGER) AS si
+        FROM e) """
+
+STATS_SNAPSHOTS_SQL = _COUNTED + """
+, c AS (SELECT row_number() OVER w AS message_count,
+               CAST(sum(a) OVER w AS BIGINT) AS auth, CAST(sum(fw) OVER w AS BIGINT) AS firewall,
+               CAST(sum(w) OVER w AS BIGINT) AS web, CAST(sum(fl) OVER w AS BIGINT) AS failed_logins,
+               CAST(sum(si) OVER w AS BIGINT) AS sql_injections,
+               epoch_us(arrived_at) - epoch_us(min(arrived_at) OVER ()) AS us
+        FROM f WINDOW w AS (ORDER BY arrived_at, topic, partition_id, msg_offset
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT message_count, auth, firewall, web, failed_logins, sql_injections,
+       CASE WHEN us > 0 THEN message_count / (us / 1e6) END AS events_per_sec
+FROM c WHERE message_count % 100 = 0 ORDER BY message_count"""
+
+LIVE_SECURITY_MONITOR_SQL = _COUNTED + """
+, t AS (SELECT count(*) AS total, CAST(sum(a) AS BIGINT) AS auth, CAST(sum(fw) AS BIGINT) AS firewall,
+               CAST(sum(w) AS BIGINT) AS web, CAST(sum(fl) AS BIGINT) AS failed_logins,
+               CAST(sum(si) AS BIGINT) AS sql_injections,
+               (epoch_us(max(arrived_at)) - epoch_us(min(arrived_at))) / 1e6 AS duration_sec FROM f)
+SELECT total, auth, firewall, web, failed_logins, sql_injections, duration_sec,
+       CASE WHEN duration_sec > 0 THEN total / duration_sec END AS events_per_sec FROM t"""

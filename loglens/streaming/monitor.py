@@ -79,41 +79,46 @@ def milestones(spark: SparkSession, before: int, after: int, every: int = 50) ->
     return spark.range(first, last + 1).select((F.col("id") * every).cast("bigint").alias("blocked_count"))
 
 
-def snapshots(flagged: DataFrame, carried: dict, every: int = 100, partitions: int | None = None) -> DataFrame:
+def snapshots(flagged: DataFrame, carried: dict, every: int = 100, buckets: int | None = None) -> DataFrame:
     """Counters as of every ``every``-th message (global order: arrival time, topic, partition, offset).
 
-    Message positions are numbered without a global window: the batch is
-    range-partitioned on the order, each range numbers its rows with a
-    running window, and a tiny per-range table (one row per range) supplies
-    each range's starting offset.  The carried totals of earlier batches are
-    added as constants.
+    Message positions are numbered without a global window.  Approximate
+    quantiles of the arrival time cut the batch into ordered buckets (equal
+    times share a bucket, so the order is kept across buckets); each bucket
+    numbers its rows with a running window, and a tiny per-bucket table (one
+    row per bucket) supplies each bucket's starting offset.  Buckets come
+    from the data, not from physical partition ids, so adaptive re-planning
+    cannot change them.  The carried totals of earlier batches are added as
+    constants.
     """
     spark = flagged.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     flags = [_FLAG_OF[c] for c in COUNTER_COLUMNS]
-    ranged = (
-        flagged.select(*ORDER, *flags)
-        .repartitionByRange(parts, *ORDER)
-        .withColumn("pid", F.spark_partition_id())
+    us = F.unix_micros("arrived_at")
+    bounds = []
+    if parts > 1:
+        bounds = flagged.select(us.alias("us")).approxQuantile("us", [i / parts for i in range(1, parts)], 0.001)
+    cuts = F.array(*[F.lit(int(b)) for b in sorted(set(bounds))]) if bounds else F.array().cast("array<bigint>")
+    keyed = flagged.select(*ORDER, *flags).withColumn(
+        "bucket", F.size(F.filter(cuts, lambda b: b <= F.unix_micros("arrived_at"))))
+    w = Window.partitionBy("bucket").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = keyed.select(
+        "bucket", "arrived_at", F.count(F.lit(1)).over(w).alias("n"), *[F.sum(f).over(w).alias(f) for f in flags]
     )
-    w = Window.partitionBy("pid").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = ranged.select(
-        "pid", "arrived_at", F.count(F.lit(1)).over(w).alias("n"), *[F.sum(f).over(w).alias(f) for f in flags]
-    )
-    per_range = ranged.groupBy("pid").agg(
+    per_bucket = keyed.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(f).alias(f) for f in flags],
         F.min(F.unix_micros("arrived_at")).alias("first"),
     )
-    before = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_range.select(
-        "pid",
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        "bucket",
         *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"o_{c}") for c in ("n", *flags)],
-        F.min("first").over(Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        .alias("batch_first"),
+        F.min("first").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding,
+                                                                 Window.unboundedFollowing)).alias("batch_first"),
     )
     carried_first = carried["first_arrival"]
     first = F.col("batch_first") if carried_first is None else F.least(F.col("batch_first"), F.lit(carried_first))
-    joined = running.join(F.broadcast(offsets), "pid")
+    joined = running.join(F.broadcast(offsets), "bucket")
     m = F.lit(carried["total"]) + F.col("o_n") + F.col("n")
     seconds = (F.unix_micros("arrived_at") - first) / F.lit(1e6)
     out = joined.select(
