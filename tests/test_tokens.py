@@ -56,3 +56,17 @@ def test_token_counts_skip_ports_beyond_int(spark):
                    ("username", "ann"): 1, ("username", "bob"): 1}
     got_lines = extract_tokens(lines_df(spark, lines), {"port": TOKEN_PATTERNS["port"]}).count()
     assert got_lines == 3
+
+
+def test_token_count_job_matches_python_scan(spark, sf001):
+    values = [v for v in _values(sf001) if v is not None]
+    want = Counter()
+    names = {"status": "status", "ipv4": "ip", "username": "username", "port": "port"}
+    for preset, rx in TOKEN_PATTERNS.items():
+        for v in values:
+            for tok in re.findall(rx, v):
+                if preset == "port" and int(tok) > 2 ** 31 - 1:
+                    continue
+                want[(names[preset], tok)] += 1
+    got = {(r.counter, r.token): r["count"] for r in Q.token_count_job(spark, sf001).collect()}
+    assert got == dict(want)
