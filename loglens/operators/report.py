@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.operators.auth import attacks_by_hour, brute_force_ips
+from loglens.operators.auth import attacks_by_hour, brute_force_ips, targeted_users
+from loglens.operators.firewall import label_ports, targeted_ports, top_attackers
 from loglens.operators.ranking import rank_within, top_k
+from loglens.operators.web import sql_attackers
 
 
 def brute_force_severity(auth: DataFrame, k: int = 20, high: int = 1000, threshold: int = 50) -> DataFrame:
@@ -53,8 +55,6 @@ def leaderboard(result: DataFrame, board: str, key: str, count: str, k: int) ->
 
 def port_leaderboard(targeted: DataFrame, ports: DataFrame, k: int = 15) -> DataFrame:
     """``targeted_ports`` board with labels like ``22 (SSH)``, ``<port> (Other)`` when unknown."""
-    from loglens.operators.firewall import label_ports
-
     top = top_k(targeted, "attack_count", "dst_port", k)
     labelled = label_ports(top, ports).withColumn(
         "dst_port_label", F.format_string("%s (%s)", F.col("dst_port").cast("string"), F.col("service"))
@@ -71,10 +71,6 @@ def report_leaderboards(auth: DataFrame, fw: DataFrame, web: DataFrame, ports: D
     targeted users, 20 firewall sources, 15 ports labelled ``<port> (<service>)``
     and 20 SQL-injecting clients.
     """
-    from loglens.operators.auth import targeted_users
-    from loglens.operators.firewall import targeted_ports, top_attackers
-    from loglens.operators.web import sql_attackers
-
     results = {
         "brute_force_ips": brute_force_ips(auth), "targeted_users": targeted_users(auth),
         "top_attackers": top_attackers(fw), "sql_attackers": sql_attackers(web),

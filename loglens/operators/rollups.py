@@ -26,12 +26,12 @@ from loglens.operators.parse import parse_auth, parse_firewall, parse_web
 from loglens.operators.ranking import first_key, ranked
 
 
-def _total(df: DataFrame, name: str) -> F.Column:
+def _total(name: str) -> F.Column:
     return F.sum("n").cast("bigint").alias(name)
 
 
 def _counted(df: DataFrame, key: str, name: str) -> DataFrame:
-    return ranked(df.groupBy(key).agg(_total(df, name)), name, key)
+    return ranked(df.groupBy(key).agg(_total(name)), name, key)
 
 
 # ---- authentication --------------------------------------------------------
@@ -60,7 +60,7 @@ def rollup_targeted_users(r: DataFrame) -> DataFrame:
 
 def rollup_attacks_by_hour(r: DataFrame) -> DataFrame:
     """Failures per hour (as ``attacks_by_hour``) from an auth rollup."""
-    return _failed(r).groupBy("hour_of_day").agg(_total(r, "attack_count")).orderBy(
+    return _failed(r).groupBy("hour_of_day").agg(_total("attack_count")).orderBy(
         F.col("hour_of_day").asc_nulls_last())
 
 
@@ -68,7 +68,7 @@ def rollup_auth_findings(r: DataFrame, threshold: int = 50) -> DataFrame:
     """``total_lines, parsed_lines, brute_force_sources, failed, top_username, accepted_pct`` (one row)."""
     p = F.col("parsed")
     counts = r.agg(
-        _total(r, "total_lines"),
+        _total("total_lines"),
         F.coalesce(F.sum(F.when(p, F.col("n"))), F.lit(0)).cast("bigint").alias("parsed_lines"),
         F.coalesce(F.sum(F.when(p & (F.col("status") == "Failed"), F.col("n"))), F.lit(0)).cast("bigint")
         .alias("failed"),
@@ -76,7 +76,7 @@ def rollup_auth_findings(r: DataFrame, threshold: int = 50) -> DataFrame:
         .alias("accepted"),
     )
     sources = rollup_brute_force_ips(r, threshold).agg(F.count(F.lit(1)).alias("brute_force_sources"))
-    users = _failed(r).groupBy("username").agg(_total(r, "k"))
+    users = _failed(r).groupBy("username").agg(_total("k"))
     top = first_key(users, "k", "username").withColumnRenamed("username", "top_username")
     return counts.crossJoin(sources).crossJoin(top).select(
         F.coalesce("total_lines", F.lit(0)).cast("bigint").alias("total_lines"), "parsed_lines",
@@ -109,7 +109,7 @@ def rollup_targeted_ports(r: DataFrame) -> DataFrame:
 
 def _distinct_from(r: DataFrame, key: str, value: str, distinct_name: str, total_name: str) -> DataFrame:
     pairs = _events(r).groupBy(key, value).agg(F.sum("n").alias("n"))
-    return pairs.groupBy(key).agg(F.count(value).alias(distinct_name), _total(pairs, total_name))
+    return pairs.groupBy(key).agg(F.count(value).alias(distinct_name), _total(total_name))
 
 
 def rollup_port_scanners(r: DataFrame, threshold: int = 50) -> DataFrame:
@@ -132,7 +132,7 @@ def rollup_firewall_findings(r: DataFrame, scan_threshold: int = 50, coordinated
         F.count_distinct(F.when(F.col("parsed"), F.col("src_ip"))).alias("attacking_ips"),
     )
     scanners = rollup_port_scanners(r, scan_threshold).agg(F.count(F.lit(1)).alias("port_scanners"))
-    per_port = _events(r).groupBy("dst_port").agg(_total(r, "k"))
+    per_port = _events(r).groupBy("dst_port").agg(_total("k"))
     top = first_key(per_port, "k", "dst_port").withColumnRenamed("dst_port", "top_port")
     coordinated = rollup_coordinated_attacks(r, coordinated_threshold).agg(
         F.count(F.lit(1)).alias("coordinated_targets"))
@@ -198,6 +198,6 @@ def rollup_web_findings(r: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(p & F.col("status_code").between(400, 599), F.col("n"))), F.lit(0)).cast("bigint")
         .alias("failed_requests"),
     )
-    paths = _requests(r).groupBy("base_path").agg(_total(r, "k"))
+    paths = _requests(r).groupBy("base_path").agg(_total("k"))
     top = first_key(paths, "k", "base_path").withColumnRenamed("base_path", "top_path")
     return counts.crossJoin(top)
