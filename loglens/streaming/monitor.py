@@ -205,6 +205,19 @@ def monitor_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def wall_clock_rate(query) -> float | None:
+    """Messages processed per second of trigger time, from the query's recent progress reports.
+
+    This is the processing rate (idle time between triggers excluded), next
+    to the arrival-time rate of :func:`monitor_summary`.
+    """
+    rows = seconds = 0.0
+    for progress in query.recentProgress:
+        rows += progress.get("numInputRows", 0) or 0
+        seconds += (progress.get("durationMs", {}).get("triggerExecution", 0) or 0) / 1000.0
+    return rows / seconds if seconds > 0 else None
+
+
 ALERT_SCHEMAS = {
     "failed_login_alerts": "topic string, partition_id int, msg_offset bigint, timestamp string, user string, ip string",
     "sql_injection_alerts": "topic string, partition_id int, msg_offset bigint, timestamp string, ip string, path string",
