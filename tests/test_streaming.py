@@ -37,7 +37,9 @@ def split_messages(base, folder, parts):
 def run_monitor(spark, src, root, checkpoint, outputs=None):
     stream = read_message_files(spark, src, max_files_per_trigger=1)
     handler = MON.MonitorBatch(root, outputs=outputs) if outputs else MON.MonitorBatch(root)
-    MON.run_monitor(stream, root, checkpoint, handler).awaitTermination()
+    query = MON.run_monitor(stream, root, checkpoint, handler)
+    query.awaitTermination()
+    return query
 
 
 def expected_snapshots(pdf, every=100):
@@ -75,7 +77,8 @@ def test_monitor_multi_batch_matches_batch(spark, sf001, scratch):
     src = os.path.join(scratch, "messages")
     pdf, _ = split_messages(sf001, src, 4)
     root, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    run_monitor(spark, src, root, ck)
+    query = run_monitor(spark, src, root, ck)
+    assert MON.wall_clock_rate(query) > 0
 
     summary = MON.monitor_summary(spark, root).first()
     batch = decode_events(read_messages(spark, sf001))
