@@ -31,12 +31,8 @@ def _bucketed(per_second: DataFrame, seconds: int) -> DataFrame:
     )
 
 
-def login_bursts(auth: DataFrame, seconds: int = 1800, min_attempts: int = 100) -> DataFrame:
-    """``ip_address, peak_attempts`` for sources with at least ``min_attempts`` failures in some span.
-
-    ``peak_attempts`` is the largest number of failed logins (repeats counted)
-    inside any closed ``seconds``-long span.
-    """
+def _login_span_counts(auth: DataFrame, seconds: int) -> DataFrame:
+    """``ip_address, sec, in_span``: failures in the span starting at each failure second."""
     per_second = (
         failed_logins(auth)
         .filter(F.col("timestamp").isNotNull())
@@ -44,18 +40,45 @@ def login_bursts(auth: DataFrame, seconds: int = 1800, min_attempts: int = 100)
         .agg(F.count(F.lit(1)).alias("n"))
     )
     w = Window.partitionBy("ip_address", "grp").orderBy("sec").rangeBetween(0, seconds)
-    spans = (
+    return (
         _bucketed(per_second, seconds)
         .withColumn("in_span", F.sum("n").over(w))
         .filter(F.col("bucket") == F.col("grp"))
+        .select("ip_address", "sec", "in_span")
     )
+
+
+def login_bursts(auth: DataFrame, seconds: int = 1800, min_attempts: int = 100) -> DataFrame:
+    """``ip_address, peak_attempts`` for sources with at least ``min_attempts`` failures in some span.
+
+    ``peak_attempts`` is the largest number of failed logins (repeats counted)
+    inside any closed ``seconds``-long span.
+    """
     return (
-        spans.groupBy("ip_address")
+        _login_span_counts(auth, seconds).groupBy("ip_address")
         .agg(F.max("in_span").cast("bigint").alias("peak_attempts"))
         .filter(F.col("peak_attempts") >= min_attempts)
     )
 
 
+def login_burst_spans(auth: DataFrame, seconds: int = 1800, min_attempts: int = 100) -> DataFrame:
+    """``ip_address, peak_attempts, span_start, span_end``: each burst source with its busiest span.
+
+    The span is the earliest closed ``seconds``-long interval that holds the
+    peak count, starting at a failure; ``span_end`` is ``span_start + seconds``.
+    """
+    best = _login_span_counts(auth, seconds).groupBy("ip_address").agg(
+        F.max("in_span").cast("bigint").alias("peak_attempts"),
+        F.min_by("sec", F.struct((-F.col("in_span")).alias("n"), F.col("sec").alias("s"))).alias("start_sec"),
+    ).filter(F.col("peak_attempts") >= min_attempts)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return best.select(
+        "ip_address", "peak_attempts",
+        (epoch + F.make_dt_interval(secs=F.col("start_sec"))).alias("span_start"),
+        (epoch + F.make_dt_interval(secs=F.col("start_sec") + seconds)).alias("span_end"),
+    )
+
+
 def fast_port_scans(fw: DataFrame, seconds: int = 120, min_ports: int = 100) -> DataFrame:
     """``src_ip, dst_ip, peak_ports`` for pairs hitting at least ``min_ports`` distinct ports in some span.
 

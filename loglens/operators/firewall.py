@@ -94,3 +94,19 @@ def firewall_findings(fw: DataFrame, scan_threshold: int = 50, coordinated_thres
     top = first_key(per_port, "n", "dst_port").withColumnRenamed("dst_port", "top_port")
     coordinated = coordinated_attacks(fw, coordinated_threshold).agg(F.count(F.lit(1)).alias("coordinated_targets"))
     return attacking.crossJoin(scanners).crossJoin(top).crossJoin(coordinated)
+
+
+def scan_targets(fw: DataFrame, threshold: int = 50) -> DataFrame:
+    """``src_ip, dst_ip, ports_on_target, events_on_target`` for every target of each port scanner.
+
+    Port scanners are the sources of :func:`port_scanners`; their per-target
+    distinct ports come from the same collapsed (source, target, port) rows,
+    joined to the scanner list (a shuffle join: the list is not assumed small).
+    Ranked by source, then ports on the target descending, then target.
+    """
+    triples = fw.groupBy("src_ip", "dst_ip", "dst_port").agg(F.count(F.lit(1)).alias("__n"))
+    per_target = triples.groupBy("src_ip", "dst_ip").agg(
+        F.count("dst_port").alias("ports_on_target"), F.sum("__n").cast("bigint").alias("events_on_target"))
+    scanners = port_scanners(fw, threshold).select("src_ip")
+    return per_target.join(scanners, "src_ip", "left_semi").orderBy(
+        F.col("src_ip").asc_nulls_last(), F.col("ports_on_target").desc(), F.col("dst_ip").asc_nulls_last())

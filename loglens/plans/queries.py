@@ -541,3 +541,13 @@ def parse_coverage(spark: SparkSession, base: str) -> DataFrame:
         for fam in ("auth", "firewall", "web")
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def login_burst_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Each login-burst source with the start and end of its busiest 30-minute span."""
+    return B.login_burst_spans(_auth(spark, base))
+
+
+def scan_targets(spark: SparkSession, base: str) -> DataFrame:
+    """Targets swept by each port-scanning source, with ports and events per target."""
+    return FW.scan_targets(_fw(spark, base))

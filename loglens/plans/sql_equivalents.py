@@ -422,3 +422,19 @@ LIVE_SECURITY_MONITOR_SQL = _COUNTED + """
                (epoch_us(max(arrived_at)) - epoch_us(min(arrived_at))) / 1e6 AS duration_sec FROM f)
 SELECT total, auth, firewall, web, failed_logins, sql_injections, duration_sec,
        CASE WHEN duration_sec > 0 THEN total / duration_sec END AS events_per_sec FROM t"""
+
+LOGIN_BURST_SPANS_SQL = _AUTH + """
+, f AS (SELECT ip_address, CAST(epoch(timestamp) AS BIGINT) AS s FROM auth
+        WHERE status = 'Failed' AND timestamp IS NOT NULL),
+c AS (SELECT ip_address, s, count(*) OVER (PARTITION BY ip_address ORDER BY s
+                                             RANGE BETWEEN CURRENT ROW AND 1800 FOLLOWING) AS n FROM f),
+b AS (SELECT ip_address, max(n) AS peak_attempts, arg_min(s, (-n, s)) AS start_sec FROM c GROUP BY ip_address)
+SELECT ip_address, peak_attempts, make_timestamp(start_sec * 1000000) AS span_start,
+       make_timestamp((start_sec + 1800) * 1000000) AS span_end
+FROM b WHERE peak_attempts >= 100"""
+
+SCAN_TARGETS_SQL = _FW + """
+, s AS (SELECT src_ip FROM fw GROUP BY src_ip HAVING count(DISTINCT dst_port) > 50)
+SELECT src_ip, dst_ip, count(DISTINCT dst_port) AS ports_on_target, count(*) AS events_on_target
+FROM fw WHERE src_ip IN (SELECT src_ip FROM s) GROUP BY src_ip, dst_ip
+ORDER BY src_ip, ports_on_target DESC, dst_ip"""
