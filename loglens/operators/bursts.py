@@ -79,26 +79,37 @@ def login_burst_spans(auth: DataFrame, seconds: int = 1800, min_attempts: int =
     )
 
 
-def fast_port_scans(fw: DataFrame, seconds: int = 120, min_ports: int = 100) -> DataFrame:
-    """``src_ip, dst_ip, peak_ports`` for pairs hitting at least ``min_ports`` distinct ports in some span.
+def _peak_distinct(rows: DataFrame, keys: list[str], value: str, seconds: int) -> DataFrame:
+    """``keys..., peak``: the most distinct ``value``s of a key inside any closed ``seconds``-long span.
 
-    Distinct counts over a sliding frame are computed from the per-second port
-    sets of the span, merged and de-duplicated; the frame never holds more
-    than ``seconds + 1`` seconds of one pair.
+    Distinct counts over a sliding frame are computed from per-second value
+    sets, merged and de-duplicated; the frame never holds more than
+    ``seconds + 1`` seconds of one key.
     """
     per_second = (
-        fw.filter(F.col("timestamp").isNotNull() & F.col("dst_port").isNotNull())
-        .groupBy("src_ip", "dst_ip", epoch_seconds(F.col("timestamp")).alias("sec"))
-        .agg(F.collect_set("dst_port").alias("ports"))
+        rows.filter(F.col("timestamp").isNotNull() & F.col(value).isNotNull())
+        .groupBy(*keys, epoch_seconds(F.col("timestamp")).alias("sec"))
+        .agg(F.collect_set(value).alias("vals"))
     )
-    w = Window.partitionBy("src_ip", "dst_ip", "grp").orderBy("sec").rangeBetween(0, seconds)
+    w = Window.partitionBy(*keys, "grp").orderBy("sec").rangeBetween(0, seconds)
     spans = (
         _bucketed(per_second, seconds)
-        .withColumn("in_span", F.size(F.array_distinct(F.flatten(F.collect_list("ports").over(w)))))
+        .withColumn("in_span", F.size(F.array_distinct(F.flatten(F.collect_list("vals").over(w)))))
         .filter(F.col("bucket") == F.col("grp"))
     )
-    return (
-        spans.groupBy("src_ip", "dst_ip")
-        .agg(F.max("in_span").cast("bigint").alias("peak_ports"))
-        .filter(F.col("peak_ports") >= min_ports)
-    )
+    return spans.groupBy(*keys).agg(F.max("in_span").cast("bigint").alias("peak"))
+
+
+def fast_port_scans(fw: DataFrame, seconds: int = 120, min_ports: int = 100) -> DataFrame:
+    """``src_ip, dst_ip, peak_ports`` for pairs hitting at least ``min_ports`` distinct ports in some span."""
+    peaks = _peak_distinct(fw, ["src_ip", "dst_ip"], "dst_port", seconds)
+    return peaks.select("src_ip", "dst_ip", F.col("peak").alias("peak_ports")).filter(
+        F.col("peak_ports") >= min_ports)
+
+
+def password_spray_sources(auth: DataFrame, seconds: int = 600, min_users: int = 10) -> DataFrame:
+    """``ip_address, peak_users`` for sources whose failed logins hit at least ``min_users`` distinct
+    user names inside some closed ``seconds``-long span (password spraying, as opposed to hammering
+    one account)."""
+    peaks = _peak_distinct(failed_logins(auth), ["ip_address"], "username", seconds)
+    return peaks.select("ip_address", F.col("peak").alias("peak_users")).filter(F.col("peak_users") >= min_users)

@@ -51,3 +51,25 @@ def cross_family_attackers(
             F.col("ip_address").asc_nulls_last(),
         )
     )
+
+
+def attacker_timeline(auth: DataFrame, fw: DataFrame, web: DataFrame,
+                      signatures: Sequence[str] = SQL_INJECTION_SIGNATURES) -> DataFrame:
+    """``ip_address, family, first_seen, last_seen, events`` for every attacking address and family.
+
+    Attack events are failed logins, firewall events and SQL-injection
+    requests; rows without a valid time still count in ``events``.  One
+    union and one aggregation; ordered by first sighting, then address and
+    family.
+    """
+    a = failed_logins(auth).select("ip_address", F.lit("auth").alias("family"), "timestamp")
+    b = fw.select(F.col("src_ip").alias("ip_address"), F.lit("firewall").alias("family"), "timestamp")
+    c = flag_sql_injection(web, signatures).filter("is_sql_injection").select(
+        "ip_address", F.lit("web").alias("family"), "timestamp")
+    return (
+        a.unionByName(b).unionByName(c)
+        .groupBy("ip_address", "family")
+        .agg(F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
+             F.count(F.lit(1)).alias("events"))
+        .orderBy(F.col("first_seen").asc_nulls_last(), F.col("ip_address").asc_nulls_last(), "family")
+    )

@@ -551,3 +551,13 @@ def login_burst_spans(spark: SparkSession, base: str) -> DataFrame:
 def scan_targets(spark: SparkSession, base: str) -> DataFrame:
     """Targets swept by each port-scanning source, with ports and events per target."""
     return FW.scan_targets(_fw(spark, base))
+
+
+def password_spray_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Sources failing logins on at least 10 distinct user names inside some 10-minute span."""
+    return B.password_spray_sources(_auth(spark, base))
+
+
+def attacker_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """First and last sighting and event count of each attacking address per log family."""
+    return C.attacker_timeline(_auth(spark, base), _fw(spark, base), _web(spark, base))

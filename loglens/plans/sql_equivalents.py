@@ -438,3 +438,11 @@ SCAN_TARGETS_SQL = _FW + """
 SELECT src_ip, dst_ip, count(DISTINCT dst_port) AS ports_on_target, count(*) AS events_on_target
 FROM fw WHERE src_ip IN (SELECT src_ip FROM s) GROUP BY src_ip, dst_ip
 ORDER BY src_ip, ports_on_target DESC, dst_ip"""
+
+ATTACKER_TIMELINE_SQL = f"""
+WITH auth AS ({PARSE_AUTH_SQL}), fw AS ({PARSE_FIREWALL_SQL}), web AS ({PARSE_WEB_SQL}),
+e AS (SELECT ip_address, 'auth' AS family, timestamp FROM auth WHERE status = 'Failed'
+      UNION ALL SELECT src_ip, 'firewall', timestamp FROM fw
+      UNION ALL SELECT ip_address, 'web', timestamp FROM web WHERE {_INJ})
+SELECT ip_address, family, min(timestamp) AS first_seen, max(timestamp) AS last_seen, count(*) AS events
+FROM e GROUP BY ip_address, family ORDER BY first_seen NULLS LAST, ip_address, family"""

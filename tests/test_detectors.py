@@ -137,3 +137,23 @@ def test_bursts_match_brute_force_on_tables(spark, sf001):
     want = {k: v for k, v in _brute_peaks(pdf, "pair", 120, "dst_port").items() if v >= 100}
     got = {f"{r.src_ip}>{r.dst_ip}": r.peak_ports for r in Q.fast_port_scans(spark, sf001).collect()}
     assert got == want
+
+
+def test_password_spray_matches_brute_force(spark, sf001):
+    from loglens.plans import queries as Q
+
+    auth = Q.parse_auth(spark, sf001).filter("status = 'Failed' AND timestamp IS NOT NULL")
+    pdf = auth.selectExpr("ip_address", "unix_seconds(CAST(timestamp AS TIMESTAMP)) AS sec", "username").toPandas()
+    want = {k: v for k, v in _brute_peaks(pdf, "ip_address", 600, "username").items() if v >= 10}
+    got = {r.ip_address: r.peak_users for r in Q.password_spray_sources(spark, sf001).collect()}
+    assert got == want and got
+
+
+def test_password_spray_span_edges(spark):
+    from loglens.operators.bursts import password_spray_sources
+
+    spread_users = [(T0 + dt.timedelta(seconds=60 * i), "Failed", f"user{i}", "192.0.2.7") for i in range(11)]
+    one_user = [(T0 + dt.timedelta(seconds=i), "Failed", "root", "192.0.2.8") for i in range(500)]
+    got = {r.ip_address: r.peak_users for r in password_spray_sources(auth_rows(spark, spread_users + one_user))
+           .collect()}
+    assert got == {"192.0.2.7": 11}
