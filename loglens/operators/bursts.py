@@ -113,3 +113,35 @@ def password_spray_sources(auth: DataFrame, seconds: int = 600, min_users: int =
     one account)."""
     peaks = _peak_distinct(failed_logins(auth), ["ip_address"], "username", seconds)
     return peaks.select("ip_address", F.col("peak").alias("peak_users")).filter(F.col("peak_users") >= min_users)
+
+
+def brute_force_successes(auth: DataFrame, seconds: int = 1800, min_failures: int = 20) -> DataFrame:
+    """``ip_address, username, success_time, failures_before`` for likely compromised accounts.
+
+    One row per second in which a source logged in successfully as a user
+    after at least ``min_failures`` failed logins for the same user from the
+    same source within the preceding closed ``seconds``-long span (failures
+    in that same second included).  Rows are collapsed per (source, user,
+    second) and the look-back uses span-sized buckets, so every window
+    partition holds at most two spans of one source and user.
+    """
+    per_second = (
+        auth.filter(F.col("timestamp").isNotNull())
+        .groupBy("ip_address", "username", epoch_seconds(F.col("timestamp")).alias("sec"))
+        .agg(F.count_if(F.col("status") == "Failed").alias("failed"),
+             F.count_if(F.col("status") == "Accepted").alias("accepted"))
+    )
+    b = F.floor(F.col("sec") / F.lit(seconds))
+    copies = per_second.withColumn("bucket", b).withColumn(
+        "grp", F.explode(F.array(F.col("bucket"), F.col("bucket") + 1)))
+    w = Window.partitionBy("ip_address", "username", "grp").orderBy("sec").rangeBetween(-seconds, 0)
+    looked_back = (
+        copies.withColumn("failures_before", F.sum("failed").over(w))
+        .filter((F.col("bucket") == F.col("grp")) & (F.col("accepted") > 0))
+    )
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return looked_back.filter(F.col("failures_before") >= min_failures).select(
+        "ip_address", "username",
+        (epoch + F.make_dt_interval(secs=F.col("sec"))).alias("success_time"),
+        F.col("failures_before").cast("bigint"),
+    )

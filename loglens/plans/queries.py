@@ -561,3 +561,8 @@ def password_spray_sources(spark: SparkSession, base: str) -> DataFrame:
 def attacker_timeline(spark: SparkSession, base: str) -> DataFrame:
     """First and last sighting and event count of each attacking address per log family."""
     return C.attacker_timeline(_auth(spark, base), _fw(spark, base), _web(spark, base))
+
+
+def brute_force_successes(spark: SparkSession, base: str) -> DataFrame:
+    """Successful logins preceded by at least 20 failures for the same user and source within 30 minutes."""
+    return B.brute_force_successes(_auth(spark, base))

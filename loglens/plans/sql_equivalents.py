@@ -446,3 +446,14 @@ e AS (SELECT ip_address, 'auth' AS family, timestamp FROM auth WHERE status = 'F
       UNION ALL SELECT ip_address, 'web', timestamp FROM web WHERE {_INJ})
 SELECT ip_address, family, min(timestamp) AS first_seen, max(timestamp) AS last_seen, count(*) AS events
 FROM e GROUP BY ip_address, family ORDER BY first_seen NULLS LAST, ip_address, family"""
+
+BRUTE_FORCE_SUCCESSES_SQL = _AUTH + """
+, p AS (SELECT ip_address, username, CAST(epoch(timestamp) AS BIGINT) AS s,
+               count(*) FILTER (WHERE status = 'Failed') AS failed,
+               count(*) FILTER (WHERE status = 'Accepted') AS accepted
+        FROM auth WHERE timestamp IS NOT NULL GROUP BY 1, 2, 3),
+w AS (SELECT *, sum(failed) OVER (PARTITION BY ip_address, username ORDER BY s
+                                  RANGE BETWEEN 1800 PRECEDING AND CURRENT ROW) AS failures_before FROM p)
+SELECT ip_address, username, make_timestamp(s * 1000000) AS success_time,
+       CAST(failures_before AS BIGINT) AS failures_before
+FROM w WHERE accepted > 0 AND failures_before >= 20"""

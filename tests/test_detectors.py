@@ -157,3 +157,19 @@ def test_password_spray_span_edges(spark):
     got = {r.ip_address: r.peak_users for r in password_spray_sources(auth_rows(spark, spread_users + one_user))
            .collect()}
     assert got == {"192.0.2.7": 11}
+
+
+def test_brute_force_successes_window(spark):
+    from loglens.operators.bursts import brute_force_successes
+
+    start = dt.datetime(2025, 9, 1, 12, 20, 0)
+    ok = [(start + dt.timedelta(seconds=60 * i), "Failed", "ann", "192.0.2.20") for i in range(20)]
+    ok.append((start + dt.timedelta(seconds=60 * 19 + 1781), "Accepted", "ann", "192.0.2.20"))
+    short = [(start + dt.timedelta(seconds=i), "Failed", "bob", "192.0.2.21") for i in range(19)]
+    short.append((start + dt.timedelta(seconds=30), "Accepted", "bob", "192.0.2.21"))
+    stale = [(start, "Failed", "cy", "192.0.2.22")] * 20 + [(start + dt.timedelta(seconds=1801), "Accepted", "cy",
+                                                              "192.0.2.22")]
+    other_user = [(start, "Failed", "dee", "192.0.2.23")] * 20 + [(start, "Accepted", "eve", "192.0.2.23")]
+    got = [(r.ip_address, r.username, r.failures_before)
+           for r in brute_force_successes(auth_rows(spark, ok + short + stale + other_user)).collect()]
+    assert got == [("192.0.2.20", "ann", 20)]
