@@ -164,7 +164,7 @@ def test_brute_force_successes_window(spark):
 
     start = dt.datetime(2025, 9, 1, 12, 20, 0)
     ok = [(start + dt.timedelta(seconds=60 * i), "Failed", "ann", "192.0.2.20") for i in range(20)]
-    ok.append((start + dt.timedelta(seconds=60 * 19 + 1781), "Accepted", "ann", "192.0.2.20"))
+    ok.append((start + dt.timedelta(seconds=1800), "Accepted", "ann", "192.0.2.20"))
     short = [(start + dt.timedelta(seconds=i), "Failed", "bob", "192.0.2.21") for i in range(19)]
     short.append((start + dt.timedelta(seconds=30), "Accepted", "bob", "192.0.2.21"))
     stale = [(start, "Failed", "cy", "192.0.2.22")] * 20 + [(start + dt.timedelta(seconds=1801), "Accepted", "cy",
