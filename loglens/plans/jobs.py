@@ -11,6 +11,7 @@ folders, overwriting earlier runs.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -127,16 +128,27 @@ def web_attack_job(spark: SparkSession, source, out_dir: str) -> DataFrame:
         rollup.unpersist()
 
 
-def full_log_analysis_job(spark: SparkSession, auth_source, firewall_source, web_source, out_dir: str) -> DataFrame:
-    """All three jobs in one application; returns ``family, total_lines, parsed_lines, rejected_lines``."""
-    rows = []
-    for family, job, source in (
+def full_log_analysis_job(spark: SparkSession, auth_source, firewall_source, web_source, out_dir: str,
+                          parallel: bool = True) -> DataFrame:
+    """All three jobs in one application; returns ``family, total_lines, parsed_lines, rejected_lines``.
+
+    With ``parallel`` the three jobs are submitted from separate threads, so
+    their Spark jobs share the executors instead of waiting for each other;
+    each job still reads and parses its own log once.
+    """
+    plan = (
         ("auth", ssh_bruteforce_job, auth_source),
         ("firewall", firewall_threat_job, firewall_source),
         ("web", web_attack_job, web_source),
-    ):
-        f = job(spark, source, out_dir).first()
-        rows.append((family, f["total_lines"], f["parsed_lines"], f["total_lines"] - f["parsed_lines"]))
+    )
+    if parallel:
+        with ThreadPoolExecutor(max_workers=len(plan)) as pool:
+            futures = [pool.submit(job, spark, source, out_dir) for _, job, source in plan]
+            findings = [f.result().first() for f in futures]
+    else:
+        findings = [job(spark, source, out_dir).first() for _, job, source in plan]
+    rows = [(family, f["total_lines"], f["parsed_lines"], f["total_lines"] - f["parsed_lines"])
+            for (family, _, _), f in zip(plan, findings)]
     return spark.createDataFrame(rows, COVERAGE_SCHEMA)
 
 
@@ -219,11 +231,15 @@ def sampled_log_inspection_job(spark: SparkSession, auth_lines: DataFrame, firew
         F.lit(None).cast("string").alias("label"), F.col("line_count").alias("sample_count"),
         F.col("size_bytes").alias("estimated_count"), F.col("size_mb").alias("pct"), F.lit(False).alias("flagged"),
     )
-    profiles = [
-        sampled_auth_profile(auth_lines, n, seed).withColumn("family", F.lit("auth")),
-        sampled_firewall_profile(firewall_lines, ports, n, seed).withColumn("family", F.lit("firewall")),
-        sampled_web_profile(web_lines, status_meanings_table(spark), n, seed).withColumn("family", F.lit("web")),
-    ]
+    # The three draws run their count actions from parallel threads.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        profiles = [f.result() for f in [
+            pool.submit(lambda: sampled_auth_profile(auth_lines, n, seed).withColumn("family", F.lit("auth"))),
+            pool.submit(lambda: sampled_firewall_profile(firewall_lines, ports, n, seed)
+                        .withColumn("family", F.lit("firewall"))),
+            pool.submit(lambda: sampled_web_profile(web_lines, status_meanings_table(spark), n, seed)
+                        .withColumn("family", F.lit("web"))),
+        ]]
     out = files
     for p in profiles:
         out = out.unionByName(p)
