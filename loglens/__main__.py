@@ -88,8 +88,7 @@ def main(argv: list[str] | None = None) -> int:
 
     s = sub.add_parser("ingest", help="stream raw SSH lines into a typed login table and a quarantine")
     s.add_argument("input", help="folder of Parquet line files")
-    s.add_argument("table")
-    s.add_argument("quarantine")
+    s.add_argument("sink", help="output folder: kind=logins/... and kind=quarantine/...")
     s.add_argument("checkpoint")
 
     s = sub.add_parser("publish", help="publish parsed rows as JSON events to Kafka or to files")
@@ -141,8 +140,7 @@ def main(argv: list[str] | None = None) -> int:
         from loglens.streaming.ingest import start_ingest
         from loglens.streaming.sources import read_line_files
 
-        for q in start_ingest(read_line_files(spark, a.input), a.table, a.quarantine, a.checkpoint):
-            q.awaitTermination()
+        start_ingest(read_line_files(spark, a.input), a.sink, a.checkpoint).awaitTermination()
     elif a.job == "publish":
         from loglens.operators.parse import parse_auth, parse_firewall, parse_web
         from loglens.streaming.publish import publish_events, send_to_kafka, write_event_files

@@ -42,8 +42,9 @@ _FIREWALL_REWRITE = (FIREWALL_LINE, "$1\t$2\t$3\t$4\t$5\t$6")
 _WEB_REWRITE = (WEB_LINE, "$1\t$3\t$5\t$6\t$2]$7\"$4")
 
 
-def _rewritten(lines: DataFrame, rewrite: tuple[str, str], n_fields: int, keep_rejected: bool = False) -> DataFrame:
-    """``line_id, parsed, f``: matching lines with their fields as array ``f``.
+def _rewritten(lines: DataFrame, rewrite: tuple[str, str], n_fields: int, keep_rejected: bool = False,
+               carry: tuple[str, ...] = ()) -> DataFrame:
+    """``line_id, <carry...>, parsed, f``: matching lines with their fields as array ``f``.
 
     With ``keep_rejected`` every line is returned, ``parsed`` telling whether
     it matched (``f`` is NULL when it did not).
@@ -56,14 +57,15 @@ def _rewritten(lines: DataFrame, rewrite: tuple[str, str], n_fields: int, keep_r
     pattern, replacement = rewrite
     v = F.col("value")
     once = F.inline(F.array(F.struct(
-        _line_id(lines).alias("line_id"), v.alias("__v"), F.regexp_replace(v, pattern, replacement).alias("__r"),
+        _line_id(lines).alias("line_id"), *[F.col(c).alias(c) for c in carry],
+        v.alias("__v"), F.regexp_replace(v, pattern, replacement).alias("__r"),
     )))
     staged = lines.select(once)
     matched = F.coalesce(F.col("__r") != F.col("__v"), F.lit(False))
     fields = F.split(F.col("__r"), "\t", n_fields)
     if keep_rejected:
-        return staged.select("line_id", matched.alias("parsed"), F.when(matched, fields).alias("f"))
-    return staged.filter(matched).select("line_id", F.lit(True).alias("parsed"), fields.alias("f"))
+        return staged.select("line_id", *carry, matched.alias("parsed"), F.when(matched, fields).alias("f"))
+    return staged.filter(matched).select("line_id", *carry, F.lit(True).alias("parsed"), fields.alias("f"))
 
 
 def _fields_once(df: DataFrame, *fields) -> DataFrame:
@@ -75,7 +77,7 @@ def _fields_once(df: DataFrame, *fields) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*fields))))
 
 
-def parse_auth(lines: DataFrame, keep_rejected: bool = False) -> DataFrame:
+def parse_auth(lines: DataFrame, keep_rejected: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """SSH login attempts: ``line_id, timestamp, status, username, ip_address, port``.
 
     A line is a login attempt when it starts with a date and time, a
@@ -86,12 +88,14 @@ def parse_auth(lines: DataFrame, keep_rejected: bool = False) -> DataFrame:
     hyphens, underscores, any Unicode).
 
     With ``keep_rejected`` every line is kept and a ``parsed`` column marks
-    the login attempts (other fields are NULL on the rest).
+    the login attempts (other fields are NULL on the rest); ``carry`` names
+    input columns passed through unchanged.
     """
     f = F.col("f")
     return _fields_once(
-        _rewritten(lines, _AUTH_REWRITE, 5, keep_rejected),
+        _rewritten(lines, _AUTH_REWRITE, 5, keep_rejected, carry),
         F.col("line_id"),
+        *[F.col(c) for c in carry],
         *([F.col("parsed")] if keep_rejected else []),
         ntz_timestamp(f[0]).alias("timestamp"),
         f[1].alias("status"),

@@ -504,9 +504,9 @@ def auth_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The typed login table built by streaming the auth lines."""
     work = new_work_dir(spark, "auth_stream_ingest")
     lines = read_line_files(spark, table_path(base, LINE_TABLES["auth"]))
-    table, quarantine = os.path.join(work, "logins"), os.path.join(work, "quarantine")
-    _wait(*ING.start_ingest(lines, table, quarantine, os.path.join(work, "checkpoint")))
-    return ING.read_ingested(spark, table)
+    sink = os.path.join(work, "ingested")
+    _wait(ING.start_ingest(lines, sink, os.path.join(work, "checkpoint")))
+    return ING.read_ingested(spark, sink)
 
 
 def event_publish_job(spark: SparkSession, base: str) -> DataFrame:

@@ -1,49 +1,53 @@
-"""Continuous ingestion of raw SSH lines into a typed login table.
-
-Two exactly-once file-sink queries read the same line stream: one appends
-parsed logins to a Parquet table partitioned by event date (rows without a
-valid date land in the default partition), the other appends the rejected
-lines to a quarantine.  Each has its own checkpoint, so a stop and restart
-neither loses nor repeats rows; together they account for every input row
-once.
+"""Continuous ingestion of raw SSH lines into a typed login table and a quarantine.
+
+One exactly-once file-sink query parses every line once and writes both
+outcomes into one sink, partitioned by ``kind`` (``logins`` or
+``quarantine``) and then by ``event_date`` (lines without a valid date land
+in the default partition).  The sink's commit log makes the output
+exactly-once: a stop and restart neither loses nor repeats rows, and the
+table and the quarantine together account for every input row once.
+Readers go through the sink folder so that only committed files are seen.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators.parse import AUTH_COLUMNS, is_parsed, parse_auth
+from loglens.operators.parse import AUTH_COLUMNS, parse_auth
 
+QUARANTINE_COLUMNS = ("line_id", "source_file", "value")
 
-def typed_logins(lines: DataFrame) -> DataFrame:
-    """Parsed logins plus the ``event_date`` partition column."""
-    return parse_auth(lines).withColumn("event_date", F.to_date("timestamp"))
 
+def ingest_rows(lines: DataFrame) -> DataFrame:
+    """Every line once, as a typed login (``kind = 'logins'``) or a rejected line (``'quarantine'``)."""
+    rows = parse_auth(lines, keep_rejected=True, carry=("source_file", "value"))
+    rejected = ~F.col("parsed")
+    return rows.select(
+        F.when(F.col("parsed"), "logins").otherwise("quarantine").alias("kind"),
+        *AUTH_COLUMNS,
+        F.when(rejected, F.col("source_file")).alias("source_file"),
+        F.when(rejected, F.col("value")).alias("value"),
+        F.to_date("timestamp").alias("event_date"),
+    )
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """``line_id, source_file, value`` of the lines the parser does not keep (NULL included)."""
-    return lines.filter(~is_parsed("auth")).select("line_id", "source_file", "value")
 
+def start_ingest(lines: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+    """Start the ingestion query writing to ``sink``; returns the running query."""
+    writer = (
+        ingest_rows(lines).writeStream.format("parquet").partitionBy("kind", "event_date")
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(sink)
 
-def start_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint_root: str, available_now: bool = True):
-    """Start both ingestion queries; returns them (table first)."""
-    def trig(w):
-        return w.trigger(availableNow=True) if available_now else w
 
-    q1 = trig(
-        typed_logins(lines).writeStream.format("parquet").partitionBy("event_date")
-        .option("checkpointLocation", os.path.join(checkpoint_root, "table"))
-    ).start(table)
-    q2 = trig(
-        rejected_lines(lines).writeStream.format("parquet")
-        .option("checkpointLocation", os.path.join(checkpoint_root, "quarantine"))
-    ).start(quarantine)
-    return q1, q2
+def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
+    """The typed login table (committed files only)."""
+    return spark.read.parquet(sink).filter(F.col("kind") == "logins").select(*AUTH_COLUMNS)
 
 
-def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """The ingested login table (committed files only), in parse order of columns."""
-    return spark.read.parquet(table).select(*AUTH_COLUMNS)
+def read_quarantine(spark: SparkSession, sink: str) -> DataFrame:
+    """The rejected lines (committed files only): ``line_id, source_file, value``."""
+    return spark.read.parquet(sink).filter(F.col("kind") == "quarantine").select(*QUARANTINE_COLUMNS)

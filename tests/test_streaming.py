@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from loglens.streaming import aggregates as AGG
 from loglens.streaming import monitor as MON
 from loglens.streaming.decode import counter_flags, decode_events, decode_messages, failed_login_alerts
-from loglens.streaming.ingest import rejected_lines, start_ingest, read_ingested
+from loglens.streaming.ingest import read_ingested, read_quarantine, start_ingest
 from loglens.streaming.publish import publish_events
 from loglens.streaming.sources import read_line_files, read_message_files
-from loglens.operators.parse import parse_auth, parse_firewall, parse_web
+from loglens.operators.parse import is_parsed, parse_auth, parse_firewall, parse_web
 from loglens.sources.tables import read_lines, read_messages
 
 ORDER = ["arrived_at", "topic", "partition_id", "msg_offset"]
@@ -179,20 +179,20 @@ def test_auth_ingest_restart_and_quarantine(spark, sf001, scratch):
     pdf = duckdb.sql(f"SELECT * FROM '{sf001}/auth_lines.parquet'").df()
     half = len(pdf) // 2
     pdf.iloc[:half].to_parquet(os.path.join(src, "a.parquet"), index=False)
-    table, quarantine, ck = (os.path.join(scratch, x) for x in ("table", "quarantine", "ck"))
-    for q in start_ingest(read_line_files(spark, src), table, quarantine, ck):
-        q.awaitTermination()
+    sink, ck = os.path.join(scratch, "sink"), os.path.join(scratch, "ck")
+    start_ingest(read_line_files(spark, src), sink, ck).awaitTermination()
+    assert read_ingested(spark, sink).count() < parse_auth(read_lines(spark, sf001, "auth")).count()
     pdf.iloc[half:].to_parquet(os.path.join(src, "b.parquet"), index=False)
-    for q in start_ingest(read_line_files(spark, src), table, quarantine, ck):
-        q.awaitTermination()
+    start_ingest(read_line_files(spark, src), sink, ck).awaitTermination()
     lines = read_lines(spark, sf001, "auth")
-    got = read_ingested(spark, table)
+    got = read_ingested(spark, sink)
     want = parse_auth(lines)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    rejected = spark.read.parquet(quarantine)
-    assert rejected.exceptAll(rejected_lines(lines)).count() == 0
+    rejected = read_quarantine(spark, sink)
+    want_rejected = lines.filter(~is_parsed("auth")).select("line_id", "source_file", "value")
+    assert rejected.exceptAll(want_rejected).count() == 0 and want_rejected.exceptAll(rejected).count() == 0
     assert rejected.count() + got.count() == lines.count()
-    dates = [d for d in os.listdir(table) if d.startswith("event_date=")]
+    dates = os.listdir(os.path.join(sink, "kind=logins"))
     assert "event_date=__HIVE_DEFAULT_PARTITION__" in dates
 
 
