@@ -146,3 +146,14 @@ def test_leaderboards_from_logs_match_saved_results(spark, sf001, scratch):
                                  parse_firewall(read_lines(spark, sf001, "firewall")),
                                  parse_web(read_lines(spark, sf001, "web")), ports)
     assert [tuple(r) for r in saved.collect()] == [tuple(r) for r in direct.collect()]
+
+
+def test_text_reader_replaces_invalid_utf8(spark, scratch):
+    # A made-up log line with a deliberately invalid UTF-8 byte.
+    path = os.path.join(scratch, "bad.log")
+    with open(path, "wb") as f:
+        f.write(b"2024-07-07 02:15:00 sshd[1]: Failed password for r\xffoot from 192.0.2.1 port 22 ssh2\n")
+    rows = read_log_lines(spark, path).collect()
+    assert rows[0].value == "2024-07-07 02:15:00 sshd[1]: Failed password for r�oot from 192.0.2.1 port 22 ssh2"
+    parsed = parse_auth(lines_df(spark, [rows[0].value])).first()
+    assert parsed.username == "r�oot"
