@@ -333,9 +333,9 @@ def render_log_lines(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- sampling and estimates ----------------------------------------------
 
-def sample_lines(spark: SparkSession, base: str, n: int = 100_000, seed: int = 0) -> DataFrame:
-    """A uniform sample of exactly n raw auth lines."""
-    return S.sample_lines(read_lines_with_position(spark, base, "auth"), n, seed)
+def sample_lines(spark: SparkSession, base: str, n: int = 100_000, seed: int = 0, family: str = "auth") -> DataFrame:
+    """A uniform sample of exactly n raw lines of one log family (auth by default)."""
+    return S.sample_lines(read_lines_with_position(spark, base, family), n, seed)
 
 
 def estimate_counts(spark: SparkSession, base: str, n: int = 100_000, seed: int = 0) -> DataFrame:
