@@ -75,6 +75,8 @@ def test_odd_messages_decode_without_failing(spark):
         ("secmon.firewall", "{broken"),
         ("secmon.firewall", None),
         ("secmon.web", '{"timestamp":"2025-09-01T00:00:00","attack_type":"normal"'),
+        ("secmon.auth", '{"status":"failed","ip":"192.0.2.3"} trailing'),
+        ("secmon.auth", '  {"status":"failed","ip":"192.0.2.4"}\r\n'),
     ]
     df = spark.createDataFrame(
         [(t, 0, i, T0, v) for i, (t, v) in enumerate(rows)],
@@ -86,3 +88,5 @@ def test_odd_messages_decode_without_failing(spark):
     assert got[3].http_status is None and got[3].event_time is None and got[3].attack_type == "sql_injection"
     assert got[4].is_corrupt and got[5].is_corrupt and got[6].is_corrupt
     assert got[4].family == "firewall" and got[4].action is None
+    assert got[7].is_corrupt and got[7].status is None
+    assert not got[8].is_corrupt and got[8].ip == "192.0.2.4"
