@@ -97,28 +97,45 @@ def snapshots(flagged: DataFrame, carried: dict, every: int = 100, buckets: int
     us = F.unix_micros("arrived_at")
     bounds = []
     if parts > 1:
-        bounds = flagged.select(us.alias("us")).approxQuantile("us", [i / parts for i in range(1, parts)], 0.001)
-    cuts = F.array(*[F.lit(int(b)) for b in sorted(set(bounds))]) if bounds else F.array().cast("array<bigint>")
-    keyed = flagged.select(*ORDER, *flags).withColumn(
-        "bucket", F.size(F.filter(cuts, lambda b: b <= F.unix_micros("arrived_at"))))
-    w = Window.partitionBy("bucket").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        bounds = [int(b) for b in flagged.select(us.alias("us")).approxQuantile(
+            "us", [i / parts for i in range(1, parts)], 0.001)]
+    cuts = sorted(set(bounds))
+    # An instant that spans two or more quantile steps holds many messages; its
+    # rows are split further by topic and partition, which is exactly their
+    # order among equal arrival times.  Each such instant opens its own bucket.
+    heavy = sorted({b for b in bounds if bounds.count(b) >= 2})
+    cut_array = F.array(*[F.lit(b) for b in cuts]) if cuts else F.array().cast("array<bigint>")
+    at_heavy = us.isin(heavy) if heavy else F.lit(False)
+    keyed = flagged.select(*ORDER, *flags).select(
+        "*",
+        F.size(F.filter(cut_array, lambda b: b <= F.unix_micros("arrived_at"))).alias("bucket"),
+        F.when(at_heavy, 0).otherwise(1).alias("sub"),
+        F.when(at_heavy, F.col("topic")).alias("sub_topic"),
+        F.when(at_heavy, F.col("partition_id")).alias("sub_partition"),
+    )
+    group = ["bucket", "sub", "sub_topic", "sub_partition"]
+    w = Window.partitionBy(*group).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = keyed.select(
-        "bucket", "arrived_at", F.count(F.lit(1)).over(w).alias("n"), *[F.sum(f).over(w).alias(f) for f in flags]
+        *group, "arrived_at", F.count(F.lit(1)).over(w).alias("n"), *[F.sum(f).over(w).alias(f) for f in flags]
     )
-    per_bucket = keyed.groupBy("bucket").agg(
+    per_group = keyed.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(f).alias(f) for f in flags],
         F.min(F.unix_micros("arrived_at")).alias("first"),
     )
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "bucket",
+    order = [F.col("bucket"), F.col("sub"), F.col("sub_topic").asc_nulls_last(),
+             F.col("sub_partition").asc_nulls_last()]
+    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_group.select(
+        *group,
         *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"o_{c}") for c in ("n", *flags)],
-        F.min("first").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding,
-                                                                 Window.unboundedFollowing)).alias("batch_first"),
+        F.min("first").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                Window.unboundedFollowing)).alias("batch_first"),
     )
     carried_first = carried["first_arrival"]
     first = F.col("batch_first") if carried_first is None else F.least(F.col("batch_first"), F.lit(carried_first))
-    joined = running.join(F.broadcast(offsets), "bucket")
+    joined = running.join(F.broadcast(offsets), [running[c].eqNullSafe(offsets[c]) for c in group]).select(
+        running["arrived_at"], running["n"], *[running[f] for f in flags],
+        *[offsets[f"o_{c}"] for c in ("n", *flags)], offsets["batch_first"])
     m = F.lit(carried["total"]) + F.col("o_n") + F.col("n")
     seconds = (F.unix_micros("arrived_at") - first) / F.lit(1e6)
     out = joined.select(

@@ -90,3 +90,25 @@ def test_odd_messages_decode_without_failing(spark):
     assert got[4].family == "firewall" and got[4].action is None
     assert got[7].is_corrupt and got[7].status is None
     assert not got[8].is_corrupt and got[8].ip == "192.0.2.4"
+
+
+def test_snapshots_with_many_messages_at_one_instant(spark, scratch):
+    from loglens.streaming.decode import counter_flags, decode_messages
+
+    rows = []
+    for i in range(600):
+        topic = ("secmon.auth", "secmon.firewall", "secmon.web")[i % 3]
+        rows.append((topic, i % 4, i, T0 if i < 400 else T0 + dt.timedelta(seconds=i),
+                     '{"timestamp":"2025-09-01T00:00:00","status":"failed","attack_type":"sql_injection"}'))
+    df = spark.createDataFrame(rows, "topic string, partition_id int, msg_offset bigint, arrived_at timestamp, "
+                                     "value string")
+    flagged = counter_flags(decode_messages(df))
+    got = [(r.message_count, r.auth, r.firewall, r.web) for r in
+           MON.snapshots(flagged, dict(MON.ZERO), every=100, buckets=8).orderBy("message_count").collect()]
+    ordered = sorted(rows, key=lambda r: (r[3], r[0], r[1], r[2]))
+    want = []
+    for m in range(100, 601, 100):
+        head = ordered[:m]
+        want.append((m, sum(r[0] == "secmon.auth" for r in head), sum(r[0] == "secmon.firewall" for r in head),
+                     sum(r[0] == "secmon.web" for r in head)))
+    assert got == want
