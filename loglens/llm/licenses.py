@@ -120,7 +120,9 @@ def license_spans(text: Column) -> Column:
         fitting = F.filter(table, lambda r: F.contains(x["lower"], r["keyword"]) | F.contains(x["lower"], F.lit("spdx")))
         found = F.flatten(F.transform(fitting, lambda r: F.transform(match_spans(x["text"], r["pattern"], r["label"]), lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"), r["rule"].alias("rule"), r["label"].alias("label"), r["sure"].alias("sure")))))
-        within = lambda a, b: (b["start"] <= a["start"]) & (a["end"] <= b["end"]) & (b["rule"] < a["rule"])
+        length = lambda d: d["end"] - d["start"]
+        within = lambda a, b: ((b["start"] <= a["start"]) & (a["end"] <= b["end"]) & (b["sure"] >= a["sure"])
+                               & ((length(b) > length(a)) | (b["rule"] < a["rule"])))
         kept = lambda all_: F.filter(all_, lambda a: ~F.exists(all_, lambda b: within(a, b)))
         return F.array_sort(F.flatten(F.transform(F.array(found), kept)))
 
