@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from loglens.plans import jobs
 from loglens.sources.inventory import dataset_manifest, write_manifest_json
-from loglens.sources.tables import LINE_SCHEMA, PORT_SCHEMA, spread
+from loglens.sources.tables import LINE_SCHEMA, PORT_SCHEMA
 from loglens.sources.text import text_file_inventory
 
 
@@ -160,8 +160,8 @@ def _positioned(spark: SparkSession, path: str):
     from pyspark.sql import functions as F
 
     df = spark.read.schema(LINE_SCHEMA).parquet(path)
-    return spread(df.select("line_id", "source_file", "value", F.col("_metadata.file_path").alias("row_file"),
-                            F.col("_metadata.row_index").alias("row_index")))
+    return df.select("line_id", "source_file", "value", F.col("_metadata.file_path").alias("row_file"),
+                     F.col("_metadata.row_index").alias("row_index"))
 
 
 if __name__ == "__main__":

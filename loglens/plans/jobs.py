@@ -26,7 +26,7 @@ from loglens.operators.tokens import token_counts
 from loglens.sources.inventory import log_file_inventory
 from loglens.sources.text import read_log_lines
 from loglens.sources.results import read_result_csv, write_count_text, write_result_csv
-from loglens.sources.tables import LINE_SCHEMA, spread
+from loglens.sources.tables import LINE_SCHEMA
 
 AUTH_FINDINGS_SCHEMA = (
     "total_lines bigint, parsed_lines bigint, brute_force_sources bigint, failed bigint, "
@@ -57,10 +57,10 @@ def read_line_source(spark: SparkSession, path: str | DataFrame, fmt: str | None
         local_parquet = os.path.isdir(path) and any(f.endswith(".parquet") for f in os.listdir(path))
         fmt = "parquet" if path.endswith(".parquet") or local_parquet else "text"
     if fmt == "parquet":
-        return spread(spark.read.schema(LINE_SCHEMA).parquet(path))
+        return spark.read.schema(LINE_SCHEMA).parquet(path)
     text = read_log_lines(spark, path)
-    return spread(text.select(F.lit(None).cast("bigint").alias("line_id"),
-                              F.col("_metadata.file_path").alias("source_file"), "value"))
+    return text.select(F.lit(None).cast("bigint").alias("line_id"),
+                       F.col("_metadata.file_path").alias("source_file"), "value")
 
 
 def _persisted(df: DataFrame) -> DataFrame:
@@ -187,7 +187,15 @@ def read_count_texts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def report_charts_job(spark: SparkSession, results_dir: str, ports: DataFrame | None = None) -> DataFrame:
-    """``board, rank, label, count`` leaderboards from saved results (missing results give no rows)."""
+    """``board, rank, label, count`` leaderboards from saved results (missing results give no rows).
+
+    The other two charts' data, the hourly series and the status shares, is
+    saved next to the results as ``hourly_attack_series`` and ``status_shares``.
+    """
+    for name, series in (("hourly_attack_series", hourly_chart), ("status_shares", status_chart)):
+        chart = series(spark, results_dir)
+        if chart is not None:
+            write_result_csv(chart, os.path.join(results_dir, name), single_file=True)
     ports = ports if ports is not None else service_ports(spark)
     boards = []
     for board, key, count, k in BOARDS:

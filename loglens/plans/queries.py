@@ -328,7 +328,7 @@ def render_log_lines(spark: SparkSession, base: str) -> DataFrame:
     rendered = RL.render_log_lines(_auth(spark, base), _fw(spark, base), _web(spark, base))
     folder = new_work_dir(spark, "rendered_logs")
     RL.append_log_lines(rendered, folder)
-    return TX.read_log_lines(spark, folder).select("family", "value")
+    return TX.read_log_lines(spark, folder, "family string").select("family", "value")
 
 
 # ---- sampling and estimates ----------------------------------------------
@@ -514,7 +514,7 @@ def event_publish_job(spark: SparkSession, base: str) -> DataFrame:
     events = PUB.publish_events(_auth(spark, base), _fw(spark, base), _web(spark, base))
     folder = new_work_dir(spark, "event_publish_job")
     PUB.write_event_files(events, folder)
-    return spark.read.parquet(folder).select("topic", "value")
+    return spark.read.schema("value string, topic string").parquet(folder).select("topic", "value")
 
 
 # ---- summaries -------------------------------------------------------------

@@ -10,19 +10,19 @@ def log_file_inventory(*line_tables: DataFrame) -> DataFrame:
     """``file_name, line_count, size_bytes, size_mb, size_gb`` per collected file, plus a total row.
 
     Sizes count the UTF-8 bytes of each line plus one line end (a NULL line
-    is an empty line).  The per-file rows and the total come from one
-    ``rollup`` aggregation; the total row has a NULL ``file_name`` and sorts
-    last.
+    is an empty line).  The total row sums the per-file rows, has a NULL
+    ``file_name`` and sorts last; without any line it holds zeros.
     """
     rows = None
     for t in line_tables:
         part = t.select(F.col("source_file").alias("file_name"), F.col("value"))
         rows = part if rows is None else rows.unionByName(part)
     sized = rows.select("file_name", (F.coalesce(F.octet_length("value"), F.lit(0)) + 1).alias("bytes"))
-    agg = sized.rollup("file_name").agg(
+    files = sized.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("bytes").cast("bigint").alias("size_bytes")
     )
-    return agg.select(
+    total = files.agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("line_count", "size_bytes")))
+    return files.unionByName(total.withColumn("file_name", F.lit(None).cast("string"))).select(
         "file_name", "line_count", "size_bytes",
         (F.col("size_bytes") / F.lit(1024.0 ** 2)).alias("size_mb"),
         (F.col("size_bytes") / F.lit(1024.0 ** 3)).alias("size_gb"),

@@ -11,15 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 
 def render_auth(auth: DataFrame, pid: int = 1000) -> DataFrame:
     """``<ts> sshd[<pid>]: <status> password for <user> from <ip> port <port> ssh2``."""
     ok = auth.filter(F.col("timestamp").isNotNull() & F.col("port").isNotNull())
     return ok.select(F.format_string(
         "%s sshd[%d]: %s password for %s from %s port %d ssh2",
-        F.date_format("timestamp", TS_FORMAT), F.lit(pid), "status", "username", "ip_address", "port",
+        F.col("timestamp").cast("string"), F.lit(pid), "status", "username", "ip_address", "port",
     ).alias("value"))
 
 
@@ -28,7 +26,7 @@ def render_firewall(fw: DataFrame, src_port: int = 40000) -> DataFrame:
     ok = fw.filter(F.col("timestamp").isNotNull() & F.col("dst_port").isNotNull())
     return ok.select(F.format_string(
         "%s FIREWALL %s %s %s:%d -> %s:%d",
-        F.date_format("timestamp", TS_FORMAT), "action", "protocol", "src_ip", F.lit(src_port), "dst_ip", "dst_port",
+        F.col("timestamp").cast("string"), "action", "protocol", "src_ip", F.lit(src_port), "dst_ip", "dst_port",
     ).alias("value"))
 
 
@@ -38,7 +36,7 @@ def render_web(web: DataFrame) -> DataFrame:
     size = F.coalesce(F.col("response_size").cast("string"), F.lit("-"))
     return ok.select(F.format_string(
         '%s - - [%s] "%s %s HTTP/1.1" %03d %s "-" "%s"',
-        "ip_address", F.date_format("timestamp", TS_FORMAT), "method", "path", "status_code", size, "user_agent",
+        "ip_address", F.col("timestamp").cast("string"), "method", "path", "status_code", size, "user_agent",
     ).alias("value"))
 
 

@@ -22,7 +22,10 @@ RESULT_SCHEMAS = {
     "status_distribution": "status_code int, count bigint",
 }
 
-_CSV_OPTIONS = {"header": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+_CSV_OPTIONS = {
+    "header": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_result_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -30,7 +33,7 @@ def write_result_csv(df: DataFrame, path: str, single_file: bool = False) -> Non
 
     Written in parallel by default; ``single_file`` coalesces to one part for
     small results that a person will open.  Text is quoted as needed, so
-    commas and quotes in fields round-trip.
+    commas, quotes, line breaks and outer spaces in fields round-trip.
     """
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").options(**_CSV_OPTIONS).option("emptyValue", '""').csv(path)
@@ -42,7 +45,8 @@ def read_result_csv(spark: SparkSession, base: str, name: str) -> DataFrame | No
     try:
         # Unquoted empty fields are NULL and quoted ones ("") are empty text; the
         # NUL marker only keeps the reader from turning "" into NULL as well.
-        return spark.read.schema(RESULT_SCHEMAS[name]).options(**_CSV_OPTIONS).option("nullValue", "\u0000").csv(path)
+        return spark.read.schema(RESULT_SCHEMAS[name]).options(**_CSV_OPTIONS).option("nullValue", "\u0000") \
+            .option("multiLine", "true").csv(path)
     except AnalysisException:
         return None
 

@@ -34,23 +34,9 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, name)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spreads a scan over the cluster's cores when it yields fewer partitions than that.
-
-    A small table stored as one Parquet row group is read by a single task,
-    which would leave the per-line regular expressions on one core.  Large
-    inputs already arrive in many more splits than cores and are returned
-    untouched, so no raw data is shuffled at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_lines(spark: SparkSession, base: str, family: str) -> DataFrame:
     """Raw line table of a family (``auth``, ``firewall`` or ``web``)."""
-    return spread(spark.read.schema(LINE_SCHEMA).parquet(table_path(base, LINE_TABLES[family])))
+    return spark.read.schema(LINE_SCHEMA).parquet(table_path(base, LINE_TABLES[family]))
 
 
 def read_lines_with_position(spark: SparkSession, base: str, family: str) -> DataFrame:
@@ -60,16 +46,16 @@ def read_lines_with_position(spark: SparkSession, base: str, family: str) -> Dat
     the pair tells copies apart without any shuffle.
     """
     df = spark.read.schema(LINE_SCHEMA).parquet(table_path(base, LINE_TABLES[family]))
-    return spread(df.select(
+    return df.select(
         "line_id", "source_file", "value",
         F.col("_metadata.file_path").alias("row_file"),
         F.col("_metadata.row_index").alias("row_index"),
-    ))
+    )
 
 
 def read_messages(spark: SparkSession, base: str) -> DataFrame:
     """The event-topic message table."""
-    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(base, "log_messages")))
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(base, "log_messages"))
 
 
 def read_port_services(spark: SparkSession, base: str) -> DataFrame:

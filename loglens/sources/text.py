@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_log_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_log_lines(spark: SparkSession, paths: str | list[str], partitions: str = "") -> DataFrame:
     """Raw text logs as ``value`` rows, one per line (line ends removed).
 
     Undecodable bytes are replaced by U+FFFD, so one bad byte never rejects
     or crashes a whole file.  Partition folders such as ``family=auth``
-    become columns.
+    become columns; naming them in ``partitions`` (such as ``family string``)
+    keeps them when there is no file.
     """
-    return spark.read.text(paths).withColumn("value", F.make_valid_utf8(F.col("value")))
+    reader = spark.read.schema(f"value string, {partitions}") if partitions else spark.read
+    return reader.text(paths).withColumn("value", F.make_valid_utf8(F.col("value")))
 
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:

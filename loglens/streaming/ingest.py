@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from loglens.operators.parse import AUTH_COLUMNS, parse_auth
 
 QUARANTINE_COLUMNS = ("line_id", "source_file", "value")
+SINK_SCHEMA = (
+    "line_id bigint, timestamp timestamp_ntz, status string, username string, ip_address string, port int, "
+    "source_file string, value string, kind string, event_date date"
+)
 
 
 def ingest_rows(lines: DataFrame) -> DataFrame:
@@ -43,11 +47,15 @@ def start_ingest(lines: DataFrame, sink: str, checkpoint: str, available_now: bo
     return writer.start(sink)
 
 
+def _committed(spark: SparkSession, sink: str) -> DataFrame:
+    return spark.read.schema(SINK_SCHEMA).parquet(sink)
+
+
 def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
     """The typed login table (committed files only)."""
-    return spark.read.parquet(sink).filter(F.col("kind") == "logins").select(*AUTH_COLUMNS)
+    return _committed(spark, sink).filter(F.col("kind") == "logins").select(*AUTH_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, sink: str) -> DataFrame:
     """The rejected lines (committed files only): ``line_id, source_file, value``."""
-    return spark.read.parquet(sink).filter(F.col("kind") == "quarantine").select(*QUARANTINE_COLUMNS)
+    return _committed(spark, sink).filter(F.col("kind") == "quarantine").select(*QUARANTINE_COLUMNS)

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from loglens.operators.web import flag_sql_injection
 
-ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 DEFAULT_TOPICS = {"auth": "secmon.auth", "firewall": "secmon.firewall", "web": "secmon.web"}
 
 
 def _ts(col: str = "timestamp"):
-    return F.date_format(F.col(col), ISO_SECONDS)
+    return F.replace(F.col(col).cast("string"), F.lit(" "), F.lit("T"))
 
 
 def auth_events(auth: DataFrame, topic: str = DEFAULT_TOPICS["auth"]) -> DataFrame:

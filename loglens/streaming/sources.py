@@ -37,6 +37,8 @@ def read_kafka_messages(spark: SparkSession, bootstrap_servers: str, topics=DEFA
                         starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to the event topics; a new checkpoint starts from ``starting_offsets``.
 
+    The stream fails if messages that it hasn't read yet are already gone from the broker.
+
     Needs the Spark Kafka connector on the class path.
     """
     reader = (
@@ -44,7 +46,6 @@ def read_kafka_messages(spark: SparkSession, bootstrap_servers: str, topics=DEFA
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
