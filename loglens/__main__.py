@@ -24,8 +24,12 @@ def _session(app: str) -> SparkSession:
 
 
 def _show(df, limit: int = 50) -> None:
-    for row in df.limit(limit).collect():
+    """Print the first ``limit`` rows, and say so if there are more."""
+    rows = df.limit(limit + 1).collect()
+    for row in rows[:limit]:
         print(json.dumps(row.asDict(), default=str))
+    if len(rows) > limit:
+        print(f"preview: only the first {limit} rows are shown", file=sys.stderr)
 
 
 def _ports(spark: SparkSession, path: str | None):

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.operators.lookups import checked_broadcast, label_with
+from loglens.operators.lookups import label_with
 from loglens.operators.ranking import count_by, first_key, ranked
 
 
@@ -68,7 +68,7 @@ def service_port_hits(fw: DataFrame, ports: DataFrame) -> DataFrame:
     meets the broadcast lookup.
     """
     counts = fw.groupBy("dst_port").agg(F.count(F.lit(1)).alias("attack_count"))
-    lk = checked_broadcast(ports.select(F.col("port").alias("dst_port"), "service"))
+    lk = ports.select(F.col("port").alias("dst_port"), "service")
     return ranked(counts.join(lk, "dst_port", "inner").select("dst_port", "service", "attack_count"),
                   "attack_count", "dst_port")
 

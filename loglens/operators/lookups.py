@@ -1,7 +1,7 @@
 """Small fixed lookups (service ports, HTTP status meanings) as DataFrames.
 
-Lookups are tiny and fixed-size, so they are joined by broadcast after the
-big side has been aggregated; the broadcast never grows with the logs.
+Lookups are joined after the big side has been aggregated, and Spark chooses
+the join by the size that it measures.
 """
 
 from __future__ import annotations
@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 
 from loglens.functions.patterns import SERVICE_PORTS, STATUS_MEANINGS
 
-# Broadcasting a lookup is only safe while it stays small; this bound is
-# checked before every lookup join.
-MAX_LOOKUP_ROWS = 100_000
-
 
 def service_ports(spark: SparkSession) -> DataFrame:
     """``port int, service string`` from the built-in well-known port list."""
@@ -26,21 +22,10 @@ def status_meanings_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(sorted(STATUS_MEANINGS.items()), "status_code int, meaning string")
 
 
-def checked_broadcast(lookup: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
-    """Broadcast hint for a lookup whose row count is verified to be at most ``max_rows``.
-
-    A larger lookup is returned unhinted, so Spark falls back to a shuffled
-    join instead of shipping an oversized table to every executor.
-    """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
-
-
 def label_with(
     df: DataFrame, key_col: str, lookup: DataFrame, lookup_key: str, label_col: str, label_name: str, default: str
 ) -> DataFrame:
     """Left-join a label onto ``df`` by key, with ``default`` for unknown or NULL keys."""
     lk = lookup.select(F.col(lookup_key).alias("__lk"), F.col(label_col).alias("__label"))
-    joined = df.join(checked_broadcast(lk), df[key_col] == F.col("__lk"), "left")
+    joined = df.join(lk, df[key_col] == F.col("__lk"), "left")
     return joined.withColumn(label_name, F.coalesce(F.col("__label"), F.lit(default))).drop("__lk", "__label")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.columns import contains_any, count_where, pct
 from loglens.functions.patterns import ATTACK_TOOLS, SQL_INJECTION_LINE_SIGNATURES, SQL_INJECTION_SIGNATURES
-from loglens.operators.lookups import checked_broadcast, label_with
+from loglens.operators.lookups import label_with
 from loglens.operators.ranking import count_by, first_key, ranked, share_of_total
 
 
@@ -121,7 +121,7 @@ def status_meanings(web: DataFrame, meanings: DataFrame) -> DataFrame:
     """
     shares = share_of_total(web.groupBy("status_code").agg(F.count(F.lit(1)).alias("count")), "count")
     lk = meanings.select("status_code", "meaning")
-    joined = shares.join(checked_broadcast(lk), "status_code", "inner")
+    joined = shares.join(lk, "status_code", "inner")
     return joined.select("status_code", "meaning", "count", "pct").orderBy("status_code")
 
 
