@@ -82,22 +82,39 @@ def login_burst_spans(auth: DataFrame, seconds: int = 1800, min_attempts: int =
 def _peak_distinct(rows: DataFrame, keys: list[str], value: str, seconds: int) -> DataFrame:
     """``keys..., peak``: the most distinct ``value``s of a key inside any closed ``seconds``-long span.
 
-    Distinct counts over a sliding frame are computed from per-second value
-    sets, merged and de-duplicated; the frame never holds more than
-    ``seconds + 1`` seconds of one key.
+    A sighting at ``s`` lies in the spans that start from ``s - seconds`` to
+    ``s``.  Within a bucket of span starts, a value's sightings in the bucket
+    itself therefore cover the starts up to the last of them, and those in the
+    next bucket the starts from the first of them less ``seconds``.  So each
+    value needs two numbers per bucket, however often it was seen; a running
+    sum over the seconds at which values begin or end gives the distinct count.
     """
-    per_second = (
+    sec = epoch_seconds(F.col("timestamp"))
+    bucket = F.floor(sec / F.lit(seconds))
+    none = F.lit(None).cast("bigint")
+    covered = F.inline(F.array(
+        F.struct(bucket.alias("grp"), sec.alias("until"), none.alias("since")),
+        F.struct((bucket - 1).alias("grp"), none.alias("until"), (sec - seconds).alias("since")),
+    ))
+    per_value = (
         rows.filter(F.col("timestamp").isNotNull() & F.col(value).isNotNull())
-        .groupBy(*keys, epoch_seconds(F.col("timestamp")).alias("sec"))
-        .agg(F.collect_set(value).alias("vals"))
+        .select(*keys, value, covered)
+        .groupBy(*keys, "grp", value).agg(F.max("until").alias("until"), F.min("since").alias("since"))
     )
-    w = Window.partitionBy(*keys, "grp").orderBy("sec").rangeBetween(0, seconds)
-    spans = (
-        _bucketed(per_second, seconds)
-        .withColumn("in_span", F.size(F.array_distinct(F.flatten(F.collect_list("vals").over(w)))))
-        .filter(F.col("bucket") == F.col("grp"))
+
+    def change(at, by: int):
+        return F.struct(at.cast("bigint").alias("at"), F.lit(by).alias("by"))
+
+    until, since, start = F.col("until"), F.col("since"), F.col("grp") * seconds
+    changes = (
+        F.when(until.isNull(), F.array(change(since, 1)))
+        .when(since <= until + 1, F.array(change(start, 1)))
+        .when(since.isNull(), F.array(change(start, 1), change(until + 1, -1)))
+        .otherwise(F.array(change(start, 1), change(until + 1, -1), change(since, 1)))
     )
-    return spans.groupBy(*keys).agg(F.max("in_span").cast("bigint").alias("peak"))
+    steps = per_value.select(*keys, "grp", F.inline(changes)).groupBy(*keys, "grp", "at").agg(F.sum("by").alias("by"))
+    running = Window.partitionBy(*keys, "grp").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return steps.withColumn("in_span", F.sum("by").over(running)).groupBy(*keys).agg(F.max("in_span").cast("bigint").alias("peak"))
 
 
 def fast_port_scans(fw: DataFrame, seconds: int = 120, min_ports: int = 100) -> DataFrame:

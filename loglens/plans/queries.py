@@ -463,15 +463,18 @@ def firewall_milestones(spark: SparkSession, base: str) -> DataFrame:
 
 def stats_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """Running counters as of every 100th message of a replay of the event topics."""
-    root = _monitor(spark, base, ("stats_snapshots",))
-    return MON.read_output(spark, root, "stats_snapshots", MON.SNAPSHOT_SCHEMA).orderBy("message_count")
+    root = _monitor(spark, base, ("arrivals",))
+    return MON.monitor_snapshots(spark, root).orderBy("message_count")
 
 
 def live_security_monitor(spark: SparkSession, base: str) -> DataFrame:
     """Final counters, duration and rate of the live monitor over a replay of the event topics."""
-    root = _monitor(spark, base, ("failed_login_alerts", "sql_injection_alerts", "firewall_milestones",
-                                  "stats_snapshots"))
-    return MON.monitor_summary(spark, root)
+    return MON.monitor_summary(spark, _monitor(spark, base, MON.OUTPUTS))
+
+
+def stream_summary_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Totals of the live monitor over a replay of the event topics, with arrival and processing rate."""
+    return MON.monitor_rates(spark, _monitor(spark, base, MON.OUTPUTS))
 
 
 def _live_counts(spark: SparkSession, base: str, name: str, make, schema: str) -> str:

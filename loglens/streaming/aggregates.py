@@ -2,20 +2,18 @@
 
 Each is a streaming ``groupBy().count()`` whose state lives in Spark's
 checkpointed state store.  In update mode every micro-batch emits only the
-keys it changed; :class:`UpdatedRows` writes them to a ``batch_id=b`` folder
-(overwritten on retry) and compacts periodically, and the current live list
-is the latest row per key.  State size is the number of distinct keys (addresses, or address and
+keys it changed; :class:`UpdatedRows` writes them to a folder of the run and
+batch (overwritten on retry) and compacts periodically, and the current live
+list is the latest row per key of the latest run.  State size is the number of distinct keys (addresses, or address and
 port pairs), never the number of messages.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from loglens.streaming import ledger
 from loglens.streaming.decode import decode_messages, sql_injection_alerts
 
 
@@ -45,14 +43,17 @@ def sql_attacker_counts(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("injection_attempts"))
 
 
+MARK_SCHEMA = "compacted bigint"
+
+
 class UpdatedRows:
-    """``foreachBatch`` handler saving a batch's updated keys to ``<root>/updates/batch_id=<b>``.
+    """``foreachBatch`` handler saving a batch's updated keys to ``<root>/run=<stream>/updates/batch_id=<b>``.
 
     Every ``compact_every`` batches the newest row per key is also written to
-    ``<root>/compacted/upto=<b>``, so reading the live list touches one
-    compacted state plus at most ``compact_every`` batches of updates, however
-    long the stream has run.  Both writes overwrite their own folder, so a
-    retried batch rewrites the same files.
+    ``compacted/upto=<b>`` beside them.  The record of each batch names the last
+    compacted state, so reading the live list touches that state and at most
+    ``compact_every`` batches of updates, however long the stream has run.  All
+    writes overwrite their own folder, so a retried batch rewrites the same files.
     """
 
     def __init__(self, root: str, keys: list[str], schema: str, compact_every: int = 20):
@@ -62,10 +63,17 @@ class UpdatedRows:
         self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(self.root, "updates", f"batch_id={batch_id}"))
-        if (batch_id + 1) % self.compact_every == 0:
-            state = latest_rows(batch.sparkSession, self.root, self.schema, self.keys, upto=batch_id)
-            state.write.mode("overwrite").parquet(os.path.join(self.root, "compacted", f"upto={batch_id}"))
+        spark = batch.sparkSession
+        run = ledger.run_id(spark)
+        last = ledger.before(spark, self.root, run, batch_id, MARK_SCHEMA)
+        mark = last["compacted"] if last else -1
+        folder = f"{self.root}/run={run}"
+        batch.write.mode("overwrite").parquet(f"{folder}/updates/batch_id={batch_id}")
+        if batch_id - mark >= self.compact_every:
+            state = _newest(spark, folder, self.schema, self.keys, mark, batch_id)
+            state.write.mode("overwrite").parquet(f"{folder}/compacted/upto={batch_id}")
+            mark = batch_id
+        ledger.record(spark, self.root, run, batch_id, {"compacted": mark}, MARK_SCHEMA)
 
 
 def run_updates(counts: DataFrame, root: str, checkpoint: str, keys: list[str], schema: str,
@@ -80,36 +88,26 @@ def run_updates(counts: DataFrame, root: str, checkpoint: str, keys: list[str],
     return writer.start()
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
-def latest_rows(spark: SparkSession, root: str, schema: str, keys: list[str], upto: int | None = None) -> DataFrame:
-    """The newest saved row of every key: the live state as of batch ``upto`` (default: the last batch).
-
-    Starts from the newest compacted state at or before ``upto`` and applies
-    only the update batches after it.
-    """
-    limit = upto if upto is not None else 2 ** 62
-    base, since = None, -1
-    compacted = _read(spark, os.path.join(root, "compacted"), schema + ", upto bigint")
-    if compacted is not None:
-        marks = compacted.filter(F.col("upto") <= limit).agg(F.max("upto")).first()[0]
-        if marks is not None:
-            since = int(marks)
-            base = compacted.filter(F.col("upto") == since).drop("upto").withColumn("batch_id", F.lit(since))
-    updates = _read(spark, os.path.join(root, "updates"), schema + ", batch_id bigint")
-    if updates is not None:
-        updates = updates.filter((F.col("batch_id") > since) & (F.col("batch_id") <= limit))
-    parts = [d for d in (base, updates) if d is not None]
-    if not parts:
+def _newest(spark: SparkSession, folder: str, schema: str, keys: list[str], mark: int, upto: int) -> DataFrame:
+    """The newest row of every key: the state compacted at batch ``mark`` with the updates since, up to ``upto``."""
+    parts = []
+    if mark >= 0:
+        parts.append(spark.read.schema(schema).parquet(f"{folder}/compacted/upto={mark}").withColumn("batch_id", F.lit(mark).cast("bigint")))
+    if upto > mark:
+        paths = [f"{folder}/updates/batch_id={b}" for b in range(mark + 1, upto + 1)]
+        parts.append(spark.read.schema(schema + ", batch_id bigint").option("basePath", f"{folder}/updates").parquet(*paths))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
+    return newest.select(*keys, *[f"newest.{c}" for c in values])
+
+
+def latest_rows(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:
+    """The live state after the last finished batch of the latest run (empty before any batch)."""
+    last = ledger.latest(spark, root, MARK_SCHEMA)
+    if last is None:
         return spark.createDataFrame([], schema)
-    saved = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return saved.withColumn("__r", F.row_number().over(w)).filter("__r = 1").drop("__r", "batch_id")
+    return _newest(spark, f"{root}/run={last['run']}", schema, keys, last["compacted"], last["batch_id"])
 
 
 BRUTE_FORCE_SCHEMA = "ip string, failed_attempts bigint"

@@ -6,22 +6,26 @@ counts once in ``total``.
 
 The monitor runs as one Structured Streaming query whose micro-batches are
 handled by :class:`MonitorBatch` through ``foreachBatch``.  Every output of
-batch ``b`` is written to a ``batch_id=b`` folder with overwrite, and the
-running totals after ``b`` are recorded last, in a small ledger keyed by
-batch id.  A retried batch therefore rewrites exactly the same files, and a
-restart from the checkpoint continues from the totals of the last committed
-batch: nothing is counted or emitted twice.
+batch ``b`` is written to the folder ``run=<stream>/batch_id=<b>`` with
+overwrite, and the running totals after ``b`` are recorded last (see
+:mod:`loglens.streaming.ledger`).  A retried batch therefore rewrites exactly
+the same files, a restart from the checkpoint continues from the totals of the
+last finished batch, and a new checkpoint counts from zero beside the old run.
+
+Snapshots follow the order of arrival, and a later batch may hold earlier
+arrivals.  So each batch saves what its messages count for, and
+:func:`monitor_snapshots` numbers the saved rows when it is asked.
 """
 
 from __future__ import annotations
 
-import os
+import time
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from loglens.streaming import ledger
 from loglens.streaming.decode import counter_flags, decode_messages, failed_login_alerts, sql_injection_alerts
 
 COUNTER_COLUMNS = ("auth", "firewall", "web", "failed_logins", "sql_injections")
@@ -29,37 +33,19 @@ _FLAG_OF = {"auth": "is_auth", "firewall": "is_firewall", "web": "is_web",
             "failed_logins": "is_failed", "sql_injections": "is_sqli"}
 ORDER = ("arrived_at", "topic", "partition_id", "msg_offset")
 
-LEDGER_SCHEMA = (
+TOTALS_SCHEMA = (
     "total bigint, auth bigint, firewall bigint, web bigint, failed_logins bigint, sql_injections bigint, "
-    "first_arrival bigint, last_arrival bigint"
+    "first_arrival bigint, last_arrival bigint, processing_sec double"
 )
-SNAPSHOT_SCHEMA = (
-    "message_count bigint, auth bigint, firewall bigint, web bigint, failed_logins bigint, "
-    "sql_injections bigint, events_per_sec double"
+ARRIVAL_SCHEMA = (
+    "arrived_at timestamp, topic string, partition_id int, msg_offset bigint, "
+    "is_auth int, is_firewall int, is_web int, is_failed int, is_sqli int"
 )
 SUMMARY_SCHEMA = (
     "total bigint, auth bigint, firewall bigint, web bigint, failed_logins bigint, sql_injections bigint, "
-    "duration_sec double, events_per_sec double"
+    "duration_sec double, events_per_sec double, processing_sec double, processed_per_sec double"
 )
-ZERO = {"total": 0, **{c: 0 for c in COUNTER_COLUMNS}, "first_arrival": None, "last_arrival": None}
-
-
-def _batch_dir(root: str, name: str, batch_id: int) -> str:
-    return os.path.join(root, name, f"batch_id={batch_id}")
-
-
-def carried_totals(spark: SparkSession, root: str, batch_id: int) -> dict:
-    """Running totals recorded by the latest batch before ``batch_id`` (zeros when none).
-
-    Arrival times are kept as microseconds since the epoch, so no time zone
-    is involved.
-    """
-    try:
-        ledger = spark.read.schema(LEDGER_SCHEMA + ", batch_id bigint").parquet(os.path.join(root, "_ledger"))
-    except AnalysisException:
-        return dict(ZERO)
-    row = ledger.filter(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
-    return row[0].asDict() if row else dict(ZERO)
+ZERO = {"total": 0, **{c: 0 for c in COUNTER_COLUMNS}, "first_arrival": None, "last_arrival": None, "processing_sec": 0.0}
 
 
 def combine(prev: dict, cur: dict) -> dict:
@@ -78,17 +64,16 @@ def milestones(spark: SparkSession, before: int, after: int, every: int = 50) ->
     return spark.range(first, last + 1).select((F.col("id") * every).cast("bigint").alias("blocked_count"))
 
 
-def snapshots(flagged: DataFrame, carried: dict, every: int = 100, buckets: int | None = None) -> DataFrame:
+def snapshots(flagged: DataFrame, every: int = 100, buckets: int | None = None) -> DataFrame:
     """Counters as of every ``every``-th message (global order: arrival time, topic, partition, offset).
 
     Message positions are numbered without a global window.  Approximate
-    quantiles of the arrival time cut the batch into ordered buckets (equal
+    quantiles of the arrival time cut the rows into ordered buckets (equal
     times share a bucket, so the order is kept across buckets); each bucket
     numbers its rows with a running window, and a tiny per-bucket table (one
     row per bucket) supplies each bucket's starting offset.  Buckets come
     from the data, not from physical partition ids, so adaptive re-planning
-    cannot change them.  The carried totals of earlier batches are added as
-    constants.
+    cannot change them.
     """
     spark = flagged.sparkSession
     parts = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -128,19 +113,16 @@ def snapshots(flagged: DataFrame, carried: dict, every: int = 100, buckets: int
         *group,
         *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"o_{c}") for c in ("n", *flags)],
         F.min("first").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding,
-                                                                Window.unboundedFollowing)).alias("batch_first"),
+                                                                Window.unboundedFollowing)).alias("first_of_all"),
     )
-    carried_first = carried["first_arrival"]
-    first = F.col("batch_first") if carried_first is None else F.least(F.col("batch_first"), F.lit(carried_first))
-    joined = running.join(F.broadcast(offsets), [running[c].eqNullSafe(offsets[c]) for c in group]).select(
+    joined = running.join(offsets, [running[c].eqNullSafe(offsets[c]) for c in group]).select(
         running["arrived_at"], running["n"], *[running[f] for f in flags],
-        *[offsets[f"o_{c}"] for c in ("n", *flags)], offsets["batch_first"])
-    m = F.lit(carried["total"]) + F.col("o_n") + F.col("n")
-    seconds = (F.unix_micros("arrived_at") - first) / F.lit(1e6)
+        *[offsets[f"o_{c}"] for c in ("n", *flags)], offsets["first_of_all"])
+    m = F.col("o_n") + F.col("n")
+    seconds = (F.unix_micros("arrived_at") - F.col("first_of_all")) / F.lit(1e6)
     out = joined.select(
         m.cast("bigint").alias("message_count"),
-        *[(F.lit(carried[c] or 0) + F.col(f"o_{_FLAG_OF[c]}") + F.col(_FLAG_OF[c])).cast("bigint").alias(c)
-          for c in COUNTER_COLUMNS],
+        *[(F.col(f"o_{_FLAG_OF[c]}") + F.col(_FLAG_OF[c])).cast("bigint").alias(c) for c in COUNTER_COLUMNS],
         F.when(seconds > 0, m / seconds).alias("events_per_sec"),
     )
     return out.filter(F.col("message_count") % every == 0)
@@ -167,78 +149,88 @@ def batch_totals(flagged: DataFrame) -> dict:
     return running_counters(flagged).first().asDict()
 
 
+OUTPUTS = ("failed_login_alerts", "sql_injection_alerts", "firewall_milestones", "arrivals")
+
+
 class MonitorBatch:
-    """``foreachBatch`` handler writing alerts, milestones, snapshots and the totals ledger under ``root``."""
+    """``foreachBatch`` handler writing alerts, milestones, counted arrivals and running totals under ``root``."""
 
-    def __init__(self, root: str, milestone_every: int = 50, snapshot_every: int = 100,
-                 outputs=("failed_login_alerts", "sql_injection_alerts", "firewall_milestones", "stats_snapshots")):
+    def __init__(self, root: str, milestone_every: int = 50, outputs=OUTPUTS):
         self.root = root
         self.milestone_every = milestone_every
-        self.snapshot_every = snapshot_every
         self.outputs = tuple(outputs)
+        self.start()
+
+    def start(self) -> None:
+        """Begin to measure the running time; that of the run before a restart is added to it."""
+        self.started = time.monotonic()
+        self.earlier = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        run = ledger.run_id(spark)
         events = counter_flags(decode_messages(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            prev = carried_totals(spark, self.root, batch_id)
+            last = ledger.before(spark, self.root, run, batch_id, TOTALS_SCHEMA)
+            prev = last.asDict() if last else ZERO
+            if self.earlier is None:
+                self.earlier = prev["processing_sec"]
             cur = batch_totals(events)
             after = combine(prev, cur)
-            if "failed_login_alerts" in self.outputs:
-                failed_login_alerts(events).write.mode("overwrite").parquet(
-                    _batch_dir(self.root, "failed_login_alerts", batch_id))
-            if "sql_injection_alerts" in self.outputs:
-                sql_injection_alerts(events).write.mode("overwrite").parquet(
-                    _batch_dir(self.root, "sql_injection_alerts", batch_id))
-            if "firewall_milestones" in self.outputs:
-                milestones(spark, prev["firewall"], after["firewall"], self.milestone_every).write.mode(
-                    "overwrite").parquet(_batch_dir(self.root, "firewall_milestones", batch_id))
-            if "stats_snapshots" in self.outputs:
-                snapshots(events, prev, self.snapshot_every).write.mode("overwrite").parquet(
-                    _batch_dir(self.root, "stats_snapshots", batch_id))
-            spark.createDataFrame([after], LEDGER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-                _batch_dir(self.root, "_ledger", batch_id))
+            made = {
+                "failed_login_alerts": lambda: failed_login_alerts(events),
+                "sql_injection_alerts": lambda: sql_injection_alerts(events),
+                "firewall_milestones": lambda: milestones(spark, prev["firewall"], after["firewall"], self.milestone_every),
+                "arrivals": lambda: events.select(*ORDER, *_FLAG_OF.values()),
+            }
+            for name in self.outputs:
+                made[name]().write.mode("overwrite").parquet(f"{self.root}/{name}/run={run}/batch_id={batch_id}")
+            now = self.earlier + time.monotonic() - self.started
+            after["processing_sec"] = now if cur["total"] else prev["processing_sec"]
+            ledger.record(spark, self.root, run, batch_id, after, TOTALS_SCHEMA)
         finally:
             events.unpersist()
 
 
 def read_output(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    """All batches of one monitor output (empty when nothing was written)."""
-    try:
-        return spark.read.schema(schema + ", batch_id bigint").parquet(os.path.join(root, name)).drop("batch_id")
-    except AnalysisException:
+    """One monitor output over all finished batches of the latest run (empty when nothing was written)."""
+    last = ledger.latest(spark, root, TOTALS_SCHEMA)
+    rows = None if last is None else ledger.read_written(spark, f"{root}/{name}/run={last['run']}", schema + ", batch_id bigint")
+    if rows is None:
         return spark.createDataFrame([], schema)
+    return rows.where(F.col("batch_id") <= last["batch_id"]).drop("batch_id")
 
 
-def monitor_summary(spark: SparkSession, root: str) -> DataFrame:
-    """One row: final counters, duration from first to last arrival, and mean rate."""
-    last = carried_totals(spark, root, 2 ** 62)
-    first, end = last["first_arrival"], last["last_arrival"]
-    duration = (end - first) / 1e6 if first is not None and end is not None else 0.0
-    rate = last["total"] / duration if duration > 0 else None
-    return spark.createDataFrame(
-        [(last["total"], *[last[c] for c in COUNTER_COLUMNS], float(duration), rate)], SUMMARY_SCHEMA
-    )
+def monitor_snapshots(spark: SparkSession, root: str, every: int = 100) -> DataFrame:
+    """Counters and mean rate as of every ``every``-th message of the latest run, in order of arrival."""
+    return snapshots(read_output(spark, root, "arrivals", ARRIVAL_SCHEMA), every)
 
 
-def wall_clock_rate(query) -> float | None:
-    """Messages processed per second of trigger time, from the query's recent progress reports.
+def monitor_rates(spark: SparkSession, root: str) -> DataFrame:
+    """One row: final counters with the arrival rate and the processing rate of the latest run.
 
-    This is the processing rate (idle time between triggers excluded), next
-    to the arrival-time rate of :func:`monitor_summary`.
+    ``duration_sec`` lies between the first and the last arrival. ``processing_sec`` is the time from the
+    monitor's start to its last counted message, with the running times before restarts added. Without
+    messages the counts are 0, and the duration and both rates are NULL.
     """
-    rows = seconds = 0.0
-    for progress in query.recentProgress:
-        rows += progress.get("numInputRows", 0) or 0
-        seconds += (progress.get("durationMs", {}).get("triggerExecution", 0) or 0) / 1000.0
-    return rows / seconds if seconds > 0 else None
+    last = ledger.latest(spark, root, TOTALS_SCHEMA)
+    totals = last.asDict() if last else ZERO
+    first, end, spent = totals["first_arrival"], totals["last_arrival"], totals["processing_sec"]
+    duration = (end - first) / 1e6 if first is not None else None
+    return spark.createDataFrame([(
+        totals["total"], *[totals[c] for c in COUNTER_COLUMNS], duration, totals["total"] / duration if duration else None,
+        spent, totals["total"] / spent if spent else None)], SUMMARY_SCHEMA)
+
+
+def monitor_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row: final counters, duration from first to last arrival, and mean arrival rate."""
+    return monitor_rates(spark, root).drop("processing_sec", "processed_per_sec")
 
 
 ALERT_SCHEMAS = {
     "failed_login_alerts": "topic string, partition_id int, msg_offset bigint, timestamp string, user string, ip string",
     "sql_injection_alerts": "topic string, partition_id int, msg_offset bigint, timestamp string, ip string, path string",
     "firewall_milestones": "blocked_count bigint",
-    "stats_snapshots": SNAPSHOT_SCHEMA,
 }
 
 
@@ -246,6 +238,7 @@ def run_monitor(messages: DataFrame, root: str, checkpoint: str, handler: Monito
                 available_now: bool = True, processing_time: str | None = None):
     """Start the monitor over a message stream; with ``available_now`` it stops when caught up."""
     handler = handler or MonitorBatch(root)
+    handler.start()
     writer = messages.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -9,6 +9,7 @@ import os
 
 import pandas as pd
 
+from loglens.streaming import aggregates as AGG
 from loglens.streaming import monitor as MON
 from loglens.streaming.decode import decode_events
 from loglens.streaming.sources import read_message_files
@@ -56,16 +57,57 @@ def test_snapshots_follow_message_count_not_batches(spark, scratch):
     src, root, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
     _write(src, "a.parquet", _messages("secmon.firewall", 99), 0)
     _run(spark, src, root, ck)
-    assert MON.read_output(spark, root, "stats_snapshots", MON.SNAPSHOT_SCHEMA).count() == 0
+    assert MON.monitor_snapshots(spark, root).count() == 0
     _write(src, "b.parquet", _messages("secmon.auth", 250, start_offset=0, start_second=99,
                                        value='{"timestamp":"2025-09-01T00:00:00","status":"failed","ip":"192.0.2.9"}'), 1)
     _run(spark, src, root, ck)
-    snaps = MON.read_output(spark, root, "stats_snapshots", MON.SNAPSHOT_SCHEMA).orderBy("message_count").collect()
+    snaps = MON.monitor_snapshots(spark, root).orderBy("message_count").collect()
     assert [(r.message_count, r.firewall, r.auth, r.failed_logins) for r in snaps] == [
         (100, 99, 1, 1), (200, 99, 101, 101), (300, 99, 201, 201)]
     assert snaps[0].events_per_sec == 100 / 99
 
 
+def test_snapshots_and_rates_when_earlier_arrivals_come_in_a_later_file(spark, scratch):
+    src, root, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
+    _write(src, "a.parquet", _messages("secmon.firewall", 60, start_offset=60, start_second=60), 0)
+    _write(src, "b.parquet", _messages("secmon.web", 60), 1)
+    _run(spark, src, root, ck)
+    [snap] = MON.monitor_snapshots(spark, root).collect()
+    assert (snap.message_count, snap.web, snap.firewall, snap.events_per_sec) == (100, 60, 40, 100 / 99)
+    rates = MON.monitor_rates(spark, root).first()
+    assert (rates.total, rates.duration_sec, rates.events_per_sec) == (120, 119.0, 120 / 119)
+    assert rates.processing_sec > 0 and rates.processed_per_sec == 120 / rates.processing_sec
+
+
+def test_new_checkpoint_counts_anew_in_a_used_folder(spark, scratch):
+    src, root = (os.path.join(scratch, x) for x in ("src", "out"))
+    live = os.path.join(scratch, "live")
+    failed = '{"status":"failed","ip":"192.0.2.9"}'
+
+    def count(ck):
+        stream = AGG.failed_login_counts(read_message_files(spark, src, max_files_per_trigger=1))
+        AGG.run_updates(stream, live, ck, ["ip"], AGG.BRUTE_FORCE_SCHEMA).awaitTermination()
+        return [tuple(r) for r in AGG.brute_force_view(spark, live).collect()]
+
+    _write(src, "a.parquet", _messages("secmon.firewall", 110), 0)
+    _write(src, "b.parquet", _messages("secmon.auth", 60, start_second=110, value=failed), 1)
+    _run(spark, src, root, os.path.join(scratch, "ck1"))
+    assert count(os.path.join(scratch, "ck2")) == [("192.0.2.9", 60)]
+    _write(src, "c.parquet", _messages("secmon.auth", 100, start_offset=60, start_second=170, value=failed), 2)
+    _run(spark, src, root, os.path.join(scratch, "ck3"))
+    assert count(os.path.join(scratch, "ck4")) == [("192.0.2.9", 160)]
+    miles = MON.read_output(spark, root, "firewall_milestones", "blocked_count bigint")
+    assert sorted(r.blocked_count for r in miles.collect()) == [50, 100]
+    assert sorted(r.message_count for r in MON.monitor_snapshots(spark, root).collect()) == [100, 200]
+    assert MON.monitor_summary(spark, root).first().total == 270
+
+
+def test_monitor_without_messages_reports_zeros(spark, scratch):
+    rates = MON.monitor_rates(spark, os.path.join(scratch, "out")).first()
+    assert (rates.total, rates.auth, rates.duration_sec, rates.events_per_sec, rates.processed_per_sec) == (0, 0, None, None, None)
+    assert MON.monitor_snapshots(spark, os.path.join(scratch, "out")).count() == 0
+
+
 def test_odd_messages_decode_without_failing(spark):
     rows = [
         ("secmon.web-auth", '{"timestamp":"2025-09-01T00:00:00","status":"failed","user":"x","ip":"192.0.2.1"}'),
@@ -104,7 +146,7 @@ def test_snapshots_with_many_messages_at_one_instant(spark, scratch):
                                      "value string")
     flagged = counter_flags(decode_messages(df))
     got = [(r.message_count, r.auth, r.firewall, r.web) for r in
-           MON.snapshots(flagged, dict(MON.ZERO), every=100, buckets=8).orderBy("message_count").collect()]
+           MON.snapshots(flagged, every=100, buckets=8).orderBy("message_count").collect()]
     ordered = sorted(rows, key=lambda r: (r[3], r[0], r[1], r[2]))
     want = []
     for m in range(100, 601, 100):

@@ -1,5 +1,6 @@
 """Stream replays in several micro-batches, restarts, and agreement with batch results."""
 
+import glob
 import json
 import os
 import time
@@ -77,8 +78,7 @@ def test_monitor_multi_batch_matches_batch(spark, sf001, scratch):
     src = os.path.join(scratch, "messages")
     pdf, _ = split_messages(sf001, src, 4)
     root, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    query = run_monitor(spark, src, root, ck)
-    assert MON.wall_clock_rate(query) > 0
+    run_monitor(spark, src, root, ck)
 
     summary = MON.monitor_summary(spark, root).first()
     batch = decode_events(read_messages(spark, sf001))
@@ -97,7 +97,7 @@ def test_monitor_multi_batch_matches_batch(spark, sf001, scratch):
                                                             "blocked_count bigint").collect())
     assert miles == list(range(50, by_family["firewall"] + 1, 50))
 
-    snaps = [tuple(r) for r in MON.read_output(spark, root, "stats_snapshots", MON.SNAPSHOT_SCHEMA)
+    snaps = [tuple(r) for r in MON.monitor_snapshots(spark, root)
              .orderBy("message_count").collect()]
     want = expected_snapshots(pdf)
     assert [s[:6] for s in snaps] == [w[:6] for w in want]
@@ -123,7 +123,7 @@ def test_monitor_restart_counts_nothing_twice(spark, sf001, scratch):
     miles = [r.blocked_count for r in MON.read_output(spark, root, "firewall_milestones",
                                                       "blocked_count bigint").collect()]
     assert len(miles) == len(set(miles))
-    snaps = [r.message_count for r in MON.read_output(spark, root, "stats_snapshots", MON.SNAPSHOT_SCHEMA).collect()]
+    snaps = [r.message_count for r in MON.monitor_snapshots(spark, root).collect()]
     assert sorted(snaps) == list(range(100, len(pdf) + 1, 100))
 
 
@@ -145,7 +145,7 @@ def test_live_keyed_counts_match_batch(spark, sf001, scratch):
     AGG.run_updates(AGG.port_pair_counts(read_message_files(spark, src, 1)), root,
                     os.path.join(scratch, "ck2"), ["src_ip", "dst_port"], AGG.PORT_PAIR_SCHEMA,
                     compact_every=2).awaitTermination()
-    assert os.path.isdir(os.path.join(root, "compacted", "upto=1"))
+    assert glob.glob(os.path.join(root, "run=*", "compacted", "upto=1"))
     got = {r.src_ip: (r.unique_ports, r.total_attempts) for r in AGG.port_scanner_view(spark, root).collect()}
     fw = ev.filter("family = 'firewall' AND NOT is_corrupt AND src_ip IS NOT NULL").groupBy("src_ip").agg(
         F.count_distinct("dst_port").alias("u"), F.count(F.lit(1)).alias("n"))
