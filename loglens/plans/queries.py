@@ -22,7 +22,9 @@ from loglens.operators import report as R
 from loglens.operators import sampling as S
 from loglens.operators import tokens as T
 from loglens.operators import web as W
+from loglens.operators.sessions import session_durations as _session_durations
 from loglens.plans import jobs as J
+from loglens.plans import security_jobs as SJ
 from loglens.sources import inventory as I
 from loglens.sources import render as RL
 from loglens.sources import text as TX
@@ -31,7 +33,7 @@ from loglens.operators.parse import parse_auth as _parse_auth
 from loglens.operators.parse import parse_firewall as _parse_firewall
 from loglens.operators.parse import parse_web as _parse_web
 from loglens.sources.tables import (
-    LINE_TABLES, read_lines, read_lines_with_position, read_messages, read_port_services, table_path,
+    LINE_SCHEMA, LINE_TABLES, read_lines, read_lines_with_position, read_messages, read_port_services, table_path,
 )
 from loglens.sources.workspace import new_work_dir
 from loglens.streaming import aggregates as AGG
@@ -569,3 +571,44 @@ def attacker_timeline(spark: SparkSession, base: str) -> DataFrame:
 def brute_force_successes(spark: SparkSession, base: str) -> DataFrame:
     """Successful logins preceded by at least 20 failures for the same user and source within 30 minutes."""
     return B.brute_force_successes(_auth(spark, base))
+
+
+def session_durations(spark: SparkSession, base: str) -> DataFrame:
+    """When the session of each accepted SSH login was closed, and how long it stayed open."""
+    sessions = spark.read.schema(LINE_SCHEMA).parquet(table_path(base, "session_lines"))
+    return _session_durations(read_lines(spark, base, "auth"), sessions)
+
+
+# ---- jobs over all three logs -------------------------------------------------------------
+
+def _logs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return _auth(spark, base), _fw(spark, base), _web(spark, base)
+
+
+def attack_incidents_job(spark: SparkSession, base: str) -> DataFrame:
+    """Attack events of each source grouped into incidents that end after 30 quiet minutes."""
+    return SJ.attack_incidents_job(spark, *_logs(spark, base), os.path.join(new_work_dir(spark, "attack_incidents"), "incidents"))
+
+
+def security_recommendations_job(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses to block, accounts to protect, ports to close and pages to fix."""
+    return SJ.security_recommendations_job(spark, *_logs(spark, base), os.path.join(new_work_dir(spark, "recommendations"), "actions"))
+
+
+def dashboard_rollup_job(spark: SparkSession, base: str) -> DataFrame:
+    """Events, attacks and attacking sources per day, per month and overall."""
+    return SJ.dashboard_rollup_job(spark, *_logs(spark, base), os.path.join(new_work_dir(spark, "dashboard"), "figures"))
+
+
+def event_archive_job(spark: SparkSession, base: str) -> DataFrame:
+    """All three logs as one typed event table without re-shipped lines."""
+    return SJ.archive_events(spark, *_logs(spark, base), os.path.join(new_work_dir(spark, "event_archive"), "events"))
+
+
+def known_attacker_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Every live event from an address that the batch jobs list as an attacker."""
+    work = new_work_dir(spark, "known_attacker_alerts")
+    results, sink = os.path.join(work, "results"), os.path.join(work, "alerts")
+    J.full_log_analysis_job(spark, *[read_lines(spark, base, family) for family in LINE_TABLES], results)
+    _wait(SJ.start_known_attacker_alerts(spark, _message_stream(spark, base), results, sink, os.path.join(work, "checkpoint")))
+    return spark.read.schema(SJ.KNOWN_ATTACKER_SCHEMA).parquet(sink)

@@ -457,3 +457,80 @@ w AS (SELECT *, sum(failed) OVER (PARTITION BY ip_address, username ORDER BY s
 SELECT ip_address, username, make_timestamp(s * 1000000) AS success_time,
        CAST(failures_before AS BIGINT) AS failures_before
 FROM w WHERE accepted > 0 AND failures_before >= 20"""
+
+_CLOSE = r"^([^ ]+ [^ ]+) sshd\[(\d+)\]: pam_unix\(sshd:session\): session closed for user (\S+)"
+_PROCESS = r"\[(\d+)\]: (?:Failed|Accepted) "
+
+SESSION_DURATIONS_SQL = _AUTH + f"""
+, place AS (SELECT line_id, any_value(regexp_replace(source_file, '/[^/]*$', '')) AS host,
+                   any_value({_x(_PROCESS, 1)}) AS process FROM auth_lines WHERE value IS NOT NULL GROUP BY line_id),
+l AS (SELECT DISTINCT line_id, username, ip_address, timestamp AS t, host, process
+      FROM auth JOIN place USING (line_id) WHERE status = 'Accepted'),
+c AS (SELECT regexp_replace(source_file, '/[^/]*$', '') AS host, {_x(_CLOSE, 2)} AS process, {_x(_CLOSE, 3)} AS username,
+             CAST({_ts(_x(_CLOSE, 1))} AS TIMESTAMP) AS t
+      FROM session_lines WHERE regexp_matches(value, {_q(_CLOSE)})),
+f AS (SELECT l.line_id, min(c.t) AS closed FROM l JOIN c ON l.host = c.host AND l.process = c.process
+      AND l.username = c.username AND c.t >= l.t GROUP BY l.line_id),
+s AS (SELECT l.*, CASE WHEN NOT EXISTS (SELECT 1 FROM l AS o WHERE o.host = l.host AND o.process = l.process
+                                        AND o.t > l.t AND o.t < f.closed) THEN f.closed END AS closed_at
+      FROM l LEFT JOIN f USING (line_id))
+SELECT line_id, username, ip_address, t AS opened_at, closed_at, date_diff('second', t, closed_at) AS duration_sec FROM s"""
+
+_LOGS = f"WITH auth AS ({PARSE_AUTH_SQL}), fw AS ({PARSE_FIREWALL_SQL}), web AS ({PARSE_WEB_SQL}) "
+
+ATTACK_INCIDENTS_JOB_SQL = _LOGS + f"""
+, e AS (SELECT ip_address AS ip, timestamp AS t, 'f' AS kind, NULL AS port FROM auth WHERE status = 'Failed'
+        UNION ALL SELECT src_ip, timestamp, 'w', dst_port FROM fw
+        UNION ALL SELECT ip_address, timestamp, 'i', NULL FROM web WHERE {_INJ}),
+g AS (SELECT *, coalesce(date_diff('second', lag(t) OVER (PARTITION BY ip ORDER BY t), t) > 1800, true) AS starts
+      FROM e WHERE t IS NOT NULL),
+n AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY ip ORDER BY t ROWS UNBOUNDED PRECEDING) AS k FROM g)
+SELECT ip AS ip_address, min(t) AS started_at, max(t) AS ended_at, count(*) FILTER (kind = 'f') AS failed_logins,
+       count(*) FILTER (kind = 'w') AS firewall_events, count(*) FILTER (kind = 'i') AS injection_attempts,
+       count(DISTINCT port) AS distinct_ports
+FROM n GROUP BY ip, k HAVING count(*) >= 100"""
+
+SECURITY_RECOMMENDATIONS_JOB_SQL = _LOGS + f"""
+, inj AS (SELECT *, split_part(path, '?', 1) AS base_path FROM web WHERE {_INJ}),
+a AS (SELECT ip_address AS ip FROM auth WHERE status = 'Failed' GROUP BY 1 HAVING count(*) > 50
+      UNION SELECT src_ip FROM fw GROUP BY 1 HAVING count(DISTINCT dst_port) > 50
+      UNION SELECT ip_address FROM inj GROUP BY 1 HAVING count(*) > 50),
+e AS (SELECT ip_address AS ip FROM auth WHERE status = 'Failed' UNION ALL SELECT src_ip FROM fw
+      UNION ALL SELECT ip_address FROM inj)
+SELECT 'block_ip' AS category, ip AS subject, count(*) AS evidence FROM e SEMI JOIN a USING (ip) GROUP BY ip
+UNION ALL SELECT 'strengthen_authentication', username, count(*) FROM auth
+          WHERE status = 'Accepted' AND ip_address IN (SELECT ip FROM a) GROUP BY username
+UNION ALL SELECT 'improve_firewall', CAST(dst_port AS VARCHAR), count(*) FROM fw
+          WHERE action = 'ALLOW' AND dst_port IS NOT NULL AND src_ip IN (SELECT ip FROM a) GROUP BY dst_port
+UNION ALL SELECT 'fix_vulnerability', base_path, count(*) FROM inj
+          WHERE status_code NOT BETWEEN 400 AND 499 GROUP BY base_path"""
+
+EVENT_ARCHIVE_JOB_SQL = _LOGS + """
+, e AS (SELECT 'auth' AS family, line_id, timestamp AS t, ip_address AS ip, status AS o, username AS g, port FROM auth
+        UNION ALL SELECT 'firewall', line_id, timestamp, src_ip, action, dst_ip, dst_port FROM fw
+        UNION ALL SELECT 'web', line_id, timestamp, ip_address, CAST(status_code AS VARCHAR), path, NULL FROM web)
+SELECT DISTINCT ON (family, line_id) family, line_id, CAST(t AS DATE) AS event_date, t AS event_time, ip AS source_ip,
+       o AS outcome, g AS target, port FROM e"""
+
+DASHBOARD_ROLLUP_JOB_SQL = _LOGS + f"""
+, e AS (SELECT 'auth' AS family, timestamp AS t, status = 'Failed' AS attack, ip_address AS ip FROM auth
+        UNION ALL SELECT 'firewall', timestamp, true, src_ip FROM fw
+        UNION ALL SELECT 'web', timestamp, {_INJ}, ip_address FROM web),
+b AS (SELECT * FROM e UNION ALL SELECT 'all', t, attack, ip FROM e),
+p AS (SELECT family, 'all' AS period, CAST(NULL AS DATE) AS period_start, attack, ip FROM b
+      UNION ALL SELECT family, 'day', CAST(t AS DATE), attack, ip FROM b WHERE t IS NOT NULL
+      UNION ALL SELECT family, 'month', CAST(date_trunc('month', t) AS DATE), attack, ip FROM b WHERE t IS NOT NULL)
+SELECT family, period, period_start, count(*) AS events, count(*) FILTER (attack) AS attack_events,
+       count(DISTINCT ip) FILTER (attack) AS attack_sources
+FROM p GROUP BY family, period, period_start"""
+
+KNOWN_ATTACKER_ALERTS_SQL = _ALERTS + f"""
+, auth AS ({PARSE_AUTH_SQL}), fw AS ({PARSE_FIREWALL_SQL}), web AS ({PARSE_WEB_SQL}),
+b AS (SELECT ip_address AS a FROM auth WHERE status = 'Failed' GROUP BY 1 HAVING count(*) > 50),
+s AS (SELECT src_ip AS a FROM fw GROUP BY 1 HAVING count(DISTINCT dst_port) > 50),
+i AS (SELECT DISTINCT ip_address AS a FROM web WHERE {_INJ}),
+m AS (SELECT topic, partition_id, msg_offset, family, CASE WHEN family = 'firewall' THEN src_ip ELSE ip END AS ip
+      FROM e WHERE NOT is_corrupt),
+r AS (SELECT *, ip IN (SELECT a FROM b) AS brute_force, ip IN (SELECT a FROM s) AS port_scan,
+             ip IN (SELECT a FROM i) AS sql_injection FROM m WHERE ip IS NOT NULL)
+SELECT * FROM r WHERE brute_force OR port_scan OR sql_injection"""

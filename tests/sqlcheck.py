@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("auth_lines", "firewall_lines", "web_lines", "log_messages", "port_services")
+TABLES = ("auth_lines", "firewall_lines", "web_lines", "log_messages", "port_services", "session_lines")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
