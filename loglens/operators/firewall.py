@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.lookups import label_with
-from loglens.operators.ranking import count_by, first_key, ranked
+from loglens.operators.ranking import count_by, ranked
 
 
 def top_attackers(fw: DataFrame) -> DataFrame:
@@ -86,16 +86,6 @@ def labelled_port_counts(fw: DataFrame, ports: DataFrame, default: str = "Other"
     return ranked(label_ports(targeted_ports(fw), ports, default=default), "attack_count", "dst_port")
 
 
-def firewall_findings(fw: DataFrame, scan_threshold: int = 50, coordinated_threshold: int = 10) -> DataFrame:
-    """One-row summary ``attacking_ips, port_scanners, top_port, coordinated_targets``."""
-    attacking = fw.agg(F.count_distinct("src_ip").alias("attacking_ips"))
-    scanners = port_scanners(fw, scan_threshold).agg(F.count(F.lit(1)).alias("port_scanners"))
-    per_port = fw.groupBy("dst_port").agg(F.count(F.lit(1)).alias("n"))
-    top = first_key(per_port, "n", "dst_port").withColumnRenamed("dst_port", "top_port")
-    coordinated = coordinated_attacks(fw, coordinated_threshold).agg(F.count(F.lit(1)).alias("coordinated_targets"))
-    return attacking.crossJoin(scanners).crossJoin(top).crossJoin(coordinated)
-
-
 def scan_targets(fw: DataFrame, threshold: int = 50) -> DataFrame:
     """``src_ip, dst_ip, ports_on_target, events_on_target`` for every target of each port scanner.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loglens.functions.columns import contains_any, count_where, pct
 from loglens.functions.patterns import ATTACK_TOOLS, SQL_INJECTION_LINE_SIGNATURES, SQL_INJECTION_SIGNATURES
 from loglens.operators.lookups import label_with
-from loglens.operators.ranking import count_by, first_key, ranked, share_of_total
+from loglens.operators.ranking import count_by, ranked, share_of_total
 
 
 def flag_sql_injection(web: DataFrame, signatures: Sequence[str] = SQL_INJECTION_SIGNATURES) -> DataFrame:
@@ -131,16 +131,3 @@ def label_status_codes(counts: DataFrame, meanings: DataFrame, default: str = "U
         label_with(counts, "status_code", meanings, "status_code", "meaning", "meaning", default)
         .orderBy(F.col("status_code").asc_nulls_last())
     )
-
-
-def web_findings(web: DataFrame, signatures: Sequence[str] = SQL_INJECTION_SIGNATURES) -> DataFrame:
-    """One-row summary ``injection_attempts, attacking_ips, failed_requests, top_path``."""
-    flagged = flag_sql_injection(web, signatures)
-    counts = flagged.agg(
-        count_where(F.col("is_sql_injection")).alias("injection_attempts"),
-        F.count_distinct(F.when(F.col("is_sql_injection"), F.col("ip_address"))).alias("attacking_ips"),
-        count_where(F.col("status_code").between(400, 599)).alias("failed_requests"),
-    )
-    paths = with_base_path(web).groupBy("base_path").agg(F.count(F.lit(1)).alias("n"))
-    top = first_key(paths, "n", "base_path").withColumnRenamed("base_path", "top_path")
-    return counts.crossJoin(top)

@@ -19,6 +19,7 @@ from loglens.operators import correlate as C
 from loglens.operators import firewall as FW
 from loglens.operators import inspection as INS
 from loglens.operators import report as R
+from loglens.operators import rollups as RU
 from loglens.operators import sampling as S
 from loglens.operators import tokens as T
 from loglens.operators import web as W
@@ -526,17 +527,17 @@ def event_publish_job(spark: SparkSession, base: str) -> DataFrame:
 
 def auth_findings(spark: SparkSession, base: str) -> DataFrame:
     """One-row summary of the authentication log: brute-force sources, failures, top user, accepted share."""
-    return A.auth_findings(_auth(spark, base))
+    return RU.rollup_auth_findings(RU.auth_rollup(read_lines(spark, base, "auth"))).drop("total_lines", "parsed_lines")
 
 
 def firewall_findings(spark: SparkSession, base: str) -> DataFrame:
     """One-row summary of the firewall log: sources, port scanners, top port, coordinated targets."""
-    return FW.firewall_findings(_fw(spark, base))
+    return RU.rollup_firewall_findings(RU.firewall_rollup(read_lines(spark, base, "firewall"))).drop("total_lines", "parsed_lines")
 
 
 def web_findings(spark: SparkSession, base: str) -> DataFrame:
     """One-row summary of the web log: injections, injecting clients, failed requests, top base path."""
-    return W.web_findings(_web(spark, base))
+    return RU.rollup_web_findings(RU.web_rollup(read_lines(spark, base, "web"))).drop("total_lines", "parsed_lines")
 
 
 def parse_coverage(spark: SparkSession, base: str) -> DataFrame:

@@ -11,6 +11,8 @@ from loglens.operators import web as W
 from loglens.operators.bursts import fast_port_scans, login_bursts
 from loglens.operators.report import brute_force_severity
 from loglens.operators.ranking import share_of_total
+from loglens.operators.rollups import auth_rollup, rollup_auth_findings
+from loglens.sources.tables import LINE_SCHEMA
 
 T0 = dt.datetime(2025, 9, 1, 12, 0, 0)
 AUTH_SCHEMA = "line_id bigint, timestamp timestamp_ntz, status string, username string, ip_address string, port int"
@@ -47,7 +49,8 @@ def test_empty_input(spark):
     empty = spark.createDataFrame([], AUTH_SCHEMA)
     rates = A.login_rates(empty).first()
     assert (rates.total, rates.failed, rates.accepted, rates.failed_pct, rates.accepted_pct) == (0, 0, 0, None, None)
-    f = A.auth_findings(empty).first()
+    no_lines = spark.createDataFrame([], LINE_SCHEMA)
+    f = rollup_auth_findings(auth_rollup(no_lines)).first()
     assert (f.brute_force_sources, f.failed, f.top_username, f.accepted_pct) == (0, 0, None, None)
     web = spark.createDataFrame([], WEB_SCHEMA)
     assert W.sql_injection_rate(web).first().pct is None
