@@ -6,7 +6,8 @@ a fixed number of slots makes up the signature (ProbMinHash). Two texts agree in
 probability equal to the probability Jaccard similarity of their weighted shingles. Texts that agree
 in a whole band of slots meet in one bucket. Within a bucket, the strongest estimated links that hold
 its texts together become candidates, and only those whose shingle sets really have a Jaccard
-similarity of at least the threshold count.
+similarity of at least the threshold count. Where a candidate fails and its ends stay apart, all texts
+of the two parts are compared, so that a class holds together by any true link.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ SLOTS = BANDS * BAND_SLOTS
 BUCKET_BLOCK = 1024
 #: Links whose estimate lies this far below the threshold, over five standard errors, are not worth comparing exactly.
 ESTIMATE_SLACK = 0.15
+#: Texts whose shingle sets are compared together are twice as many at most.
+PART_BLOCK = 512
 
 _BAND_KEYS = numbered(SLOTS, 5) | np.uint64(1)
 _BAND_NUMBERS = numbered(BANDS, 6)
@@ -68,6 +71,10 @@ def signature(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return winner
 
 
+def _band_keys(winner: np.ndarray) -> np.ndarray:
+    return mix((winner * _BAND_KEYS).reshape(BANDS, BAND_SLOTS).sum(axis=1, dtype=np.uint64) + _BAND_NUMBERS)
+
+
 def _described(column: pa.Array) -> pa.Array:
     """Digest, band keys and 4-bit signature of each text; texts without words get no bands."""
     digests, bands, marks = [], [], []
@@ -81,7 +88,7 @@ def _described(column: pa.Array) -> pa.Array:
             continue
         shingles, counts = np.unique(found, return_counts=True)
         winner = signature(shingles, 1 + np.log(counts))
-        keys = mix((winner * _BAND_KEYS).reshape(BANDS, BAND_SLOTS).sum(axis=1, dtype=np.uint64) + _BAND_NUMBERS)
+        keys = _band_keys(winner)
         bands.append(keys.view(np.int64))
         low = (mix(winner) & np.uint64(15)).astype(np.uint8)
         marks.append((low[::2] | low[1::2] << 4).tobytes())
@@ -125,6 +132,38 @@ def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
 
 
+def links_between_parts(shingles: np.ndarray, starts: np.ndarray, parts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """True links that join parts, no more than it takes.
+
+    Text ``i`` has the distinct ``shingles`` from ``starts[i]`` on. Every two parts have a text outside
+    the largest part, so only those texts are compared with all others.
+    """
+    names, parts = np.unique(parts, return_inverse=True)
+    known, places = np.unique(shingles, return_inverse=True)
+    sizes = np.diff(starts, append=len(shingles))
+    own = np.zeros(len(known), dtype=np.int32)
+    for i in np.flatnonzero(parts != np.bincount(parts, minlength=len(names)).argmax()):
+        mine = places[starts[i] : starts[i] + sizes[i]]
+        own[mine] = 1
+        shared = np.add.reduceat(own[places], starts)
+        own[mine] = 0
+        linked = np.flatnonzero((parts != parts[i]) & (shared >= SIMILARITY * (sizes + sizes[i] - shared)))
+        joined, firsts = np.unique(parts[linked], return_index=True)
+        for j in linked[firsts]:
+            yield int(i), int(j)
+        parts[np.isin(parts, joined)] = parts[i]
+
+
+def _part_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for group in batch.column("members"):
+            nodes, sets = group.values.field("node"), group.values.field("s")
+            starts = np.cumsum([0, *sets.value_lengths().to_pylist()[:-1]])
+            parts = group.values.field("part").dictionary_encode().indices.to_numpy()
+            links = list(links_between_parts(sets.flatten().to_numpy(), starts, parts))
+            yield pa.RecordBatch.from_arrays([nodes.take(pa.array([x[k] for x in links], pa.int64())) for k in (0, 1)], ["a", "b"])
+
+
 def _shingle_sets(text: Column) -> Column:
     @F.arrow_udf("array<int>")
     def sets(column: pa.Array) -> pa.Array:
@@ -145,6 +184,31 @@ def candidate_links(spark: SparkSession, nodes: DataFrame) -> DataFrame:
     return buckets.select("members").mapInArrow(_bucket_links, "a binary, b binary").distinct()
 
 
+def linked_groups(spark: SparkSession, candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """What true links connect: ``node, component``.
+
+    Candidates hold each bucket together. So a link can be missing only between parts that failed
+    candidates connect; all texts of such parts are compared by their shingle sets.
+    """
+    pairs = (candidates.join(sets.select(F.col("node").alias("a"), F.col("s").alias("s")), "a")
+             .join(sets.select(F.col("node").alias("b"), F.col("s").alias("t")), "b"))
+    shared = F.size(F.array_intersect("s", "t"))
+    links = saved(spark, pairs.where(shared >= SIMILARITY * (F.size("s") + F.size("t") - shared)).select("a", "b"), "true-links")
+    groups = saved(spark, connected_components(spark, links), "groups")
+    part = F.coalesce("component", "node").alias("part")
+    placed = sets.select("node").join(groups, "node", "left").select("node", part)
+    apart = (candidates.join(placed.toDF("a", "part_a"), "a").join(placed.toDF("b", "part_b"), "b")
+             .where("part_a <> part_b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
+    apart = saved(spark, apart.distinct(), "apart")
+    if apart.isEmpty():
+        return groups
+    regions = connected_components(spark, apart).toDF("part", "key")
+    open_nodes = saved(spark, placed.join(regions, "part").select("node", "part", "key"), "open-texts")
+    blocks = crowded_blocks(open_nodes.select("node", "key"), open_nodes.select("node", "part").join(sets, "node"), PART_BLOCK)
+    more = saved(spark, blocks.select("members").mapInArrow(_part_links, "a binary, b binary"), "true-links")
+    return groups if more.isEmpty() else connected_components(spark, links.union(more))
+
+
 def near_copy_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The near-copy class of every document: ``doc_id, class_id, kept``.
 
@@ -164,11 +228,7 @@ def near_copy_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     owners = described.join(involved, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text").join(owners, "doc_id")
     sets = saved(spark, texts.select("node", _shingle_sets(F.col("text")).alias("s")).dropDuplicates(["node"]), "shingles")
-    pairs = (candidates.join(sets.select(F.col("node").alias("a"), F.col("s").alias("s")), "a")
-             .join(sets.select(F.col("node").alias("b"), F.col("s").alias("t")), "b"))
-    shared = F.size(F.array_intersect("s", "t"))
-    links = pairs.where(shared >= SIMILARITY * (F.size("s") + F.size("t") - shared)).select("a", "b")
-    groups = connected_components(spark, links)
+    groups = linked_groups(spark, candidates, sets)
     placed = described.select("doc_id", F.when(F.col("bands").isNotNull(), F.col("node")).alias("node"))
     worded = placed.where("node IS NOT NULL").join(groups, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component"))
     least = worded.groupBy("component").agg(F.min("doc_id").alias("class_id"))
