@@ -3,7 +3,9 @@
 Every distinct text becomes a set of five-word shingles, weighted by how often each occurs. In each
 text a shingle "arrives" at random times, the sooner the heavier it is; the first arrival in each of
 a fixed number of slots makes up the signature (ProbMinHash). Two texts agree in a slot with a
-probability equal to the probability Jaccard similarity of their weighted shingles. Texts that agree
+probability equal to the probability Jaccard similarity of their weighted shingles. A second signature
+gives all shingles of a text the same weight, which makes that the similarity of the plain sets; it
+differs from the first only in texts that repeat shingles, and estimates rest on it. Texts that agree
 in a whole band of slots meet in one bucket. Within a bucket, the strongest estimated links that hold
 its texts together become candidates, and only those whose shingle sets really have a Jaccard
 similarity of at least the threshold count. Where a candidate fails and its ends stay apart, all texts
@@ -76,7 +78,7 @@ def _band_keys(winner: np.ndarray) -> np.ndarray:
 
 
 def _described(column: pa.Array) -> pa.Array:
-    """Digest, band keys and 4-bit signature of each text; texts without words get no bands."""
+    """Digest, band keys and 4-bit equal-weight signature of each text; texts without words get no bands."""
     digests, bands, marks = [], [], []
     for text in column.cast(pa.binary()).to_pylist():
         text = text or b""
@@ -87,8 +89,10 @@ def _described(column: pa.Array) -> pa.Array:
             marks.append(None)
             continue
         shingles, counts = np.unique(found, return_counts=True)
-        winner = signature(shingles, 1 + np.log(counts))
+        winner = signature(shingles, np.ones(len(shingles)))
         keys = _band_keys(winner)
+        if counts.max() > 1:
+            keys = np.union1d(keys, _band_keys(signature(shingles, 1 + np.log(counts))))
         bands.append(keys.view(np.int64))
         low = (mix(winner) & np.uint64(15)).astype(np.uint8)
         marks.append((low[::2] | low[1::2] << 4).tobytes())
