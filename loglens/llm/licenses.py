@@ -2,16 +2,13 @@
 
 Each rule is a pattern with a label and a priority. Rules are made from a list of licences and the
 ways in which texts refer to them: a machine-readable tag, a grant ("licensed under ..."), a title or
-a link. A text meets the patterns of a licence only if it holds the licence's keyword. Where
+a link. A text meets the patterns of a licence only if it holds one of the licence's keywords. Where
 detections overlap, one that lies within another of at least its priority is dropped, so that the
 "GPL" within "LGPL" doesn't count.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,60 +20,61 @@ BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 #: Phrases that are counted wherever their words stand side by side.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Label, keyword in lower case, short identifier and written name of each licence.
+#: Label, keywords, short identifier and written name of each licence. Keywords are in lower case, and every way
+#: to write the licence after a space holds one of them; identifiers in tags are found by the tag.
 LICENSES = (
-    ("agpl", "affero", r"AGPL-[13]\.0(?:-only|-or-later)?", r"(?:GNU )?Affero General Public Licen[sc]e|AGPL ?v?[13]?"),
+    ("agpl", "affero|agpl", r"AGPL-[13]\.0(?:-only|-or-later)?", r"(?:GNU )?Affero General Public Licen[sc]e|AGPL ?v?[13]?"),
     ("apache-1.1", "apache", r"Apache-1\.1", r"Apache (?:Software )?Licen[sc]e,? (?:Version )?1\.1"),
     ("apache-2.0", "apache", r"Apache-2\.0", r"Apache (?:Software )?Licen[sc]e,? ?(?:Version |v)?2(?:\.0)?|Apache 2(?:\.0)?"),
     ("artistic", "artistic", r"Artistic-[12]\.0", r"Artistic Licen[sc]e(?: [12]\.0)?"),
     ("beerware", "beer", r"Beerware", r"Beer-?ware Licen[sc]e"),
-    ("boost", "boost", r"BSL-1\.0", r"Boost Software Licen[sc]e"),
+    ("boost", "boost|bsl-", r"BSL-1\.0", r"Boost Software Licen[sc]e"),
     ("bsd-2", "bsd", r"BSD-2-Clause", r"(?:Simplified|2-clause|Free)[ -]BSD(?: Licen[sc]e)?"),
     ("bsd-3", "bsd", r"BSD-3-Clause", r"(?:New|Modified|Revised|3-clause)[ -]BSD(?: Licen[sc]e)?"),
     ("bsd-4", "bsd", r"BSD-4-Clause", r"(?:Original|Old|4-clause)[ -]BSD(?: Licen[sc]e)?"),
     ("bsd", "bsd", r"0BSD", r"BSD(?:-style)? Licen[sc]e"),
-    ("bsl", "business source", r"BUSL-1\.1", r"Business Source Licen[sc]e"),
+    ("bsl", "business source|busl-", r"BUSL-1\.1", r"Business Source Licen[sc]e"),
     ("cc0", "cc0", r"CC0-1\.0", r"CC0(?: 1\.0)?(?: Universal)?"),
     ("cc-by-nc-nd", "nc-nd", r"CC-BY-NC-ND-[1-4]\.\d", r"CC[ -]BY-NC-ND(?: [1-4]\.\d)?"),
     ("cc-by-nc-sa", "nc-sa", r"CC-BY-NC-SA-[1-4]\.\d", r"CC[ -]BY-NC-SA(?: [1-4]\.\d)?"),
-    ("cc-by-nc", "-nc", r"CC-BY-NC-[1-4]\.\d", r"CC[ -]BY-NC(?: [1-4]\.\d)?"),
-    ("cc-by-nd", "-nd", r"CC-BY-ND-[1-4]\.\d", r"CC[ -]BY-ND(?: [1-4]\.\d)?"),
-    ("cc-by-sa", "-sa", r"CC-BY-SA-[1-4]\.\d", r"CC[ -]BY-SA(?: [1-4]\.\d)?"),
-    ("cc-by", "by", r"CC-BY-[1-4]\.\d", r"CC[ -]BY(?: [1-4]\.\d)?"),
-    ("cc", "creative commons", r"CC-PDDC", r"Creative Commons(?: [A-Z][A-Za-z-]+){0,3}(?: Licen[sc]e)?"),
-    ("cddl", "cddl", r"CDDL-1\.[01]", r"Common Development and Distribution Licen[sc]e|CDDL"),
+    ("cc-by-nc", "by-nc", r"CC-BY-NC-[1-4]\.\d", r"CC[ -]BY-NC(?: [1-4]\.\d)?"),
+    ("cc-by-nd", "by-nd", r"CC-BY-ND-[1-4]\.\d", r"CC[ -]BY-ND(?: [1-4]\.\d)?"),
+    ("cc-by-sa", "by-sa", r"CC-BY-SA-[1-4]\.\d", r"CC[ -]BY-SA(?: [1-4]\.\d)?"),
+    ("cc-by", "cc-by|cc by", r"CC-BY-[1-4]\.\d", r"CC[ -]BY(?: [1-4]\.\d)?"),
+    ("cc", "creative commons|cc-pddc", r"CC-PDDC", r"Creative Commons(?: [A-Z][A-Za-z-]+){0,3}(?: Licen[sc]e)?"),
+    ("cddl", "common development|cddl", r"CDDL-1\.[01]", r"Common Development and Distribution Licen[sc]e|CDDL"),
     ("cecill", "cecill", r"CECILL-[ABC12](?:\.\d)?", r"CeCILL(?:-[ABC])?"),
-    ("cpl", "common public", r"CPL-1\.0", r"Common Public Licen[sc]e"),
-    ("epl", "eclipse", r"EPL-[12]\.0", r"Eclipse Public Licen[sc]e"),
-    ("eupl", "european union", r"EUPL-1\.[012]", r"European Union Public Licen[sc]e"),
-    ("gfdl", "free documentation", r"GFDL-1\.[123](?:-only|-or-later)?", r"(?:GNU )?Free Documentation Licen[sc]e"),
+    ("cpl", "common public|cpl-", r"CPL-1\.0", r"Common Public Licen[sc]e"),
+    ("epl", "eclipse|epl-", r"EPL-[12]\.0", r"Eclipse Public Licen[sc]e"),
+    ("eupl", "european union|eupl-", r"EUPL-1\.[012]", r"European Union Public Licen[sc]e"),
+    ("gfdl", "free documentation|gfdl-", r"GFDL-1\.[123](?:-only|-or-later)?", r"(?:GNU )?Free Documentation Licen[sc]e"),
     ("gpl-2.0", "gpl", r"GPL-2\.0(?:-only|-or-later)?", r"GPL ?v?2(?:\.0)?"),
     ("gpl-3.0", "gpl", r"GPL-3\.0(?:-only|-or-later)?", r"GPL ?v?3(?:\.0)?"),
-    ("gpl", "general public", r"GPL-1\.0", r"(?:GNU )?General Public Licen[sc]e"),
-    ("isc", "isc", r"ISC", r"ISC Licen[sc]e"),
-    ("lgpl", "lesser general", r"LGPL-[23]\.[01](?:-only|-or-later)?", r"(?:GNU )?Lesser General Public Licen[sc]e"),
-    ("lgpl", "library general", r"LGPL-2\.0", r"(?:GNU )?Library General Public Licen[sc]e"),
-    ("lppl", "latex", r"LPPL-1\.\d\w?", r"LaTeX Project Public Licen[sc]e"),
-    ("mit", "mit", r"MIT(?:-0)?", r"(?:MIT|Expat|X11) Licen[sc]e"),
-    ("mpl-1.1", "mozilla", r"MPL-1\.[01]", r"Mozilla Public Licen[sc]e,? (?:Version |v)?1\.[01]"),
-    ("mpl-2.0", "mozilla", r"MPL-2\.0", r"Mozilla Public Licen[sc]e(?:,? (?:Version |v)?2(?:\.0)?)?"),
-    ("ms-pl", "microsoft", r"MS-PL", r"Microsoft Public Licen[sc]e"),
-    ("ms-rl", "microsoft", r"MS-RL", r"Microsoft Reciprocal Licen[sc]e"),
+    ("gpl", "general public|gpl-1", r"GPL-1\.0", r"(?:GNU )?General Public Licen[sc]e"),
+    ("isc", " isc|isc licen", r"ISC", r"ISC Licen[sc]e"),
+    ("lgpl", "lesser general|lgpl-", r"LGPL-[23]\.[01](?:-only|-or-later)?", r"(?:GNU )?Lesser General Public Licen[sc]e"),
+    ("lgpl", "library general|lgpl-2.0", r"LGPL-2\.0", r"(?:GNU )?Library General Public Licen[sc]e"),
+    ("lppl", "latex|lppl-", r"LPPL-1\.\d\w?", r"LaTeX Project Public Licen[sc]e"),
+    ("mit", " mit|mit licen|expat licen|x11 licen", r"MIT(?:-0)?", r"(?:MIT|Expat|X11) Licen[sc]e"),
+    ("mpl-1.1", "mozilla|mpl-", r"MPL-1\.[01]", r"Mozilla Public Licen[sc]e,? (?:Version |v)?1\.[01]"),
+    ("mpl-2.0", "mozilla|mpl-", r"MPL-2\.0", r"Mozilla Public Licen[sc]e(?:,? (?:Version |v)?2(?:\.0)?)?"),
+    ("ms-pl", "microsoft|ms-pl", r"MS-PL", r"Microsoft Public Licen[sc]e"),
+    ("ms-rl", "microsoft|ms-rl", r"MS-RL", r"Microsoft Reciprocal Licen[sc]e"),
     ("ncsa", "ncsa", r"NCSA", r"(?:University of Illinois/)?NCSA(?: Open Source)? Licen[sc]e"),
-    ("odbl", "open database", r"ODbL-1\.0", r"Open Database Licen[sc]e"),
-    ("odc-by", "attribution license", r"ODC-By-1\.0", r"Open Data Commons Attribution Licen[sc]e"),
-    ("ofl", "open font", r"OFL-1\.[01]", r"(?:SIL )?Open Font Licen[sc]e"),
+    ("odbl", "open database|odbl-", r"ODbL-1\.0", r"Open Database Licen[sc]e"),
+    ("odc-by", "attribution licen|odc-by-", r"ODC-By-1\.0", r"Open Data Commons Attribution Licen[sc]e"),
+    ("ofl", "open font|ofl-", r"OFL-1\.[01]", r"(?:SIL )?Open Font Licen[sc]e"),
     ("openssl", "openssl", r"OpenSSL", r"OpenSSL Licen[sc]e"),
-    ("osl", "open software", r"OSL-[123]\.\d", r"Open Software Licen[sc]e"),
+    ("osl", "open software|osl-", r"OSL-[123]\.\d", r"Open Software Licen[sc]e"),
     ("php", "php", r"PHP-3\.\d+", r"PHP Licen[sc]e"),
     ("postgresql", "postgresql", r"PostgreSQL", r"PostgreSQL Licen[sc]e"),
-    ("public-domain", "public domain", r"PDDL-1\.0", r"(?:in(?:to)?|to) the public domain"),
-    ("python", "python", r"(?:PSF|Python)-2\.0", r"Python Software Foundation Licen[sc]e"),
-    ("sspl", "server side", r"SSPL-1\.0", r"Server Side Public Licen[sc]e"),
+    ("public-domain", "public domain|pddl-", r"PDDL-1\.0", r"(?:in(?:to)?|to) the public domain"),
+    ("python", "python|psf-", r"(?:PSF|Python)-2\.0", r"Python Software Foundation Licen[sc]e"),
+    ("sspl", "server side|sspl-", r"SSPL-1\.0", r"Server Side Public Licen[sc]e"),
     ("unlicense", "unlicense", r"Unlicense", r"The Unlicense"),
-    ("wtfpl", "wtfpl", r"WTFPL", r"WTFPL|Do What The F\w+ You Want To Public Licen[sc]e"),
+    ("wtfpl", "wtfpl|do what the f", r"WTFPL", r"WTFPL|Do What The F\w+ You Want To Public Licen[sc]e"),
     ("zlib", "zlib", r"Zlib", r"zlib(?:/libpng)? Licen[sc]e"),
-    ("zpl", "zope", r"ZPL-[12]\.\d", r"Zope Public Licen[sc]e"),
+    ("zpl", "zope|zpl-", r"ZPL-[12]\.\d", r"Zope Public Licen[sc]e"),
 )
 #: Ways to refer to a licence, from the surest: pattern around its identifier (I) or name (N), and how sure a match is.
 FORMS = (
@@ -93,13 +91,12 @@ PASSAGES = (
     ("reserved", "reserved", r"\ball rights reserved\b", 0.6),
     ("copyright", "copyright", r"\bcopyright (?:\(c\)|©)? ?(?:19|20)\d\d\b", 0.4),
 )
-#: Texts without any of these hold no licence statement that a rule could find.
-GATE = ("icens", "icenc", "ICENS", "ICENC", "eserved", "ESERVED", "opyright", "OPYRIGHT", "SPDX", "ermission is", "ermission to", "PERMISSION",
-        "edistribution", "REDISTRIBUTION", "ublic domain", "PUBLIC DOMAIN", "reative ", "CREATIVE", "CC", "GPL", "BSD", "Apache 2", "CDDL", "eCILL", "WTFPL")
+#: Texts with this hold a machine-readable tag, which may name any licence.
+TAG = "spdx"
 
 
 def rules() -> list[tuple[str, str, str, float]]:
-    """All rules in order of priority: label, keyword, pattern, how sure a match is."""
+    """All rules in order of priority: label, keywords, pattern, how sure a match is."""
     made = [(label, keyword, "(?i)" + form.replace("I)", ident + ")").replace("N", name, 1) if "N" in form.replace("SPDX-License-Identifier", "")
              else "(?i)" + form.replace("(?:I)", f"(?:{ident})"), sure)
             for form, sure in FORMS for label, keyword, ident, name in LICENSES]
@@ -112,22 +109,25 @@ def license_spans(text: Column) -> Column:
     Positions count code points, ends are exclusive. A detection within another one of at least its
     priority is dropped; of two that cover the same span, the earlier rule's stays.
     """
-    table = F.array(*(F.struct(F.lit(i).alias("rule"), *(F.lit(v).alias(n) for n, v in zip(("label", "keyword", "pattern", "sure"), r, strict=True)))
+    words = F.array(*(F.lit(k) for k in sorted({TAG} | {k for r in rules() for k in r[1].split("|")})))
+    table = F.array(*(F.struct(F.lit(i).alias("rule"), F.array(*map(F.lit, r[1].split("|"))).alias("keywords"),
+                               *(F.lit(v).alias(n) for n, v in zip(("label", "pattern", "sure"), (r[0], *r[2:]), strict=True)))
                       for i, r in enumerate(rules())))
     lower = F.array(F.struct(text.alias("text"), F.lower(text).alias("lower")))
+    none = F.array().cast("array<struct<start:int,end:int,rule:int,label:string,sure:double>>")
 
     def detect(x: Column) -> Column:
-        fitting = F.filter(table, lambda r: F.contains(x["lower"], r["keyword"]) | F.contains(x["lower"], F.lit("spdx")))
+        fitting = F.filter(table, lambda r: F.exists(r["keywords"], lambda k: F.contains(x["lower"], k)) | F.contains(x["lower"], F.lit(TAG)))
         found = F.flatten(F.transform(fitting, lambda r: F.transform(match_spans(x["text"], r["pattern"], r["label"]), lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"), r["rule"].alias("rule"), r["label"].alias("label"), r["sure"].alias("sure")))))
         length = lambda d: d["end"] - d["start"]
         within = lambda a, b: ((b["start"] <= a["start"]) & (a["end"] <= b["end"]) & (b["sure"] >= a["sure"])
                                & ((length(b) > length(a)) | (b["rule"] < a["rule"])))
         kept = lambda all_: F.filter(all_, lambda a: ~F.exists(all_, lambda b: within(a, b)))
-        return F.array_sort(F.flatten(F.transform(F.array(found), kept)))
+        detected = F.array_sort(F.flatten(F.transform(F.array(found), kept)))
+        return F.when(F.exists(words, lambda k: F.contains(x["lower"], k)), detected).otherwise(none)
 
-    none = F.array().cast("array<struct<start:int,end:int,rule:int,label:string,sure:double>>")
-    return F.when(reduce(or_, (F.contains(text, F.lit(k)) for k in GATE)), F.transform(lower, detect)[0]).otherwise(none)
+    return F.transform(lower, detect)[0]
 
 
 def word_count(text: Column) -> Column:

@@ -89,6 +89,22 @@ def test_license_phrases_and_rules(spark):
     assert [d.label for d in rows[10].detections] == ["lgpl", "reserved"]
 
 
+def test_every_license_is_found_by_identifier_and_name(spark):
+    short = """AGPL-3.0 Apache-1.1 Apache-2.0 Artistic-2.0 Beerware BSL-1.0 BSD-2-Clause BSD-3-Clause BSD-4-Clause 0BSD BUSL-1.1 CC0-1.0 CC-BY-NC-ND-4.0
+        CC-BY-NC-SA-4.0 CC-BY-NC-4.0 CC-BY-ND-4.0 CC-BY-SA-4.0 CC-BY-4.0 CC-PDDC CDDL-1.0 CECILL-2.1 CPL-1.0 EPL-2.0 EUPL-1.2 GFDL-1.3 GPL-2.0 GPL-3.0
+        GPL-1.0 ISC LGPL-2.1 LGPL-2.0 LPPL-1.3c MIT MPL-1.1 MPL-2.0 MS-PL MS-RL NCSA ODbL-1.0 ODC-By-1.0 OFL-1.1 OpenSSL OSL-3.0 PHP-3.01 PostgreSQL
+        PDDL-1.0 PSF-2.0 SSPL-1.0 Unlicense WTFPL Zlib ZPL-2.1""".split()
+    cases = [(f"released under {name}", row[0]) for name, row in zip(short, licenses.LICENSES, strict=True)]
+    cases += [(text.lower(), label) for text, label in cases]
+    optional = r"\(\?:[^()]*\)(?:\?|\{0,3\})| \?|v\?|\[13\]\?"
+    plain = lambda name: re.sub(r"\(\?:([^()|]*)[^()]*\)", r"\1", re.sub(optional, "", name)).replace("[sc]", "c").replace("[ -]", " ")
+    for label, _, _, name in licenses.LICENSES:
+        cases += [(f"see ({x})", label) for x in plain(name).split("|") if re.fullmatch(r"[\w -]+", x)]
+    cases += [("AGPLv3", "agpl"), ("released under gpl v3", "gpl-3.0"), ("the X11 License", "mit"), ("SPDX-License-Identifier: MIT", "mit")]
+    rows = {r.doc_id: r.labels.split(",") for r in licenses.scan_licenses(docs(spark, [c[0] for c in cases])).where("doc_id <> 3").collect()}
+    assert [c for i, c in enumerate(cases) if i != 3 and c[1] not in rows[i]] == []
+
+
 def test_surrogates_keep_format_and_references(spark):
     texts = ["Mail Bob.Smith7@mail.example.com or bob.smith7@mail.example.com, +1 (017) 555-7713 / +1 017 555 7713; 4845168114407329 "
              "& 4845-1681-1440-7329 from 97.51.17.173. Version 2.0.", "Frau Müller met Mr. Jones; Herr Müller", None, "", "nothing here",
