@@ -163,9 +163,9 @@ class QualityModel:
 
 
 def train(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> QualityModel:
-    """Learn labeller accuracies from all documents and the scorer from about ``training_documents`` of them.
+    """Learn labeller accuracies from all documents and the scorer from at most ``training_documents`` of them.
 
-    The training documents are those with the smallest hashes of ``doc_id``; without documents the
+    The training documents are those with the smallest hashes of ``doc_id`` and text; without documents the
     model scores everything 0.5.
     """
     rows = docs.groupBy(vote_patterns(F.col("text")).alias("pattern")).count().collect()  # at most 3 ** 6 patterns
@@ -184,9 +184,10 @@ def train(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Qual
         return pa.array(made, pa.struct([("pattern", pa.string()), ("features", pa.binary())]))
 
     steps = 1 << 30
-    share = min(steps, -(-steps * training_documents // sum(patterns.values())))
-    picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < share)
-    sample = picked.select(examples(F.col("text")).alias("x")).select("x.*").collect()
+    share = min(steps, -(-steps * 5 * training_documents // (4 * sum(patterns.values()))))  # a quarter more than needed, as hashes vary
+    rank = F.pmod(F.xxhash64("doc_id", "text"), F.lit(steps))
+    picked = docs.where(rank < share).select(rank.alias("rank"), examples(F.col("text")).alias("x"))
+    sample = picked.orderBy("rank").limit(training_documents).select("x.*").collect()
     if not sample:
         return QualityModel(np.zeros(size, dtype=np.float32), 0.0, right)
     x = np.stack([np.frombuffer(r["features"], dtype=np.float16) for r in sample]).astype(np.float32)
