@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.llm import benchmark_overlap, byte_bpe, class_lm, language, licenses, near_copies, personal_data, quality, secrets, vectors
+from loglens.llm import (benchmark_overlap, byte_bpe, class_lm, fingerprints, hard_negatives, language, licenses, near_copies,
+                         personal_data, quality, secrets, vectors, whitening)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SURROGATE_KEY_SETTING = "spark.loglens.surrogateKey"
@@ -69,3 +70,18 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def text_scores(spark: SparkSession, base: str) -> DataFrame:
     """Language-model log-probabilities of every document, learned from six sevenths of them."""
     return class_lm.score_texts(spark, _table(spark, base, "documents"))
+
+
+def mined_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives for a fiftieth of the embeddings, sought among all of them."""
+    return hard_negatives.hard_negatives(spark, _table(spark, base, "embeddings"))
+
+
+def whitened_components(spark: SparkSession, base: str) -> DataFrame:
+    """The strongest whitened components of every embedding."""
+    return whitening.whitened_vectors(spark, _table(spark, base, "embeddings"))
+
+
+def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprints of every document and an edited version, and their likeness."""
+    return fingerprints.version_fingerprints(spark, _table(spark, base, "documents"))
