@@ -20,8 +20,10 @@ from loglens.llm.words import trigram_counts
 
 BUCKET_BITS = 13
 #: Up to this many languages every possible split is a bit; beyond, random splits are.
-ALL_SPLITS = 6
+ALL_SPLITS = 7
 RANDOM_SPLITS = 63
+#: Codewords of up to 200 languages differ in at least this many bits.
+LEAST_DISTANCE = 12
 #: About how many training documents weigh the classifiers.
 WEIGHING_DOCUMENTS = 20_000
 UNKNOWN = "und"
@@ -45,9 +47,19 @@ def codewords(languages: int) -> np.ndarray:
     if languages <= ALL_SPLITS:
         columns = [c for c in product((1, -1), repeat=languages) if c[0] == 1 and -1 in c]
         return np.array(columns, dtype=np.float64).reshape(-1, languages).T
-    drawn = np.random.default_rng(languages).choice((-1.0, 1.0), size=(languages, 8 * RANDOM_SPLITS))
-    drawn = np.unique(drawn * drawn[0], axis=1)
-    return drawn[:, np.abs(drawn.mean(axis=0)) < 1][:, :RANDOM_SPLITS]
+    best, least = None, -1
+    for seed in range(20):
+        drawn = np.random.default_rng([languages, seed]).choice((-1.0, 1.0), size=(languages, 2 * RANDOM_SPLITS))
+        drawn *= drawn[0]
+        _, first = np.unique(drawn, axis=1, return_index=True)
+        drawn = drawn[:, np.sort(first)]  # in the order drawn: sorted columns are alike in their first rows
+        codes = drawn[:, np.abs(drawn.mean(axis=0)) < 1][:, :RANDOM_SPLITS]
+        distance = (codes.shape[1] - (codes @ codes.T - 2 * codes.shape[1] * np.eye(languages)).max()) / 2
+        if distance > least:
+            best, least = codes, distance
+        if least >= LEAST_DISTANCE:
+            break
+    return best
 
 
 @dataclass(frozen=True)

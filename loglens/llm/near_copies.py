@@ -213,6 +213,28 @@ def linked_groups(spark: SparkSession, candidates: DataFrame, sets: DataFrame) -
     return groups if more.isEmpty() else connected_components(spark, links.union(more))
 
 
+def _row_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``doc_id, digest, class_id, kept`` of every row, where ``digest`` tells texts with the same ``doc_id`` apart."""
+    describe = F.arrow_udf(_described, "struct<node binary, bands array<bigint>, marks binary>")
+    described = docs.select("doc_id", F.xxhash64("text").alias("digest"), describe(F.col("text")).alias("x")).select("doc_id", "digest", "x.*")
+    described = saved(spark, described, "signatures")
+    nodes = described.where("bands IS NOT NULL").groupBy("node").agg(F.first("bands").alias("bands"), F.first("marks").alias("marks"))
+    candidates = saved(spark, candidate_links(spark, saved(spark, nodes, "texts")), "candidates")
+    involved = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    owners = described.join(involved, "node").groupBy("node").agg(F.min(F.struct("doc_id", "digest")).alias("owner")).select("node", "owner.*")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").join(owners, ["doc_id", "digest"])
+    sets = saved(spark, texts.select("node", _shingle_sets(F.col("text")).alias("s")).dropDuplicates(["node"]), "shingles")
+    groups = linked_groups(spark, candidates, sets)
+    placed = described.select("doc_id", "digest", F.when(F.col("bands").isNotNull(), F.col("node")).alias("node"))
+    worded = placed.where("node IS NOT NULL").join(groups, "node", "left").select("doc_id", "digest", F.coalesce("component", "node").alias("component"))
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "digest"))
+    least = worded.groupBy("component").agg(F.min(named).alias("least"))
+    first = (F.col("doc_id") == F.col("least.doc_id")) & (F.col("digest") == F.col("least.digest"))
+    result = worded.join(least, "component").select("doc_id", "digest", F.col("least.doc_id").alias("class_id"), F.coalesce(first, F.lit(True)).alias("kept"))
+    alone = placed.where("node IS NULL").select("doc_id", "digest", F.col("doc_id").alias("class_id"), F.lit(True).alias("kept"))
+    return result.union(alone)
+
+
 def near_copy_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The near-copy class of every document: ``doc_id, class_id, kept``.
 
@@ -221,27 +243,21 @@ def near_copy_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     shingle). A class holds everything that links connect, exact copies included; ``class_id`` is its
     smallest ``doc_id`` and ``kept`` marks that document. Null, empty and blank texts are in classes
     of their own. Rows without a ``doc_id`` are always kept, as no decision could be traced to them; rows
-    that repeat a ``doc_id`` get one result each.
+    that repeat a ``doc_id`` get one result each, and one text of theirs is marked.
     """
-    describe = F.arrow_udf(_described, "struct<node binary, bands array<bigint>, marks binary>")
-    described = docs.select("doc_id", describe(F.col("text")).alias("x")).select("doc_id", "x.*")
-    described = saved(spark, described, "signatures")
-    nodes = described.where("bands IS NOT NULL").groupBy("node").agg(F.first("bands").alias("bands"), F.first("marks").alias("marks"))
-    candidates = saved(spark, candidate_links(spark, saved(spark, nodes, "texts")), "candidates")
-    involved = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    owners = described.join(involved, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text").join(owners, "doc_id")
-    sets = saved(spark, texts.select("node", _shingle_sets(F.col("text")).alias("s")).dropDuplicates(["node"]), "shingles")
-    groups = linked_groups(spark, candidates, sets)
-    placed = described.select("doc_id", F.when(F.col("bands").isNotNull(), F.col("node")).alias("node"))
-    worded = placed.where("node IS NOT NULL").join(groups, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component"))
-    least = worded.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    result = worded.join(least, "component").select("doc_id", "class_id")
-    alone = placed.where("node IS NULL").select("doc_id", F.col("doc_id").alias("class_id"))
-    return result.union(alone).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True)))
+    return _row_classes(spark, docs).drop("digest")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with one left of each near-copy class, with all their columns."""
-    dropped = near_copy_classes(spark, docs).where("NOT kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """The documents with one left of each near-copy class, with all their columns.
+
+    Rows that repeat a ``doc_id`` are judged by their own texts. Of rows equal in both, one stays.
+    """
+    rows = saved(spark, _row_classes(spark, docs), "classes")
+    key = [docs["doc_id"] == F.col("id"), F.xxhash64(docs["text"]) == F.col("digest")]
+    dropped = rows.where("NOT kept").select(F.col("doc_id").alias("id"), "digest").distinct()
+    left = docs.join(dropped, key, "left_anti")
+    equal = rows.where("kept AND doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("id"), "digest").count().where("count > 1").drop("count")
+    if equal.isEmpty():
+        return left
+    return left.join(equal, key, "left_anti").union(left.join(equal, key, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -24,6 +24,9 @@ STAT_STEPS = 16
 TRAINING_DOCUMENTS = 4000
 FALSE_ALARMS = 0.005
 
+#: Code points of scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana, ideographs.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x3FFFF))
+
 _UPPER = slice(65, 91)
 _LOWER = slice(97, 123)
 _PLAIN_MARKS = np.frombuffer(b".,;:'\"-()?", dtype=np.uint8)
@@ -51,8 +54,23 @@ LABELLERS = (
 )
 
 
+_WORD_LENGTH = LABELLERS[-1]
+
+
+def _in_characters(text: bytes) -> tuple[bytes, int, bool]:
+    """One byte for each character, how many aren't white space, and whether most need no spaces between words."""
+    codes = np.frombuffer(text.decode("utf-8", "ignore").encode("utf-32-le"), dtype=np.uint32)
+    solid = codes[codes > 32]
+    unspaced = sum(int(((solid >= low) & (solid <= high)).sum()) for low, high in UNSPACED)
+    return (codes ^ (codes >> 8)).astype(np.uint8).tobytes(), len(solid), 2 * unspaced > len(solid)
+
+
 def measure(text: bytes) -> np.ndarray:
-    """One number from 0 to 1 for each labeller, higher for worse text."""
+    """One number from 0 to 1 for each labeller, higher for worse text.
+
+    Texts that are mostly not ASCII are measured in characters, as their letters take several similar
+    bytes. Word length says nothing about scripts without spaces between words.
+    """
     codes = np.frombuffer(text, dtype=np.uint8)
     seen = np.bincount(codes, minlength=256)
     spaces = int(seen[IS_SPACE].sum())
@@ -65,14 +83,15 @@ def measure(text: bytes) -> np.ndarray:
     ends = np.flatnonzero(~space & np.append(space[1:], True))
     tokens = max(len(ends), 1)
     filled = np.cumsum(word, dtype=np.int32)[ends]
+    plain, length, unspaced = _in_characters(text) if 2 * int(seen[128:].sum()) > solid else (text, solid, False)
     wordless = int((filled[1:] == filled[:-1]).sum()) + int(len(filled) > 0 and filled[0] == 0)
     return np.array([
         odd / solid,
         upper / max(upper + lower, 1),
-        1 - min(len(zlib.compress(text, 1)) / max(len(text), 1), 1),
+        1 - min(len(zlib.compress(plain, 1)) / max(len(plain), 1), 1),
         int((~word[ends]).sum()) / tokens,
         wordless / tokens,
-        min(abs(np.log((solid / tokens) / 6.0)) / 2, 1),
+        (_WORD_LENGTH.good + _WORD_LENGTH.bad) / 2 if unspaced else min(abs(np.log(max(length, 1) / tokens / 6.0)) / 2, 1),
     ])
 
 

@@ -5,8 +5,9 @@ are taken for secrets if they look random: their encoding is inferred from the c
 and three tests (chi-squared uniformity of the alphabet, number of runs, serial correlation) ask
 whether the token could be drawn evenly from that alphabet. Words can pass such tests by luck, the
 more easily the shorter they are. So each token also gets the chance that written text of its length
-looks as even, and the tokens of a document are accepted together under a bound on the share of
-false discoveries (Benjamini-Hochberg).
+looks as even, changes as often between digits, capitals and small letters, and keeps to the letters
+of its encoding. The tokens of a document are accepted together under a bound on the share of false
+discoveries (Benjamini-Hochberg).
 """
 
 from __future__ import annotations
@@ -37,6 +38,12 @@ ENCODINGS = {
 }
 #: Chance that two letters of written text are equal; random text has one in the size of its alphabet.
 TEXT_COINCIDENCE = 0.066
+#: Share of the letters of written text that lie between a and f.
+TEXT_HEX_LETTERS = 0.32
+#: Where a token changes between digits, capitals, small letters and other marks.
+CHANGE = r"(?<=[0-9])[^0-9]|(?<=[A-Z])[^A-Z]|(?<=[a-z])[^a-z]|(?<=[+/])[^+/]"
+#: Names of several words change about once in so many characters: where capitals begin words, and in one case.
+MIXED_CHANGES, PLAIN_CHANGES = 8, 20
 #: The randomness tests reject an even draw from this many standard errors on.
 TEST_ERRORS = 3.5
 FALSE_DISCOVERY_SHARE = 0.01
@@ -46,14 +53,15 @@ def randomness(token: Column) -> Column:
     """Tests of a token against an even draw: ``struct<encoding, chi, runs, serial, text_chance>``.
 
     ``chi``, ``runs`` and ``serial`` are in standard errors from what an even draw gives.
-    ``text_chance`` is the chance that written text of this length uses its alphabet as evenly.
+    ``text_chance`` is the chance that written text of this length looks as random.
     """
     plain = F.regexp_replace(F.translate(token, "-_", "+/"), "=+$", "")
     choice = F.lit(None)
     for name, (form, alphabet) in reversed(ENCODINGS.items()):
         choice = F.when(F.regexp_like(plain, F.lit(form)), F.struct(F.lit(name).alias("name"), F.lit(alphabet).alias("letters"))).otherwise(choice)
     cased = F.when(choice["name"] == "base32", plain).when(choice["name"] == "base64", plain).otherwise(F.lower(plain))
-    setup = F.struct(choice["name"].alias("name"), choice["letters"].alias("letters"), cased.alias("token"))
+    setup = F.struct(choice["name"].alias("name"), choice["letters"].alias("letters"), cased.alias("token"),
+                     F.regexp_count(plain, F.lit(CHANGE)).cast("double").alias("changes"), F.length(F.translate(plain, _DIGITS, "")).alias("marks"))
 
     def test(x: Column) -> Column:
         k, n = F.length(x["letters"]).cast("double"), F.length(x["token"]).cast("double")
@@ -67,12 +75,15 @@ def randomness(token: Column) -> Column:
         spread = (k * k - 1) / (12 * k * k)
         excess = n * (k * TEXT_COINCIDENCE - 1)
         z = (chi - (k - 1) - F.greatest(excess, F.lit(0.0))) / F.sqrt(2 * (k - 1) + 4 * F.greatest(excess, F.lit(0.0)))
+        usual = 1 + n / F.when(x["name"] == "base64", MIXED_CHANGES).otherwise(PLAIN_CHANGES)
+        mixed = F.when(x["changes"] > usual, F.exp(x["changes"] - usual - x["changes"] * F.log(x["changes"] / usual))).otherwise(1.0)
+        kept = F.when(x["name"] == "hex", F.pow(F.lit(TEXT_HEX_LETTERS), x["marks"])).otherwise(1.0)
         return F.struct(
             x["name"].alias("encoding"),
             ((chi - (k - 1)) / F.sqrt(2 * (k - 1))).alias("chi"),
             ((turns - (n - 1) / 2) / (F.sqrt(n - 1) / 2)).alias("runs"),
             (products / (spread * F.sqrt(n - 1))).alias("serial"),
-            (1 / (1 + F.exp(-1.702 * z))).alias("text_chance"),
+            (mixed * kept / (1 + F.exp(-1.702 * z))).alias("text_chance"),
         )
 
     return F.transform(F.array(setup), test)[0]

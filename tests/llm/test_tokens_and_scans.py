@@ -2,10 +2,13 @@
 
 import hashlib
 import os
+import random
 import re
+import string
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 
 from loglens.llm import byte_bpe, licenses, personal_data, secrets
 
@@ -136,3 +139,29 @@ def test_empty_tables(spark):
     assert byte_bpe.token_digests(spark, none, path).count() == 0
     assert secrets.secret_digest(none).count() == 0 and licenses.scan_licenses(none).count() == 0
     assert personal_data.with_surrogates(spark, none, "key").count() == 0
+
+
+def test_random_keys_of_every_encoding_are_found(spark):
+    # Made-up keys, alone and among ordinary file names with numbers.
+    rnd = random.Random(11)
+    alphabets = {"hex": "0123456789ABCDEF", "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "base36": string.digits + string.ascii_lowercase,
+                 "base64": string.ascii_letters + string.digits + "+/"}
+    parts = "report final version summer image upload user profile backup config server client".split()
+    joined = (lambda w: "".join(x.title() for x in w), "_".join, "/".join, lambda w: "-".join(w).upper() + "-")
+    names = lambda: " ".join(rnd.choice(joined)(rnd.choices(parts, k=4)) + str(rnd.randint(1, 2030)) for _ in range(100))
+    rows = []
+    for encoding, letters in alphabets.items():
+        for length in (32, 40, 64):
+            for i in range(60):
+                key = "".join(rnd.choices(letters, k=length))
+                rows.append((encoding, length, i < 30, key, f"see {key} " + (names() if i < 30 else "now")))
+    rows += [("none", 0, True, "-", names()) for _ in range(50)]
+    docs = spark.createDataFrame(rows, "encoding string, length int, crowded boolean, key string, text string").repartition(8)
+    found = docs.select("*", F.filter(secrets.secret_spans(F.col("text")), lambda s: s["kind"] == "random")["found"].alias("found")).collect()
+    share = lambda pick: np.mean([r.key in r.found for r in found if pick(r)])
+    for encoding in alphabets:
+        assert share(lambda r: r.encoding == encoding and not r.crowded) >= 0.9
+        assert share(lambda r: r.encoding == encoding and r.crowded and r.length == 64) >= 0.85
+    for encoding in ("hex", "base64"):
+        assert share(lambda r: r.encoding == encoding and r.crowded) >= 0.9
+    assert sum(len(r.found) for r in found if r.encoding == "none") <= 0.005 * 50 * 100
