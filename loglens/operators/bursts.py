@@ -79,8 +79,10 @@ def login_burst_spans(auth: DataFrame, seconds: int = 1800, min_attempts: int =
     )
 
 
-def _peak_distinct(rows: DataFrame, keys: list[str], value: str, seconds: int) -> DataFrame:
-    """``keys..., peak``: the most distinct ``value``s of a key inside any closed ``seconds``-long span.
+def _distinct_in_spans(rows: DataFrame, keys: list[str], value: str, seconds: int) -> DataFrame:
+    """``keys..., at, in_span``: distinct ``value``s of a key inside the closed ``seconds``-long span from ``at``.
+
+    Only the starts at which the number changes are listed.
 
     A sighting at ``s`` lies in the spans that start from ``s - seconds`` to
     ``s``.  Within a bucket of span starts, a value's sightings in the bucket
@@ -114,7 +116,12 @@ def _peak_distinct(rows: DataFrame, keys: list[str], value: str, seconds: int) -
     )
     steps = per_value.select(*keys, "grp", F.inline(changes)).groupBy(*keys, "grp", "at").agg(F.sum("by").alias("by"))
     running = Window.partitionBy(*keys, "grp").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return steps.withColumn("in_span", F.sum("by").over(running)).groupBy(*keys).agg(F.max("in_span").cast("bigint").alias("peak"))
+    return steps.select(*keys, "at", F.sum("by").over(running).alias("in_span"))
+
+
+def _peak_distinct(rows: DataFrame, keys: list[str], value: str, seconds: int) -> DataFrame:
+    """``keys..., peak``: the most distinct ``value``s of a key inside any closed ``seconds``-long span."""
+    return _distinct_in_spans(rows, keys, value, seconds).groupBy(*keys).agg(F.max("in_span").cast("bigint").alias("peak"))
 
 
 def fast_port_scans(fw: DataFrame, seconds: int = 120, min_ports: int = 100) -> DataFrame:
@@ -124,6 +131,12 @@ def fast_port_scans(fw: DataFrame, seconds: int = 120, min_ports: int = 100) ->
         F.col("peak_ports") >= min_ports)
 
 
+def scan_times(fw: DataFrame, seconds: int = 120, min_ports: int = 100) -> DataFrame:
+    """``src_ip, dst_ip, scanned_sec``: when each fast port scan first had hit ``min_ports`` distinct ports within ``seconds``."""
+    spans = _distinct_in_spans(fw, ["src_ip", "dst_ip"], "dst_port", seconds).filter(F.col("in_span") >= min_ports)
+    return spans.groupBy("src_ip", "dst_ip").agg((F.min("at") + seconds).alias("scanned_sec"))
+
+
 def password_spray_sources(auth: DataFrame, seconds: int = 600, min_users: int = 10) -> DataFrame:
     """``ip_address, peak_users`` for sources whose failed logins hit at least ``min_users`` distinct
     user names inside some closed ``seconds``-long span (password spraying, as opposed to hammering

@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from loglens.operators import auth as A
 from loglens.operators import parse as P
 from loglens.operators import bursts as B
+from loglens.operators import campaigns as CA
 from loglens.operators import correlate as C
 from loglens.operators import firewall as FW
 from loglens.operators import inspection as INS
+from loglens.operators import networks as N
 from loglens.operators import report as R
 from loglens.operators import rollups as RU
 from loglens.operators import sampling as S
 from loglens.operators import tokens as T
 from loglens.operators import web as W
 from loglens.operators.sessions import session_durations as _session_durations
+from loglens.operators.templates import rejected_line_templates as _rejected_line_templates
 from loglens.plans import jobs as J
 from loglens.plans import security_jobs as SJ
 from loglens.sources import inventory as I
@@ -613,3 +616,35 @@ def known_attacker_alerts(spark: SparkSession, base: str) -> DataFrame:
     J.full_log_analysis_job(spark, *[read_lines(spark, base, family) for family in LINE_TABLES], results)
     _wait(SJ.start_known_attacker_alerts(spark, _message_stream(spark, base), results, sink, os.path.join(work, "checkpoint")))
     return spark.read.schema(SJ.KNOWN_ATTACKER_SCHEMA).parquet(sink)
+
+
+def source_anomaly_job(spark: SparkSession, base: str) -> DataFrame:
+    """How unusual each source address behaves in the three logs, by a model learned from all of them."""
+    return SJ.source_anomaly_job(spark, *_logs(spark, base), new_work_dir(spark, "source_anomaly"))
+
+
+# ---- attackers over time and together -------------------------------------------------------------
+
+def attack_campaigns(spark: SparkSession, base: str) -> DataFrame:
+    """Port-scanning sources grouped by shared targets."""
+    return CA.attack_campaigns(spark, _fw(spark, base))
+
+
+def attack_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """What the source of each fast port scan did next: failed logins, SQL injection, an accepted login."""
+    return CA.attack_sequences(*_logs(spark, base))
+
+
+def attacking_networks(spark: SparkSession, base: str) -> DataFrame:
+    """Networks that explain at least 1 % of all attack events beyond their smaller reported parts."""
+    return N.attacking_networks(N.attack_events(*_logs(spark, base)))
+
+
+def attack_surges(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of hours with far more attacks than usual for their weekday and time of day."""
+    return N.attack_surges(N.attack_events(*_logs(spark, base)))
+
+
+def rejected_line_templates(spark: SparkSession, base: str) -> DataFrame:
+    """Message templates of the lines that the parsers reject."""
+    return _rejected_line_templates({family: read_lines(spark, base, family) for family in LINE_TABLES})

@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.operators import anomaly
 from loglens.operators import incidents as INC
 from loglens.sources.results import read_result_csv
 from loglens.streaming.decode import decode_messages
@@ -54,6 +55,22 @@ def security_recommendations_job(spark: SparkSession, auth: DataFrame, fw: DataF
         activity.unpersist()
 
 
+def source_anomaly_job(spark: SparkSession, auth: DataFrame, fw: DataFrame, web: DataFrame, out: str) -> DataFrame:
+    """Learn how sources behave and score each of them: ``ip_address, anomaly_score``.
+
+    The behaviour of every source and the model are saved in ``out`` as ``behaviour`` and ``model``,
+    overwriting, so each log is read once. Scores come from the saved model.
+    """
+    behaviour = _stored(spark, anomaly.source_behaviour(auth, fw, web), f"{out}/behaviour")
+    _stored(spark, anomaly.learn_behaviour(behaviour), f"{out}/model")
+    return score_sources(spark, behaviour, out)
+
+
+def score_sources(spark: SparkSession, behaviour: DataFrame, out: str) -> DataFrame:
+    """Score sources, from these logs or later ones, by the model saved in ``out``; nothing is learned."""
+    return anomaly.score_behaviour(behaviour, spark.read.schema(anomaly.MODEL_SCHEMA).parquet(f"{out}/model"))
+
+
 def dashboard_rollup_job(spark: SparkSession, auth: DataFrame, fw: DataFrame, web: DataFrame, out: str) -> DataFrame:
     """Save the dashboard figures to ``out``, overwriting."""
     return _stored(spark, INC.dashboard_rollup(auth, fw, web), out)

@@ -534,3 +534,69 @@ m AS (SELECT topic, partition_id, msg_offset, family, CASE WHEN family = 'firewa
 r AS (SELECT *, ip IN (SELECT a FROM b) AS brute_force, ip IN (SELECT a FROM s) AS port_scan,
              ip IN (SELECT a FROM i) AS sql_injection FROM m WHERE ip IS NOT NULL)
 SELECT * FROM r WHERE brute_force OR port_scan OR sql_injection"""
+
+# Pairs of source and target with at least 100 distinct ports within 120 seconds, and when that was first complete.
+_SCANS = """
+scan_hits AS (SELECT DISTINCT src_ip, dst_ip, epoch(timestamp)::BIGINT AS sec, dst_port FROM fw WHERE timestamp IS NOT NULL AND dst_port IS NOT NULL),
+scans AS (
+  SELECT src_ip, dst_ip, min(sec) AS sec FROM (
+    SELECT e.src_ip, e.dst_ip, e.sec FROM (SELECT DISTINCT src_ip, dst_ip, sec FROM scan_hits) e
+    JOIN scan_hits h ON h.src_ip = e.src_ip AND h.dst_ip = e.dst_ip AND h.sec BETWEEN e.sec - 120 AND e.sec
+    GROUP BY ALL HAVING count(DISTINCT h.dst_port) >= 100)
+  GROUP BY ALL)
+"""
+
+ATTACK_CAMPAIGNS_SQL = _LOGS.replace("WITH", "WITH RECURSIVE", 1) + f""", {_SCANS},
+shared AS (SELECT dst_ip FROM scans GROUP BY dst_ip HAVING count(*) <= 50),
+links AS (SELECT DISTINCT a.src_ip AS a, b.src_ip AS b FROM scans a JOIN scans b USING (dst_ip) JOIN shared USING (dst_ip) WHERE a.src_ip <> b.src_ip),
+reach AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b),
+member AS (SELECT a AS ip_address, min(b) AS campaign_id FROM reach GROUP BY a)
+SELECT ip_address, campaign_id,
+  (SELECT count(*) FROM member n WHERE n.campaign_id = m.campaign_id) AS campaign_sources,
+  (SELECT count(DISTINCT dst_ip) FROM scans JOIN member n ON n.ip_address = src_ip WHERE n.campaign_id = m.campaign_id) AS campaign_targets
+FROM member m
+"""
+
+ATTACK_SEQUENCES_SQL = _LOGS + f""", {_SCANS},
+steps AS (
+  SELECT *,
+    (SELECT min(timestamp) FROM auth WHERE ip_address = src_ip AND status = 'Failed'
+       AND epoch(timestamp) > sec AND epoch(timestamp) <= sec + 604800) AS failed_login_at,
+    (SELECT min(timestamp) FROM web WHERE ip_address = src_ip AND {_INJ}
+       AND epoch(timestamp) > sec AND epoch(timestamp) <= sec + 604800) AS injection_at
+  FROM scans)
+SELECT src_ip, dst_ip, TIMESTAMP '1970-01-01' + to_seconds(sec) AS scanned_at, failed_login_at, injection_at,
+  (SELECT min(timestamp) FROM auth WHERE ip_address = src_ip AND status = 'Accepted'
+     AND timestamp > failed_login_at AND timestamp <= failed_login_at + INTERVAL 7 DAY) AS logged_in_at
+FROM steps
+"""
+
+_ATTACKS = _LOGS + f""", attacks AS (
+  SELECT 'auth' AS family, ip_address, timestamp FROM auth WHERE status = 'Failed'
+  UNION ALL SELECT 'firewall', src_ip, timestamp FROM fw
+  UNION ALL SELECT 'web', ip_address, timestamp FROM web WHERE {_INJ})
+"""
+
+_OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+
+ATTACKING_NETWORKS_SQL = _ATTACKS + f""",
+one AS (SELECT ip_address, string_split(ip_address, '.') AS p, count(*) AS n FROM attacks
+        WHERE regexp_full_match(ip_address, '{_OCTET}([.]{_OCTET}){{3}}') GROUP BY ALL),
+total AS (SELECT sum(n) AS total FROM one),
+a AS (SELECT *, n * 100 >= total AS r32 FROM one, total),
+b AS (SELECT *, sum(CASE WHEN r32 THEN 0 ELSE n END) OVER (PARTITION BY p[:3]) AS u24 FROM a),
+c AS (SELECT *, sum(CASE WHEN r32 OR u24 * 100 >= total THEN 0 ELSE n END) OVER (PARTITION BY p[:2]) AS u16 FROM b),
+d AS (SELECT *, sum(CASE WHEN r32 OR u24 * 100 >= total OR u16 * 100 >= total THEN 0 ELSE n END) OVER (PARTITION BY p[:1]) AS u8 FROM c)
+SELECT ip_address || '/32' AS network, n::BIGINT AS events, n::BIGINT AS unexplained_events, 1::BIGINT AS sources FROM d WHERE r32
+UNION ALL SELECT array_to_string(p[:3], '.') || '.0/24', sum(n)::BIGINT, max(u24)::BIGINT, count(*) FROM d GROUP BY p[:3] HAVING max(u24) * 100 >= max(total)
+UNION ALL SELECT array_to_string(p[:2], '.') || '.0.0/16', sum(n)::BIGINT, max(u16)::BIGINT, count(*) FROM d GROUP BY p[:2] HAVING max(u16) * 100 >= max(total)
+UNION ALL SELECT p[1] || '.0.0.0/8', sum(n)::BIGINT, max(u8)::BIGINT, count(*) FROM d GROUP BY p[1] HAVING max(u8) * 100 >= max(total)
+"""
+
+ATTACK_SURGES_SQL = _ATTACKS + """,
+hours AS (SELECT family, date_trunc('hour', timestamp) AS hour, count(*) AS n FROM attacks WHERE timestamp IS NOT NULL GROUP BY ALL),
+levels AS (SELECT *, median(n) OVER (PARTITION BY family, dayofweek(hour), hour(hour)) AS usual FROM hours),
+high AS (SELECT *, hour - to_hours(row_number() OVER (PARTITION BY family ORDER BY hour)) AS run FROM levels WHERE n >= 100 AND n > 5 * usual)
+SELECT family, min(hour) AS started_at, max(hour) + INTERVAL 1 HOUR AS ended_at, sum(n)::BIGINT AS events, sum(usual)::DOUBLE AS usual_events
+FROM high GROUP BY family, run
+"""

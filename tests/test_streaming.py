@@ -15,7 +15,7 @@ from loglens.streaming.ingest import read_ingested, read_quarantine, start_inges
 from loglens.streaming.publish import publish_events
 from loglens.streaming.sources import read_line_files, read_message_files
 from loglens.operators.parse import is_parsed, parse_auth, parse_firewall, parse_web
-from loglens.sources.tables import read_lines, read_messages
+from loglens.sources.tables import MESSAGE_SCHEMA, read_lines, read_messages
 
 ORDER = ["arrived_at", "topic", "partition_id", "msg_offset"]
 
@@ -219,3 +219,23 @@ def test_running_counters_stream_equals_batch(spark, sf001, scratch):
     got = spark.sql("SELECT * FROM running_counters_check").collect()[-1].asDict()
     want = MON.running_counters(counter_flags(decode_messages(read_messages(spark, sf001)))).first().asDict()
     assert got == want
+
+
+def test_messages_are_judged_as_exactly_one_json_object(spark):
+    # Made-up messages: several values in a row, repeated keys and near-JSON.
+    cases = {
+        '{"status":"failed","ip":"1"},{"x":1}': None,
+        '{"status":"failed"}],[{"b":2}': None,
+        '{"status":"failed"}{"a":1}': None,
+        "{'status':'failed'}": None,
+        '{"status":"failed","n":NaN}': None,
+        '["failed"]': None,
+        '"{status"': None,
+        '{"status":"failed","a":{"k":1,"k":2}}': "failed",
+        '{"status":"success","status":"failed"}': "failed",
+        ' {"status":"fa\\u0069led"}\r\n': "failed",
+    }
+    messages = spark.createDataFrame([("secmon.auth", 0, i, None, v) for i, v in enumerate(cases)], MESSAGE_SCHEMA)
+    got = decode_events(messages).orderBy("msg_offset").collect()
+    assert [r.status for r in got] == list(cases.values())
+    assert [r.is_corrupt for r in got] == [s is None for s in cases.values()]
