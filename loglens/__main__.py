@@ -13,6 +13,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from loglens.operators.parse import PARSERS
+from loglens.operators.ranking import preview
 from loglens.plans import jobs
 from loglens.sources.inventory import dataset_manifest, write_manifest_json
 from loglens.sources.tables import LINE_SCHEMA, PORT_SCHEMA
@@ -47,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
         s.add_argument("input", help="Parquet line table or text log file/folder")
         s.add_argument("output", help="folder for the saved result tables")
         s.add_argument("--format", choices=("parquet", "text"), default=None)
+        s.add_argument("--preview", type=int, default=0, metavar="N", help="also print N parsed rows first")
 
     s = sub.add_parser("full", help="all three batch jobs; prints parsed and rejected line counts")
     s.add_argument("auth")
@@ -107,7 +110,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session(a.job)
     if a.job in ("auth", "firewall", "web"):
         run = {"auth": jobs.ssh_bruteforce_job, "firewall": jobs.firewall_threat_job, "web": jobs.web_attack_job}
-        _show(run[a.job](spark, jobs.read_line_source(spark, a.input, a.format), a.output))
+        lines = jobs.read_line_source(spark, a.input, a.format)
+        if a.preview:
+            _show(preview(PARSERS[a.job](lines), a.preview), a.preview)
+        _show(run[a.job](spark, lines, a.output))
     elif a.job == "full":
         _show(jobs.full_log_analysis_job(spark, a.auth, a.firewall, a.web, a.output))
     elif a.job == "tokens":

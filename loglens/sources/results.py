@@ -47,7 +47,9 @@ def read_result_csv(spark: SparkSession, base: str, name: str) -> DataFrame | No
         # NUL marker only keeps the reader from turning "" into NULL as well.
         return spark.read.schema(RESULT_SCHEMAS[name]).options(**_CSV_OPTIONS).option("nullValue", "\u0000") \
             .option("multiLine", "true").csv(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

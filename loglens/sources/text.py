@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 def read_log_lines(spark: SparkSession, paths: str | list[str], partitions: str = "") -> DataFrame:
     """Raw text logs as ``value`` rows, one per line (line ends removed).
 
+    Lines end with a line feed, which a carriage return may precede; a carriage return within a line is text.
     Undecodable bytes are replaced by U+FFFD, so one bad byte never rejects
     or crashes a whole file.  Partition folders such as ``family=auth``
     become columns; naming them in ``partitions`` (such as ``family string``)
     keeps them when there is no file.
     """
     reader = spark.read.schema(f"value string, {partitions}") if partitions else spark.read
-    return reader.text(paths).withColumn("value", F.make_valid_utf8(F.col("value")))
+    value = F.make_valid_utf8(F.col("value"))
+    return reader.option("lineSep", "\n").text(paths).withColumn("value", F.when(value.endswith("\r"), F.expr("left(value, length(value) - 1)")).otherwise(value))
 
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """``file_name, size_bytes`` of the files under ``folder`` whose name matches ``glob``.
+    """``file_name, encoded_path, size_bytes`` of the files under ``folder`` whose name matches ``glob``.
 
     Only file metadata is listed (through the Hadoop file system of the
     path), as Spark's own file index does; empty files are included.
@@ -34,8 +36,8 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     while files.hasNext():
         status = files.next()
         if fnmatch.fnmatch(status.getPath().getName(), glob):
-            rows.append((status.getPath().toString(), int(status.getLen())))
-    return spark.createDataFrame(rows, "file_name string, size_bytes bigint")
+            rows.append((status.getPath().toString(), status.getPath().toUri().getRawPath(), int(status.getLen())))
+    return spark.createDataFrame(rows, "file_name string, encoded_path string, size_bytes bigint")
 
 
 def text_file_inventory(spark: SparkSession, folder: str, glob: str = "*.log*") -> DataFrame:
@@ -46,10 +48,10 @@ def text_file_inventory(spark: SparkSession, folder: str, glob: str = "*.log*")
     """
     listing = list_files(spark, folder, glob)
     counts = (
-        spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(folder)
-        .groupBy(F.col("_metadata.file_path").alias("file_name")).agg(F.count(F.lit(1)).alias("line_count"))
+        spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+        .groupBy(F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "").alias("encoded_path")).agg(F.count(F.lit(1)).alias("line_count"))
     )
-    per_file = listing.join(counts, "file_name", "left").select(
+    per_file = listing.join(counts, "encoded_path", "left").select(
         "file_name", F.coalesce("line_count", F.lit(0)).alias("line_count"), "size_bytes")
     agg = per_file.rollup("file_name").agg(
         F.sum("line_count").cast("bigint").alias("line_count"), F.sum("size_bytes").cast("bigint").alias("size_bytes"))

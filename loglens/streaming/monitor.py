@@ -13,8 +13,10 @@ the same files, a restart from the checkpoint continues from the totals of the
 last finished batch, and a new checkpoint counts from zero beside the old run.
 
 Snapshots follow the order of arrival, and a later batch may hold earlier
-arrivals.  So each batch saves what its messages count for, and
-:func:`monitor_snapshots` numbers the saved rows when it is asked.
+arrivals.  So arrivals stay open until the newest message is ``settle_seconds``
+ahead of them.  Each batch then emits the snapshots that no longer change, adds
+the settled messages to the totals and drops their rows.
+:func:`monitor_snapshots` adds those of the open rows when it is asked.
 """
 
 from __future__ import annotations
@@ -35,7 +37,8 @@ ORDER = ("arrived_at", "topic", "partition_id", "msg_offset")
 
 TOTALS_SCHEMA = (
     "total bigint, auth bigint, firewall bigint, web bigint, failed_logins bigint, sql_injections bigint, "
-    "first_arrival bigint, last_arrival bigint, processing_sec double"
+    "first_arrival bigint, last_arrival bigint, processing_sec double, "
+    "settled map<string, bigint>, snapshot_every bigint"
 )
 ARRIVAL_SCHEMA = (
     "arrived_at timestamp, topic string, partition_id int, msg_offset bigint, "
@@ -45,7 +48,10 @@ SUMMARY_SCHEMA = (
     "total bigint, auth bigint, firewall bigint, web bigint, failed_logins bigint, sql_injections bigint, "
     "duration_sec double, events_per_sec double, processing_sec double, processed_per_sec double"
 )
-ZERO = {"total": 0, **{c: 0 for c in COUNTER_COLUMNS}, "first_arrival": None, "last_arrival": None, "processing_sec": 0.0}
+ZERO = {"total": 0, **{c: 0 for c in COUNTER_COLUMNS}, "first_arrival": None, "last_arrival": None, "processing_sec": 0.0, "settled": None, "snapshot_every": None}
+SNAPSHOT_SCHEMA = (
+    "message_count bigint, auth bigint, firewall bigint, web bigint, failed_logins bigint, sql_injections bigint, events_per_sec double"
+)
 
 
 def combine(prev: dict, cur: dict) -> dict:
@@ -64,9 +70,11 @@ def milestones(spark: SparkSession, before: int, after: int, every: int = 50) ->
     return spark.range(first, last + 1).select((F.col("id") * every).cast("bigint").alias("blocked_count"))
 
 
-def snapshots(flagged: DataFrame, every: int = 100, buckets: int | None = None) -> DataFrame:
+def snapshots(flagged: DataFrame, every: int = 100, buckets: int | None = None, settled: dict | None = None) -> DataFrame:
     """Counters as of every ``every``-th message (global order: arrival time, topic, partition, offset).
 
+    ``settled`` holds the counters of the messages before these, as :func:`running_counters` gives them.
+
     Message positions are numbered without a global window.  Approximate
     quantiles of the arrival time cut the rows into ordered buckets (equal
     times share a bucket, so the order is kept across buckets); each bucket
@@ -118,11 +126,13 @@ def snapshots(flagged: DataFrame, every: int = 100, buckets: int | None = None)
     joined = running.join(offsets, [running[c].eqNullSafe(offsets[c]) for c in group]).select(
         running["arrived_at"], running["n"], *[running[f] for f in flags],
         *[offsets[f"o_{c}"] for c in ("n", *flags)], offsets["first_of_all"])
-    m = F.col("o_n") + F.col("n")
-    seconds = (F.unix_micros("arrived_at") - F.col("first_of_all")) / F.lit(1e6)
+    done = settled or ZERO
+    m = F.col("o_n") + F.col("n") + done["total"]
+    first = F.least(F.col("first_of_all"), F.lit(done["first_arrival"]).cast("bigint"))
+    seconds = (F.unix_micros("arrived_at") - first) / F.lit(1e6)
     out = joined.select(
         m.cast("bigint").alias("message_count"),
-        *[(F.col(f"o_{_FLAG_OF[c]}") + F.col(_FLAG_OF[c])).cast("bigint").alias(c) for c in COUNTER_COLUMNS],
+        *[(F.col(f"o_{_FLAG_OF[c]}") + F.col(_FLAG_OF[c]) + done[c]).cast("bigint").alias(c) for c in COUNTER_COLUMNS],
         F.when(seconds > 0, m / seconds).alias("events_per_sec"),
     )
     return out.filter(F.col("message_count") % every == 0)
@@ -149,16 +159,22 @@ def batch_totals(flagged: DataFrame) -> dict:
     return running_counters(flagged).first().asDict()
 
 
-OUTPUTS = ("failed_login_alerts", "sql_injection_alerts", "firewall_milestones", "arrivals")
+OUTPUTS = ("failed_login_alerts", "sql_injection_alerts", "firewall_milestones", "stats_snapshots")
 
 
 class MonitorBatch:
-    """``foreachBatch`` handler writing alerts, milestones, counted arrivals and running totals under ``root``."""
+    """``foreachBatch`` handler writing alerts, milestones, snapshots and running totals under ``root``.
+
+    A message that arrived more than ``settle_seconds`` before the newest one, and is read only after a
+    batch has settled that time, counts in the snapshots from then on.
+    """
 
-    def __init__(self, root: str, milestone_every: int = 50, outputs=OUTPUTS):
+    def __init__(self, root: str, milestone_every: int = 50, outputs=OUTPUTS, snapshot_every: int = 100, settle_seconds: float = 3600):
         self.root = root
         self.milestone_every = milestone_every
         self.outputs = tuple(outputs)
+        self.snapshot_every = snapshot_every
+        self.settle_seconds = settle_seconds
         self.start()
 
     def start(self) -> None:
@@ -181,8 +197,11 @@ class MonitorBatch:
                 "failed_login_alerts": lambda: failed_login_alerts(events),
                 "sql_injection_alerts": lambda: sql_injection_alerts(events),
                 "firewall_milestones": lambda: milestones(spark, prev["firewall"], after["firewall"], self.milestone_every),
-                "arrivals": lambda: events.select(*ORDER, *_FLAG_OF.values()),
             }
+            after |= {"settled": prev["settled"], "snapshot_every": self.snapshot_every}
+            if "stats_snapshots" in self.outputs:
+                emitted, after["settled"] = self._settle(events, run, batch_id, prev["settled"], after["last_arrival"])
+                made["stats_snapshots"] = lambda: emitted
             for name in self.outputs:
                 made[name]().write.mode("overwrite").parquet(f"{self.root}/{name}/run={run}/batch_id={batch_id}")
             now = self.earlier + time.monotonic() - self.started
@@ -192,6 +211,33 @@ class MonitorBatch:
             events.unpersist()
 
 
+    def _settle(self, events: DataFrame, run: str, batch_id: int, settled: dict | None, newest: int | None) -> tuple[DataFrame, dict | None]:
+        """Snapshots that became final with this batch, and the counters after them; newer rows stay open.
+
+        Open rows lie in two folders in turn, so those of the batch before are there for a retry.
+        """
+        spark = events.sparkSession
+        rows = events.select(*ORDER, *_FLAG_OF.values())
+        earlier = _open_arrivals(spark, self.root, run, batch_id - 1)
+        rows = rows if earlier is None else rows.union(earlier)
+        final = F.unix_micros("arrived_at") < F.lit((newest or 0) - int(self.settle_seconds * 1e6))
+        rows.where(~final).write.mode("overwrite").parquet(_open_folder(self.root, run, batch_id))
+        old = rows.where(final)
+        counted = running_counters(old).first().asDict()
+        if not counted["total"]:
+            return spark.createDataFrame([], SNAPSHOT_SCHEMA), settled
+        return snapshots(old, self.snapshot_every, settled=settled), combine(settled or ZERO, counted)
+
+
+def _open_folder(root: str, run: str, batch_id: int) -> str:
+    return f"{root}/open_arrivals/run={run}/slot={batch_id % 2}"
+
+
+def _open_arrivals(spark: SparkSession, root: str, run: str, batch_id: int) -> DataFrame | None:
+    """Arrivals that were still open after a batch; None before the first one."""
+    return None if batch_id < 0 else ledger.read_written(spark, _open_folder(root, run, batch_id), ARRIVAL_SCHEMA)
+
+
 def read_output(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     """One monitor output over all finished batches of the latest run (empty when nothing was written)."""
     last = ledger.latest(spark, root, TOTALS_SCHEMA)
@@ -201,9 +247,12 @@ def read_output(spark: SparkSession, root: str, name: str, schema: str) -> DataF
     return rows.where(F.col("batch_id") <= last["batch_id"]).drop("batch_id")
 
 
-def monitor_snapshots(spark: SparkSession, root: str, every: int = 100) -> DataFrame:
-    """Counters and mean rate as of every ``every``-th message of the latest run, in order of arrival."""
-    return snapshots(read_output(spark, root, "arrivals", ARRIVAL_SCHEMA), every)
+def monitor_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Counters and mean rate as of every so many messages of the latest run: those emitted and those of open arrivals."""
+    emitted = read_output(spark, root, "stats_snapshots", SNAPSHOT_SCHEMA)
+    last = ledger.latest(spark, root, TOTALS_SCHEMA)
+    rows = None if last is None else _open_arrivals(spark, root, last["run"], last["batch_id"])
+    return emitted if rows is None else emitted.union(snapshots(rows, last["snapshot_every"], settled=last["settled"]))
 
 
 def monitor_rates(spark: SparkSession, root: str) -> DataFrame:

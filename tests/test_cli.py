@@ -18,3 +18,5 @@ def test_cli_jobs(spark, data_root, scratch, capsys):
     assert main(["monitor", "--files", messages, os.path.join(scratch, "mon"), os.path.join(scratch, "ck")]) == 0
     printed = capsys.readouterr().out
     assert '"family": "auth"' in printed and '"board": "brute_force_ips"' in printed and '"total":' in printed
+    assert main(["auth", t["auth"], os.path.join(scratch, "auth"), "--preview", "3"]) == 0
+    assert capsys.readouterr().out.count('"username"') == 3

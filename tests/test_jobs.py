@@ -157,3 +157,11 @@ def test_text_reader_replaces_invalid_utf8(spark, scratch):
     assert rows[0].value == "2024-07-07 02:15:00 sshd[1]: Failed password for r�oot from 192.0.2.1 port 22 ssh2"
     parsed = parse_auth(lines_df(spark, [rows[0].value])).first()
     assert parsed.username == "r�oot"
+
+
+def test_text_logs_with_spaces_in_names_and_carriage_returns_in_lines(spark, scratch):
+    with open(os.path.join(scratch, "a b.log"), "w", newline="") as file:
+        file.write("one\r\ntwo\rhalves\nthree\n")
+    assert [r.value for r in read_log_lines(spark, scratch).collect()] == ["one", "two\rhalves", "three"]
+    [named, total] = sorted(text_file_inventory(spark, scratch).collect(), key=lambda r: r.file_name is None)
+    assert named.file_name.endswith("a b.log") and named.line_count == total.line_count == 3

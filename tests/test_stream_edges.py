@@ -9,6 +9,7 @@ import os
 
 import pandas as pd
 
+from loglens.sources.tables import MESSAGE_SCHEMA
 from loglens.streaming import aggregates as AGG
 from loglens.streaming import monitor as MON
 from loglens.streaming.decode import decode_events
@@ -154,3 +155,21 @@ def test_snapshots_with_many_messages_at_one_instant(spark, scratch):
         want.append((m, sum(r[0] == "secmon.auth" for r in head), sum(r[0] == "secmon.firewall" for r in head),
                      sum(r[0] == "secmon.web" for r in head)))
     assert got == want
+
+
+def test_settled_snapshots_are_emitted_once_and_their_arrivals_dropped(spark, scratch):
+    src, root, checkpoint = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
+    counts = []
+    for part in range(3):
+        rows = [("secmon.auth", 0, part * 70 + i, dt.datetime(2025, 9, 1, 10 + part, 0, i % 60), '{"status":"failed"}') for i in range(70)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        handler = MON.MonitorBatch(root, snapshot_every=50, settle_seconds=600)
+        MON.run_monitor(read_message_files(spark, src), root, checkpoint, handler).awaitTermination()
+        emitted = MON.read_output(spark, root, "stats_snapshots", MON.SNAPSHOT_SCHEMA)
+        counts.append(sorted(r.message_count for r in emitted.collect()))
+        everything = sorted((r.message_count, r.failed_logins) for r in MON.monitor_snapshots(spark, root).collect())
+        assert everything == [(m, m) for m in range(50, 70 * (part + 1) + 1, 50)]
+    assert counts == [[], [50], [50, 100]]
+    [run] = os.listdir(os.path.join(root, "open_arrivals"))
+    last = spark.read.parquet(os.path.join(root, "open_arrivals", run, "slot=0"))
+    assert last.count() == 70
