@@ -45,6 +45,13 @@ SQL_INJECTION_SIGNATURES = ("'", "or 1=1", "union", "select", "drop", "--")
 # Signatures looked for in the lower-cased whole raw web line (no '--').
 SQL_INJECTION_LINE_SIGNATURES = ("'", "or 1=1", "union", "select", "drop")
 
+# Signatures of each kind of web attack, looked for in the request path as written and decoded.
+WEB_ATTACK_SIGNATURES = {
+    "sql_injection": SQL_INJECTION_SIGNATURES,
+    "path_traversal": ("../", "..\\"),
+    "cross_site_scripting": ("<script", "javascript:"),
+}
+
 # Attack tools recognised in the lower-cased user agent.
 ATTACK_TOOLS = ("sqlmap", "nikto", "nmap", "masscan")
 

@@ -41,6 +41,7 @@ from loglens.sources.tables import (
 )
 from loglens.sources.workspace import new_work_dir
 from loglens.streaming import aggregates as AGG
+from loglens.streaming import compromised as CO
 from loglens.streaming import decode as DEC
 from loglens.streaming import ingest as ING
 from loglens.streaming import monitor as MON
@@ -623,6 +624,24 @@ def source_anomaly_job(spark: SparkSession, base: str) -> DataFrame:
     return SJ.source_anomaly_job(spark, *_logs(spark, base), new_work_dir(spark, "source_anomaly"))
 
 
+def login_ban_simulation_job(spark: SparkSession, base: str) -> DataFrame:
+    """Bans of an automatic rule, with the attacks they would have stopped and the logins refused."""
+    return SJ.login_ban_simulation_job(spark, _auth(spark, base), os.path.join(new_work_dir(spark, "login_bans"), "bans"))
+
+
+def web_attack_patterns_job(spark: SparkSession, base: str) -> DataFrame:
+    """Clients behind each kind of web attack, also where URL encoding hides it."""
+    return SJ.web_attack_patterns_job(spark, _web(spark, base), os.path.join(new_work_dir(spark, "web_attack_patterns"), "clients"))
+
+
+def stream_compromised_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Every alert for a login to an account under attack, raised by a replay of the event topics."""
+    work = new_work_dir(spark, "compromised_accounts")
+    sink = os.path.join(work, "alerts")
+    _wait(CO.start_compromised_account_alerts(_message_stream(spark, base), sink, os.path.join(work, "checkpoint")))
+    return spark.read.schema(CO.ALERT_SCHEMA).parquet(sink)
+
+
 # ---- attackers over time and together -------------------------------------------------------------
 
 def attack_campaigns(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from loglens.operators import anomaly
 from loglens.operators import incidents as INC
+from loglens.operators.bans import ban_simulation
+from loglens.operators.web_patterns import web_attack_patterns
 from loglens.sources.results import read_result_csv
 from loglens.streaming.decode import decode_messages
 from loglens.streaming.ledger import read_written
@@ -71,6 +73,16 @@ def score_sources(spark: SparkSession, behaviour: DataFrame, out: str) -> DataFr
     return anomaly.score_behaviour(behaviour, spark.read.schema(anomaly.MODEL_SCHEMA).parquet(f"{out}/model"))
 
 
+def login_ban_simulation_job(spark: SparkSession, auth: DataFrame, out: str) -> DataFrame:
+    """Save every ban that the rule would have imposed to ``out``, overwriting."""
+    return _stored(spark, ban_simulation(auth), out)
+
+
+def web_attack_patterns_job(spark: SparkSession, web: DataFrame, out: str) -> DataFrame:
+    """Save the clients behind each kind of web attack to ``out``, overwriting."""
+    return _stored(spark, web_attack_patterns(web), out)
+
+
 def dashboard_rollup_job(spark: SparkSession, auth: DataFrame, fw: DataFrame, web: DataFrame, out: str) -> DataFrame:
     """Save the dashboard figures to ``out``, overwriting."""
     return _stored(spark, INC.dashboard_rollup(auth, fw, web), out)

@@ -600,3 +600,25 @@ high AS (SELECT *, hour - to_hours(row_number() OVER (PARTITION BY family ORDER
 SELECT family, min(hour) AS started_at, max(hour) + INTERVAL 1 HOUR AS ended_at, sum(n)::BIGINT AS events, sum(usual)::DOUBLE AS usual_events
 FROM high GROUP BY family, run
 """
+
+# A failure ends a span of 100 if the one 99 places before it is recent enough; after a ban, that one must lie beyond its end.
+LOGIN_BAN_SIMULATION_JOB_SQL = _AUTH.replace("WITH", "WITH RECURSIVE", 1) + """
+, e AS (SELECT ip_address, status, epoch(timestamp)::BIGINT AS t FROM auth WHERE timestamp IS NOT NULL),
+f AS (SELECT ip_address, t, lag(t, 99) OVER (PARTITION BY ip_address ORDER BY t) AS since FROM e WHERE status = 'Failed'),
+full_spans AS (SELECT DISTINCT * FROM f WHERE t - since <= 1800),
+bans AS (
+  SELECT ip_address, min(t) AS t FROM full_spans GROUP BY ip_address
+  UNION ALL
+  SELECT s.ip_address, min(s.t) FROM bans b JOIN full_spans s ON s.ip_address = b.ip_address AND s.since > b.t + 86400
+  GROUP BY s.ip_address)
+SELECT b.ip_address, make_timestamp(b.t * 1000000) AS banned_at,
+       count(*) FILTER (e.status = 'Failed') AS stopped_failures, count(*) FILTER (e.status = 'Accepted') AS refused_logins
+FROM bans b LEFT JOIN e ON e.ip_address = b.ip_address AND e.t > b.t AND e.t <= b.t + 86400
+GROUP BY b.ip_address, b.t"""
+
+STREAM_COMPROMISED_ACCOUNTS_SQL = f"""
+WITH m AS (SELECT DISTINCT topic, partition_id, msg_offset, "user", ip, event_time, status FROM ({DECODE_EVENTS_SQL})
+           WHERE family = 'auth' AND NOT is_corrupt AND "user" IS NOT NULL AND event_time IS NOT NULL)
+SELECT s.topic, s.partition_id, s.msg_offset, s."user", s.ip, s.event_time
+FROM m s JOIN m f ON f."user" = s."user" AND f.status = 'failed' AND f.event_time BETWEEN s.event_time - INTERVAL 1800 SECOND AND s.event_time
+WHERE s.status = 'success' GROUP BY ALL HAVING count(*) >= 3"""
