@@ -1,15 +1,16 @@
 """Live alerts for logins to accounts that were under attack just before.
 
 Only event times decide, so a failed login that arrives after the successful one still counts, however
-late. Each user's messages are split into spans of event time, and each span keeps its own state: the
-successful logins and, of the failures, only the few that can decide. With three failures needed, these
-are the three earliest of the span itself and the three latest of the one before. State grows with the
-successful logins, never with the failures of an attack on one account.
+late. Each user and day of event time has its own state: the successful logins and, of the failures,
+only those that can decide. With three failures needed, these are the three earliest and the three latest
+of each half-hour, since a span that ends at a login holds the end of one half-hour and the start of the
+next. So state grows with the successful logins, not with the failures of an attack on one account.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,51 +21,56 @@ from loglens.streaming.decode import decode_messages
 
 ALERT_SCHEMA = "topic string, partition_id int, msg_offset bigint, user string, ip string, event_time timestamp_ntz"
 _FOUND = "topic string, partition_id int, msg_offset bigint, user string, ip string, at bigint"
-_MESSAGE = "struct<at: bigint, topic: string, partition_id: int, msg_offset: bigint>"
-_STATE = f"earliest array<{_MESSAGE}>, latest array<{_MESSAGE}>, waiting array<{_MESSAGE}>, addresses array<string>, raised array<{_MESSAGE}>"
+_MESSAGES = "array<struct<at: bigint, topic: string, partition_id: int, msg_offset: bigint>>"
+_STATE = f"failed {_MESSAGES}, raised {_MESSAGES}, waiting {_MESSAGES}, addresses array<string>"
+_DAY = 86_400_000_000
 
 
-def _judge(seconds: int, failures: int) -> Callable:
-    """The step that adds new messages to a span of one user and gives the logins that have become suspicious."""
+def _judge(span: int, failures: int) -> Callable:
+    """The step that adds new messages to a user's day and gives the logins that have become suspicious."""
+
+    def deciding(failed: set[tuple]) -> list[tuple]:
+        parts = [list(part) for _, part in groupby(sorted(failed), lambda m: m[0] // span)]
+        return [m for part in parts for m in (part if len(part) <= 2 * failures else part[:failures] + part[-failures:])]
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        kept = state.get if state.exists else ([], [], [], [], [])
-        earliest, latest, waiting, raised = ({tuple(m) for m in kept[i]} for i in (0, 1, 2, 4))
-        address = dict(zip((tuple(m) for m in kept[2]), kept[3]))
+        kept = state.get if state.exists else ([], [], [], [])
+        failed, raised, waiting = ({tuple(m) for m in messages} for messages in kept[:3])
+        address = dict(zip(map(tuple, kept[2]), kept[3]))
         for batch in batches:
-            for role, ip, *message in batch[["role", "ip", "at", "topic", "partition_id", "msg_offset"]].itertuples(index=False, name=None):
-                message = tuple(message)
-                if role == "login":
-                    waiting.add(message)
-                    address[message] = ip
-                else:
-                    (earliest if role == "span" else latest).add(message)
-        earliest, latest = sorted(earliest)[:failures], sorted(latest)[-failures:]
+            for _, _, success, ip, *message in batch.itertuples(index=False, name=None):
+                (waiting if success else failed).add(tuple(message))
+                if success:
+                    address[tuple(message)] = ip
+        failed = deciding(failed)
         waiting -= raised
-        found = sorted(m for m in waiting if sum(f[0] <= m[0] for f in earliest) + sum(f[0] >= m[0] - seconds * 1_000_000 for f in latest) >= failures)
-        open_logins = sorted(waiting.difference(found))
-        state.update((earliest, latest, open_logins, [address[m] for m in open_logins], sorted(raised.union(found))))
-        yield pd.DataFrame([(*m[1:], key[0], address[m], m[0]) for m in found], columns=["topic", "partition_id", "msg_offset", "user", "ip", "at"])
+        found = [m for m in waiting if sum(m[0] - span <= f[0] <= m[0] for f in failed) >= failures]
+        still = list(waiting.difference(found))
+        state.update((failed, list(raised.union(found)), still, [address[m] for m in still]))
+        if found:
+            yield pd.DataFrame([(*m[1:], key[0], address[m], m[0]) for m in found], columns=["topic", "partition_id", "msg_offset", "user", "ip", "at"])
 
     return step
 
 
 def compromised_account_alerts(messages: DataFrame, seconds: int = 1800, failures: int = 3) -> DataFrame:
     """An alert for each successful login with at least ``failures`` failed ones for the same user, from any
-    address, in the closed span of ``seconds`` before it: ``topic, partition_id, msg_offset, user, ip, event_time``.
+    address, in the closed span of ``seconds`` (a day at most) before it:
+    ``topic, partition_id, msg_offset, user, ip, event_time``.
 
     A repeated message counts once. Corrupt messages and those without a user or an event time are left out.
     The result is the same for every order of arrival, split into batches and restart.
     """
-    at = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("event_time"))
-    span = F.floor(F.col("at") / (seconds * 1_000_000))
-    place = lambda role, shift: F.struct(F.lit(role).alias("role"), (span + shift).alias("span"))
-    places = F.when(F.col("status") == "success", F.array(place("login", 0))).otherwise(F.array(place("span", 0), place("before", 1)))
-    logins = decode_messages(messages).withColumn("at", at).filter(
-        (F.col("family") == "auth") & ~F.col("is_corrupt") & F.col("status").isin("failed", "success") & F.col("user").isNotNull() & F.col("at").isNotNull())
-    placed = logins.select("topic", "partition_id", "msg_offset", "user", "ip", "at", F.inline(places))
-    found = placed.groupBy("user", "span").applyInPandasWithState(_judge(seconds, failures), _FOUND, _STATE, "append", GroupStateTimeout.NoTimeout)
-    moment = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("at").cast("decimal(20, 0)") / 1_000_000)
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    span = seconds * 1_000_000
+    day, reaches = F.floor(F.col("at") / _DAY), F.floor((F.col("at") + span) / _DAY)
+    days = F.when(F.col("success"), F.array(day)).otherwise(F.array_distinct(F.array(day, reaches)))
+    logins = decode_messages(messages).filter(
+        (F.col("family") == "auth") & ~F.col("is_corrupt") & F.col("status").isin("failed", "success") & F.col("user").isNotNull() & F.col("event_time").isNotNull()
+    ).withColumns({"at": F.timestamp_diff("MICROSECOND", start, F.col("event_time")), "success": F.col("status") == "success"})
+    placed = logins.select("user", F.explode(days).alias("day"), "success", "ip", "at", "topic", "partition_id", "msg_offset")
+    found = placed.groupBy("user", "day").applyInPandasWithState(_judge(span, failures), _FOUND, _STATE, "append", GroupStateTimeout.NoTimeout)
+    moment = start + F.make_dt_interval(secs=F.col("at").cast("decimal(20, 0)") / 1_000_000)
     return found.select("topic", "partition_id", "msg_offset", "user", "ip", moment.alias("event_time"))
 
 

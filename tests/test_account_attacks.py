@@ -93,3 +93,20 @@ def test_account_alerts_do_not_depend_on_arrival_or_restarts(spark, scratch):
             compromised.start_compromised_account_alerts(read_message_files(spark, folder, 1), sink, checkpoint).awaitTermination()
         got = sorted((r.msg_offset, r.user, r.ip, str(r.event_time)) for r in spark.read.schema(compromised.ALERT_SCHEMA).parquet(sink).collect())
         assert got == [(1, "ana", "192.0.2.1", "2025-09-01 10:30:00"), (10, "ana", None, "2025-09-01 10:33:20")], seed
+
+
+def test_account_alerts_reach_over_midnight_and_through_many_failures(spark, scratch):
+    midnight = 14 * 3600  # messages count seconds from 10:00
+    messages = [_message(i, midnight - 1700 + i * 17, "failed") for i in range(98)]
+    messages += [_message(100, midnight + 50, "success"), _message(101, midnight + 1764, "success"), _message(102, midnight - 1666, "success"),
+                 _message(103, midnight - 1667, "success"), _message(104, midnight + 1715, "success"), _message(105, midnight + 1716, "success")]
+    times = [midnight - 1700 + i * 17 for i in range(98)]
+    want = {offset for offset, at in ((100, 50), (101, 1764), (102, -1666), (103, -1667), (104, 1715), (105, 1716))
+            if sum(midnight + at - 1800 <= t <= midnight + at for t in times) >= 3}
+    random.Random(1).shuffle(messages)
+    folder, sink = f"{scratch}/in", f"{scratch}/out"
+    for part in (messages[::2], messages[1::2]):
+        spark.createDataFrame(part, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    compromised.start_compromised_account_alerts(read_message_files(spark, folder, 1), sink, f"{scratch}/checkpoint").awaitTermination()
+    got = {r.msg_offset for r in spark.read.schema(compromised.ALERT_SCHEMA).parquet(sink).collect()}
+    assert got == want and 0 < len(want) < 6
