@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,8 +54,12 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, base: str) -> DataFrame:
-    """Every document with its personal data replaced, under the key in the session's settings."""
-    return personal_data.with_surrogates(spark, _table(spark, base, "documents"), spark.conf.get(SURROGATE_KEY_SETTING, "loglens"))
+    """Every document with its personal data replaced, under the key in the session's settings.
+
+    Without that setting the key is drawn at random, so surrogates differ from run to run.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None) or token_hex(32)
+    return personal_data.with_surrogates(spark, _table(spark, base, "documents"), key)
 
 
 def license_scan(spark: SparkSession, base: str) -> DataFrame:

@@ -123,6 +123,40 @@ def test_surrogates_keep_format_and_references(spark):
     assert rows[2].text is None and rows[3].text == "" and rows[4].n_replaced == 0
 
 
+def test_kinds_of_personal_data(spark):
+    # Made-up names and numbers.
+    texts = ["Mr. John Smith met Dr. Alan M. Turing. Later Mr. Smith's dog", "call 415-555-0199, 415.555.0199 or 020 7946 0958; phone: 415 555 0199",
+             "Tel 030/12345678, 01 42 68 53 00", "pay GB82 WEST 1234 5698 7654 32 or DE89370400440532013000", "from 2001:db8:85a3::8a2e:370:7334 and fe80::1",
+             "on 05-2024 at 12:30:15 std::abc, 415 555 0199 1.2.3.4.5 AB12 house Drive Mr", None, "Госпожа Анна Иванова и Господин Иванов"]
+    rows = {r.doc_id: r for r in personal_data.with_surrogates(spark, docs(spark, texts).where("kind = 0"), "key").collect()}
+    said = re.fullmatch(r"Mr\. (\w+) (\w+) met Dr\. (\w+) (\w+) (\w+)\. Later Mr\. (\w+)'s dog", rows[0].text)
+    assert said and said[2] == said[6] and len(set(said.groups())) == 5 and not {"John", "Smith", "Alan", "M.", "Turing"} & set(said.groups())
+    phones = re.fullmatch(r"call (\d{3}-\d{3}-\d{4}), (\d{3}\.\d{3}\.\d{4}) or (\d{3} \d{4} \d{4}); phone: (\d{3} \d{3} \d{4})", rows[1].text)
+    assert len({re.sub(r"\D", "", phones[i]) for i in (1, 2, 4)}) == 1 and "0199" not in rows[1].text and "7946" not in rows[1].text
+    assert rows[2].n_replaced == 2 and not re.search("12345678|42 68", rows[2].text)
+    accounts = re.fullmatch(r"pay (GB\d\d [A-Z]{4}(?: \d{4}){3} \d\d) or (DE\d{20})", rows[3].text)
+    assert all(int("".join(str(int(c, 36)) for c in (a[4:] + a[:4]).replace(" ", ""))) % 97 == 1 for a in accounts.groups())
+    assert not re.search("WEST|0532013", rows[3].text)
+    assert rows[4].n_replaced == 2 and "7334" not in rows[4].text and "fe80" not in rows[4].text
+    assert rows[5].text == texts[5] and rows[6].text is None
+    woman, man = re.fullmatch(r"Госпожа [а-яА-Я]+ ([а-яА-Я]+ова) и Господин ([а-яА-Я]+ов)", rows[7].text).groups()
+    assert "Иванов" not in (woman, man)
+
+
+def test_many_matches_in_one_text(spark):
+    # Made-up addresses.
+    text = " ".join(f"user{i}@mail.example.com" for i in range(8000))
+    row = personal_data.with_surrogates(spark, docs(spark, [text]).where("doc_id = 0"), "key").collect()[0]
+    assert row.n_replaced == 8000 and len(set(row.text.split(" "))) == 8000 and "example.com" not in row.text
+
+
+def test_surrogates_end_when_all_values_of_a_length_are_taken(spark):
+    found = spark.range(100).selectExpr("'phone' kind", "lpad(id, 2, '0') found")
+    taken = found.join(personal_data.taken_values(spark, found, "key"), F.expr("found = identity"))
+    values = [r.v for r in taken.select(personal_data.surrogate(found.kind, found.found, F.col("attempt"), "key").alias("v")).collect()]
+    assert len(set(values)) == 100 and min(map(len, values)) > 2
+
+
 def test_taken_surrogates_are_replaced(spark):
     # Two-digit house codes stand for a crowded range of values: many first surrogates collide.
     found = spark.createDataFrame([("card", f"{i:02d}") for i in range(0, 30)], "kind string, found string")
