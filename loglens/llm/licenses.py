@@ -2,13 +2,18 @@
 
 Each rule is a pattern with a label and a priority. Rules are made from a list of licences and the
 ways in which texts refer to them: a machine-readable tag, a grant ("licensed under ..."), a title or
-a link. A text meets the patterns of a licence only if it holds one of the licence's keywords. Where
-detections overlap, one that lies within another of at least its priority is dropped, so that the
-"GPL" within "LGPL" doesn't count.
+a link; passages of the licences themselves and links to their texts have rules of their own. A text
+meets the patterns of a licence only if it holds one of the licence's keywords. Where detections
+overlap, one that lies within another of at least its priority is dropped, so that the "General Public
+License" within "Lesser General Public License" doesn't count, nor a licence that a text denies
+("not licensed under ...").
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +25,14 @@ BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 #: Phrases that are counted wherever their words stand side by side.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+#: A version after a licence's name.
+VERSION = r"(?:,? ?(?:version |v\.? ?)?\d(?:\.\d)?)?"
+
 #: Label, keywords, short identifier and written name of each licence. Keywords are in lower case, and every way
 #: to write the licence after a space holds one of them; identifiers in tags are found by the tag.
 LICENSES = (
-    ("agpl", "affero|agpl", r"AGPL-[13]\.0(?:-only|-or-later)?", r"(?:GNU )?Affero General Public Licen[sc]e|AGPL ?v?[13]?"),
+    ("agpl", "affero|agpl", r"AGPL-[13]\.0(?:-only|-or-later)?", rf"(?:GNU )?Affero General Public Licen[sc]e{VERSION}|AGPL ?v?[13]?"),
+    ("apache", "apache", r"Apache", r"Apache (?:Software )?Licen[sc]e"),
     ("apache-1.1", "apache", r"Apache-1\.1", r"Apache (?:Software )?Licen[sc]e,? (?:Version )?1\.1"),
     ("apache-2.0", "apache", r"Apache-2\.0", r"Apache (?:Software )?Licen[sc]e,? ?(?:Version |v)?2(?:\.0)?|Apache 2(?:\.0)?"),
     ("artistic", "artistic", r"Artistic-[12]\.0", r"Artistic Licen[sc]e(?: [12]\.0)?"),
@@ -48,14 +57,14 @@ LICENSES = (
     ("epl", "eclipse|epl-", r"EPL-[12]\.0", r"Eclipse Public Licen[sc]e"),
     ("eupl", "european union|eupl-", r"EUPL-1\.[012]", r"European Union Public Licen[sc]e"),
     ("gfdl", "free documentation|gfdl-", r"GFDL-1\.[123](?:-only|-or-later)?", r"(?:GNU )?Free Documentation Licen[sc]e"),
-    ("gpl-2.0", "gpl", r"GPL-2\.0(?:-only|-or-later)?", r"GPL ?v?2(?:\.0)?"),
-    ("gpl-3.0", "gpl", r"GPL-3\.0(?:-only|-or-later)?", r"GPL ?v?3(?:\.0)?"),
-    ("gpl", "general public|gpl-1", r"GPL-1\.0", r"(?:GNU )?General Public Licen[sc]e"),
-    ("isc", " isc|isc licen", r"ISC", r"ISC Licen[sc]e"),
-    ("lgpl", "lesser general|lgpl-", r"LGPL-[23]\.[01](?:-only|-or-later)?", r"(?:GNU )?Lesser General Public Licen[sc]e"),
-    ("lgpl", "library general|lgpl-2.0", r"LGPL-2\.0", r"(?:GNU )?Library General Public Licen[sc]e"),
+    ("gpl-2.0", "gpl|general public", r"GPL-2\.0(?:-only|-or-later)?", r"(?:GNU )?(?:GPL|General Public Licen[sc]e),? ?(?:version |v\.? ?)?2(?:\.0)?"),
+    ("gpl-3.0", "gpl|general public", r"GPL-3\.0(?:-only|-or-later)?", r"(?:GNU )?(?:GPL|General Public Licen[sc]e),? ?(?:version |v\.? ?)?3(?:\.0)?"),
+    ("gpl", "general public|gpl", r"GPL-1\.0", r"(?:GNU )?General Public Licen[sc]e|(?:GNU )?GPL"),
+    ("isc", "under isc|under the isc|of the isc|isc licen", r"ISC", r"ISC Licen[sc]e"),
+    ("lgpl", "lesser general|lgpl", r"LGPL-[23]\.[01](?:-only|-or-later)?", rf"(?:GNU )?Lesser General Public Licen[sc]e{VERSION}|(?:GNU )?LGPL ?v?[23]?(?:\.[01])?"),
+    ("lgpl", "library general|lgpl-2.0", r"LGPL-2\.0", rf"(?:GNU )?Library General Public Licen[sc]e{VERSION}"),
     ("lppl", "latex|lppl-", r"LPPL-1\.\d\w?", r"LaTeX Project Public Licen[sc]e"),
-    ("mit", " mit|mit licen|expat licen|x11 licen", r"MIT(?:-0)?", r"(?:MIT|Expat|X11) Licen[sc]e"),
+    ("mit", "under mit|under the mit|of the mit|mit licen|expat licen|x11 licen", r"MIT(?:-0)?", r"(?:MIT|Expat|X11) Licen[sc]e"),
     ("mpl-1.1", "mozilla|mpl-", r"MPL-1\.[01]", r"Mozilla Public Licen[sc]e,? (?:Version |v)?1\.[01]"),
     ("mpl-2.0", "mozilla|mpl-", r"MPL-2\.0", r"Mozilla Public Licen[sc]e(?:,? (?:Version |v)?2(?:\.0)?)?"),
     ("ms-pl", "microsoft|ms-pl", r"MS-PL", r"Microsoft Public Licen[sc]e"),
@@ -79,12 +88,44 @@ LICENSES = (
 #: Ways to refer to a licence, from the surest: pattern around its identifier (I) or name (N), and how sure a match is.
 FORMS = (
     (r"SPDX-License-Identifier:[^\n]{0,80}?(?:I)(?![\w.-])", 1.0),
-    (r"(?:licen[sc]ed|released|distributed|published|available|provided) (?:under|by) (?:the )?(?:terms of )?(?:the )?(?:N|I)(?![\w.-]*\w)", 0.9),
+    (r"(?:licen[sc]ed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?(?:N|I)(?![\w.-]*\w)", 0.9),
     (r"(?:subject to|see|under) the (?:terms of )?(?:the )?(?:N)\b", 0.7),
     (r"\b(?:N)\b", 0.5),
 )
-#: Full texts and stock phrases: label, keyword, pattern, how sure a match is.
+#: Label of statements that a licence doesn't apply. They hide the licences they name and are no detections.
+DENIED = "denied"
+#: Full texts, links and stock phrases: label, keyword, pattern, how sure a match is.
 PASSAGES = (
+    (DENIED, "under", r"(?:\b(?:not|never|no longer)|n['’]t) (?:be |been |being )?(?:licen[sc]ed|released|distributed|published|available|provided) under "
+                      r"(?:(?! but )(?:[^.;\n]|\.\d)){1,80}", 1.0),
+    ("gpl-2.0", "gnu.org/", r"gnu\.org/licenses/(?:old-licenses/)?gpl-2\.0", 0.9),
+    ("gpl-3.0", "gnu.org/", r"gnu\.org/licenses/gpl(?:-3\.0|\.html|\.txt)", 0.9),
+    ("lgpl", "gnu.org/", r"gnu\.org/licenses/(?:old-licenses/)?lgpl\b", 0.9),
+    ("agpl", "gnu.org/", r"gnu\.org/licenses/agpl\b", 0.9),
+    ("gfdl", "gnu.org/", r"gnu\.org/licenses/fdl\b", 0.9),
+    ("apache-2.0", "apache.org/", r"apache\.org/licenses/LICENSE-2\.0", 0.9),
+    ("mpl-2.0", "mozilla.org/", r"mozilla\.org/(?:en-US/)?MPL/2\.0", 0.9),
+    ("epl", "eclipse.org/", r"eclipse\.org/legal/epl\b", 0.9),
+    ("boost", "boost.org/", r"boost\.org/LICENSE_1_0", 0.9),
+    ("unlicense", "unlicense.org", r"\bunlicense\.org\b", 0.9),
+    ("wtfpl", "wtfpl.net", r"\bwtfpl\.net\b", 0.9),
+    ("ofl", "sil.org/", r"\bsil\.org/OFL\b", 0.9),
+    ("cc0", "creativecommons.org/", r"creativecommons\.org/publicdomain/zero", 0.9),
+    ("cc-by", "creativecommons.org/", r"creativecommons\.org/licenses/by/", 0.9),
+    ("cc-by-sa", "creativecommons.org/", r"creativecommons\.org/licenses/by-sa/", 0.9),
+    ("cc-by-nd", "creativecommons.org/", r"creativecommons\.org/licenses/by-nd/", 0.9),
+    ("cc-by-nc", "creativecommons.org/", r"creativecommons\.org/licenses/by-nc/", 0.9),
+    ("cc-by-nc-sa", "creativecommons.org/", r"creativecommons\.org/licenses/by-nc-sa/", 0.9),
+    ("cc-by-nc-nd", "creativecommons.org/", r"creativecommons\.org/licenses/by-nc-nd/", 0.9),
+    ("mit", "opensource.org/", r"opensource\.org/licen[sc]es?/mit\b", 0.9),
+    ("bsd-2", "opensource.org/", r"opensource\.org/licen[sc]es?/bsd-2", 0.9),
+    ("bsd-3", "opensource.org/", r"opensource\.org/licen[sc]es?/bsd-3", 0.9),
+    ("isc", "opensource.org/", r"opensource\.org/licen[sc]es?/isc\b", 0.9),
+    ("apache-2.0", "opensource.org/", r"opensource\.org/licen[sc]es?/apache-2", 0.9),
+    ("apache-2.0", "you may not use this file", r"you may not use this file except in compliance with the Licen[sc]e", 0.7),
+    ("gpl", "free software", r"This (?:program|library|file) is free software[:;,] you can redistribute it and/or modify it", 0.8),
+    ("unlicense", "unencumbered software", r"This is free and unencumbered software released into the public domain", 0.9),
+    ("zlib", "altered source versions", r"Altered source versions must be plainly marked as such", 0.9),
     ("mit", "permission is hereby granted", r"Permission is hereby granted, free of charge, to any person obtaining a copy", 0.9),
     ("isc", "permission to use", r"Permission to use, copy, modify, and(?:/or)? distribute this software for any purpose", 0.9),
     ("bsd", "redistribution and use", r"Redistribution and use in source and binary forms", 0.8),
@@ -93,6 +134,9 @@ PASSAGES = (
 )
 #: Texts with this hold a machine-readable tag, which may name any licence.
 TAG = "spdx"
+#: Every keyword holds one of these, or stands in a text with one of them if a rule matches: a cheap first test.
+HINTS = ("licen", "under ", "gpl", "cc-", "cc by", "cc0", "apache", "bsd", "cddl", "cecill", "wtfpl", "creative commons", "public domain", "spdx", ".org/", ".net",
+         "permission", "redistribut", "reserved", "copyright", "compliance", "unencumbered", "altered source")
 
 
 def rules() -> list[tuple[str, str, str, float]]:
@@ -125,7 +169,8 @@ def license_spans(text: Column) -> Column:
                                & ((length(b) > length(a)) | (b["rule"] < a["rule"])))
         kept = lambda all_: F.filter(all_, lambda a: ~F.exists(all_, lambda b: within(a, b)))
         detected = F.array_sort(F.flatten(F.transform(F.array(found), kept)))
-        return F.when(F.exists(words, lambda k: F.contains(x["lower"], k)), detected).otherwise(none)
+        worth = reduce(or_, (F.contains(x["lower"], F.lit(h)) for h in HINTS)) & F.exists(words, lambda k: F.contains(x["lower"], k))
+        return F.when(worth, F.filter(detected, lambda d: d["label"] != DENIED)).otherwise(none)
 
     return F.transform(lower, detect)[0]
 

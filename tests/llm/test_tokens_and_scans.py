@@ -93,7 +93,7 @@ def test_license_phrases_and_rules(spark):
 
 
 def test_every_license_is_found_by_identifier_and_name(spark):
-    short = """AGPL-3.0 Apache-1.1 Apache-2.0 Artistic-2.0 Beerware BSL-1.0 BSD-2-Clause BSD-3-Clause BSD-4-Clause 0BSD BUSL-1.1 CC0-1.0 CC-BY-NC-ND-4.0
+    short = """AGPL-3.0 Apache Apache-1.1 Apache-2.0 Artistic-2.0 Beerware BSL-1.0 BSD-2-Clause BSD-3-Clause BSD-4-Clause 0BSD BUSL-1.1 CC0-1.0 CC-BY-NC-ND-4.0
         CC-BY-NC-SA-4.0 CC-BY-NC-4.0 CC-BY-ND-4.0 CC-BY-SA-4.0 CC-BY-4.0 CC-PDDC CDDL-1.0 CECILL-2.1 CPL-1.0 EPL-2.0 EUPL-1.2 GFDL-1.3 GPL-2.0 GPL-3.0
         GPL-1.0 ISC LGPL-2.1 LGPL-2.0 LPPL-1.3c MIT MPL-1.1 MPL-2.0 MS-PL MS-RL NCSA ODbL-1.0 ODC-By-1.0 OFL-1.1 OpenSSL OSL-3.0 PHP-3.01 PostgreSQL
         PDDL-1.0 PSF-2.0 SSPL-1.0 Unlicense WTFPL Zlib ZPL-2.1""".split()
@@ -108,6 +108,21 @@ def test_every_license_is_found_by_identifier_and_name(spark):
     assert [c for i, c in enumerate(cases) if i != 3 and c[1] not in rows[i]] == []
 
 
+def test_licenses_in_sentences_and_links(spark):
+    cases = {"Photos provided by MIT.": "", "This is not licensed under the GPL v2.": "", "It isn't released under GPL-2.0 but under the MIT License": "mit",
+             "under GNU GPL version 3": "gpl-3.0", "the Apache License applies": "apache", "GNU Lesser General Public License version 3": "gpl,lgpl",
+             "see https://www.gnu.org/licenses/gpl-3.0.html": "gpl-3.0", "https://creativecommons.org/licenses/by-nc-sa/4.0/": "cc-by-nc-sa",
+             "http://www.apache.org/licenses/LICENSE-2.0": "apache-2.0", "er kam mit der Bahn": "", "licensed under MIT": "mit", "LGPLv2.1": "lgpl",
+             "released under the terms of the MIT license": "mit", "GNU General Public License, version 2": "gpl,gpl-2.0", "the undergrowth": ""}
+    rows = {r.doc_id: r.labels for r in licenses.scan_licenses(docs(spark, list(cases)).where("kind = 0")).collect()}
+    assert {text: rows[i] for i, text in enumerate(cases)} == cases
+
+
+def test_every_passage_can_pass_the_first_test():
+    for _, keyword, pattern, _ in licenses.PASSAGES:
+        assert any(hint in f"{keyword} {pattern.lower()}" for hint in licenses.HINTS)
+
+
 def test_surrogates_keep_format_and_references(spark):
     texts = ["Mail Bob.Smith7@mail.example.com or bob.smith7@mail.example.com, +1 (017) 555-7713 / +1 017 555 7713; 4845168114407329 "
              "& 4845-1681-1440-7329 from 97.51.17.173. Version 2.0.", "Frau Müller met Mr. Jones; Herr Müller", None, "", "nothing here",
