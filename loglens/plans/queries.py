@@ -41,6 +41,7 @@ from loglens.sources.tables import (
 )
 from loglens.sources.workspace import new_work_dir
 from loglens.streaming import aggregates as AGG
+from loglens.streaming import bursts as LB
 from loglens.streaming import compromised as CO
 from loglens.streaming import decode as DEC
 from loglens.streaming import ingest as ING
@@ -642,6 +643,17 @@ def stream_compromised_accounts(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(CO.ALERT_SCHEMA).parquet(sink)
 
 
+def stream_login_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses with at least 3 failed logins within some 30 minutes, found live in a replay of the event topics.
+
+    The limit is lower than for the log files, as the topics carry far fewer logins.
+    """
+    work = new_work_dir(spark, "live_login_bursts")
+    sink = os.path.join(work, "alerts")
+    _wait(LB.start_login_burst_alerts(_message_stream(spark, base), sink, os.path.join(work, "checkpoint"), min_attempts=3))
+    return LB.burst_sources(spark.read.schema(LB.ALERT_SCHEMA).parquet(sink))
+
+
 # ---- attackers over time and together -------------------------------------------------------------
 
 def attack_campaigns(spark: SparkSession, base: str) -> DataFrame:

@@ -390,6 +390,12 @@ STREAM_SQL_ATTACKERS_SQL = _ALERTS + """
 SELECT ip, count(*) AS injection_attempts FROM e
 WHERE family = 'web' AND NOT is_corrupt AND attack_type = 'sql_injection' AND ip IS NOT NULL GROUP BY ip"""
 
+STREAM_LOGIN_BURSTS_SQL = _ALERTS + """
+, f AS (SELECT DISTINCT topic, partition_id, msg_offset, ip, CAST(floor(epoch(event_time)) AS BIGINT) AS s FROM e
+        WHERE family = 'auth' AND NOT is_corrupt AND status = 'failed' AND ip IS NOT NULL AND event_time IS NOT NULL),
+c AS (SELECT ip, count(*) OVER (PARTITION BY ip ORDER BY s RANGE BETWEEN CURRENT ROW AND 1800 FOLLOWING) AS n FROM f)
+SELECT ip AS ip_address, max(n) AS peak_attempts FROM c GROUP BY ip HAVING max(n) >= 3"""
+
 FIREWALL_MILESTONES_SQL = """
 SELECT CAST(50 * k AS BIGINT) AS blocked_count
 FROM range(1, CAST((SELECT count(*) FROM log_messages WHERE contains(coalesce(topic, ''), 'firewall')
