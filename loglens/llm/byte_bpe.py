@@ -3,7 +3,7 @@
 A text is cut into pieces by a split pattern. Each piece starts as single bytes; the neighbouring
 pair with the lowest merge rank, leftmost first, is merged until no pair has a rank. A segment tree
 over the byte positions keeps that pair at its root, so a merge costs a few updates of logarithmic
-length. Pieces of similar length are merged side by side in arrays.
+length. Many pieces of similar length are merged side by side in arrays, few of them one by one.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ TOGETHER = 1_000_000
 _NONE = np.int64(1) << np.int64(62)
 #: Array cells that one side-by-side merge may hold.
 _CELLS = 1 << 20
+#: Up to so many pieces merge faster one by one than side by side.
+_FEW = 12
 
 
 class ByteBpe:
@@ -39,6 +41,7 @@ class ByteBpe:
         self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         pairs = {(ranks[t[:i]] << 32) | ranks[t[i:]]: r for t, r in ranks.items() for i in range(1, len(t))
                  if t[:i] in ranks and t[i:] in ranks}
+        self.pair_ranks = pairs
         self.pairs = np.array(sorted(pairs), dtype=np.int64)
         self.merged = np.array([pairs[k] for k in self.pairs.tolist()], dtype=np.int64)
         self.known: dict[str, bytes] = {}
@@ -100,6 +103,52 @@ class ByteBpe:
             rows = rows[tree[rows, 1] < _NONE]
         return [row[keep] for row, keep in zip(ids, alive, strict=True)]
 
+    def merge_one(self, piece: bytes) -> np.ndarray:
+        """Token ids of one piece of two bytes or more."""
+        count = len(piece)
+        width = 1 << (count - 1).bit_length()
+        none = int(_NONE)
+        start = self.single[np.frombuffer(piece, dtype=np.uint8)]
+        ranks = self._rank(start[:-1], start[1:])
+        level = np.full(width, _NONE)
+        level[: count - 1] = np.where(ranks < _NONE, ranks * width + np.arange(count - 1), _NONE)
+        levels = [level]
+        while len(level) > 1:
+            level = np.minimum(level[::2], level[1::2])
+            levels.append(level)
+        tree = [none] + np.concatenate(levels[::-1]).tolist()
+        ids, after, before = start.tolist(), list(range(1, count + 1)), list(range(-1, count))
+
+        def put(at: int, value: int) -> None:
+            node = at + width
+            tree[node] = value
+            while node > 1:
+                value = min(tree[node], tree[node ^ 1])
+                node >>= 1
+                if tree[node] == value:
+                    break
+                tree[node] = value
+
+        def weigh(left: int, right: int) -> int:
+            rank = self.pair_ranks.get((ids[left] << 32) | ids[right]) if right < count else None
+            return none if rank is None else rank * width + left
+
+        while tree[1] < none:
+            rank, left = divmod(tree[1], width)
+            gone = after[left]
+            right = after[gone]
+            ids[left] = rank
+            after[left], before[right] = right, left
+            put(gone, none)
+            put(left, weigh(left, right))
+            if left:
+                put(before[left], weigh(before[left], left))
+        found, at = [], 0
+        while at < count:
+            found.append(ids[at])
+            at = after[at]
+        return np.array(found)
+
     def learn(self, pieces: set[str]) -> None:
         """Encode pieces that aren't remembered yet."""
         groups: dict[int, list[tuple[str, bytes]]] = {}
@@ -114,7 +163,9 @@ class ByteBpe:
             step = max(1, _CELLS >> (size + 1))
             for i in range(0, len(group), step):
                 part = group[i : i + step]
-                for (piece, _), found in zip(part, self.merge([raw for _, raw in part]), strict=True):
+                raws = [raw for _, raw in part]
+                merged = map(self.merge_one, raws) if len(raws) <= _FEW else self.merge(raws)
+                for (piece, _), found in zip(part, merged, strict=True):
                     self.known[piece] = found.astype("<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:

@@ -48,6 +48,20 @@ def test_tokens_with_a_small_table():
     assert [np.frombuffer(x, "<u4").tolist() for x in coder.encode(["aabcx", "aaaaa", ""])] == [[97, 258, 120], [259, 259, 97], []]
 
 
+def test_pieces_merge_alike_alone_and_together():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    with open(path) as f:
+        coder = byte_bpe.ByteBpe(byte_bpe.read_ranks(f.read()))
+    encoder = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=coder.ranks, special_tokens={})
+    draw = random.Random(4)
+    pieces = ["".join(draw.choices("etaoin shrdlüß中文".replace(" ", ""), k=draw.randint(2, 90))) for _ in range(400)]
+    pieces += ["a" * n for n in (2, 3, 4, 5, 31, 32, 33)] + ["".join(draw.choices("etaoinshrdlu", k=20_000)), "ab" * 8_000]
+    for piece in pieces:
+        assert coder.merge_one(piece.encode()).tolist() == encoder.encode_ordinary(piece) or piece.encode() in coder.ranks
+    short = [x.encode() for x in pieces if 32 <= len(x.encode()) < 64]
+    assert [x.tolist() for x in coder.merge(short)] == [coder.merge_one(x).tolist() for x in short]
+
+
 def base_spans(text):
     rules = {"assign": (re.compile(secrets.ASSIGNED), 2, 6), "access": (re.compile("AKIA[A-Z0-9]+"), 0, 20), "hex": (re.compile("[0-9a-f]+"), 0, 24)}
     found = [(m.start(), k, f"{n}:{m.start()}:{m.end()}") for k, (n, (rule, group, least)) in enumerate(rules.items())
