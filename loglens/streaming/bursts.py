@@ -1,14 +1,15 @@
 """Live alerts for login bursts: many failed logins from one address within a short span.
 
-The spans are those of the batch detector: closed intervals of event time that start at a failure. Each
-address and stretch of event time has its own state, which holds one count for each second of at most two
-spans, so an address under constant use never gathers more. Arrival times decide when state is forgotten;
-an event with a wrong clock can't make the stream drop the events after it.
+The spans are those of the batch detector: closed intervals of event time that start at a failure. For each
+stretch of event time the addresses are dealt into a few groups, each with its own state. That holds one
+count for each address and second of at most two spans, so an address under constant use never gathers
+more. Handing over a state costs far more than a count in it, and the number of states doesn't grow with
+that of addresses. Arrival times decide when state is forgotten; an event with a wrong clock can't make the
+stream drop the events after it.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,30 +22,48 @@ from loglens.functions.columns import epoch_seconds
 from loglens.streaming.decode import decode_messages
 
 ALERT_SCHEMA = "ip string, span_start timestamp_ntz, attempts bigint"
+#: Groups of addresses for each stretch of time, which can be counted at the same time.
+GROUPS = 4
 
 
 def _count(seconds: int, min_attempts: int, keep_ms: int) -> Callable:
-    """The step that adds failures to the counts of a stretch and gives its busiest span if that has grown."""
+    """The step that adds failures to the counts of a stretch and gives each address's busiest span if that has grown.
+
+    A place stands for an address and a second: the address's number times two spans, plus the second's
+    distance from the start of the stretch.
+    """
+    width = 2 * seconds
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        at, counts, reported, newest = state.get if state.exists else ([], [], 0, 0)
-        total = Counter(dict(zip(at, counts)))
+        ips, reported, places, counts, newest = state.get if state.exists else ([], [], [], [], 0)
+        number = {ip: i for i, ip in enumerate(ips)}
+        first = key[1] * seconds
+        found, times = [np.array(places, dtype=np.int64)], [np.array(counts, dtype=np.int64)]
         for batch in batches:
-            total.update(batch["sec"].tolist())
+            owner = np.array([number.setdefault(ip, len(number)) for ip in batch["ip"]], dtype=np.int64)
+            found.append(owner * width + batch["sec"].to_numpy() - first)
+            times.append(np.ones(len(batch), dtype=np.int64))
             newest = max(newest, int(batch["arrived_ms"].max()))
-        secs = np.array(sorted(total), dtype=np.int64)
-        sums = np.concatenate([[0], np.cumsum([total[s] for s in secs.tolist()])])
-        starts = np.flatnonzero(secs // seconds == key[1])
-        spans = sums[np.searchsorted(secs, secs[starts] + seconds, side="right")] - sums[starts]
-        best = int(spans.max(initial=0))
-        grown = best >= min_attempts and best > reported
-        state.update((secs.tolist(), [total[s] for s in secs.tolist()], best if grown else reported, newest))
+        place, at = np.unique(np.concatenate(found), return_inverse=True)
+        total = np.zeros(len(place), dtype=np.int64)
+        np.add.at(total, at, np.concatenate(times))
+        sums = np.concatenate([[0], np.cumsum(total)])
+        starts = np.flatnonzero(place % width < seconds)
+        owner = place[starts] // width
+        spans = sums[np.searchsorted(place, place[starts] + seconds, side="right")] - sums[starts]
+        before = np.array([*reported, *[0] * (len(number) - len(ips))], dtype=np.int64)
+        best = before.copy()
+        np.maximum.at(best, owner, np.where(spans >= min_attempts, spans, 0))
+        state.update((list(number), best.tolist(), place.tolist(), total.tolist(), newest))
         state.setTimeoutTimestamp(newest + keep_ms)
-        if grown:
-            yield pd.DataFrame({"ip": [key[0]], "sec": [int(secs[starts[spans.argmax()]])], "attempts": [best]})
+        busiest = np.flatnonzero((spans == best[owner]) & (best > before)[owner])
+        if len(busiest):
+            grown, earliest = np.unique(owner[busiest], return_index=True)
+            names = list(number)
+            yield pd.DataFrame({"ip": [names[i] for i in grown], "sec": first + place[starts[busiest[earliest]]] % width, "attempts": best[grown]})
 
     return step
 
@@ -63,10 +82,12 @@ def login_burst_alerts(messages: DataFrame, seconds: int = 1800, min_attempts: i
     once = failed.dropDuplicatesWithinWatermark(["topic", "partition_id", "msg_offset"])
     stretch = F.floor(F.col("sec") / seconds)
     placed = once.withColumn("sec", epoch_seconds(F.col("event_time"))).select(
-        "ip", F.explode(F.array(stretch, stretch - 1)).alias("stretch"), "sec", "arrived_at", F.unix_millis("arrived_at").alias("arrived_ms"))
+        F.pmod(F.xxhash64("ip"), F.lit(GROUPS)).alias("part"), F.explode(F.array(stretch, stretch - 1)).alias("stretch"),
+        "ip", "sec", "arrived_at", F.unix_millis("arrived_at").alias("arrived_ms"))
     step = _count(seconds, min_attempts, lateness_hours * 3_600_000)
-    found = placed.groupBy("ip", "stretch").applyInPandasWithState(
-        step, "ip string, sec bigint, attempts bigint", "secs array<bigint>, counts array<bigint>, reported bigint, newest bigint",
+    found = placed.groupBy("part", "stretch").applyInPandasWithState(
+        step, "ip string, sec bigint, attempts bigint",
+        "ips array<string>, reported array<bigint>, places array<bigint>, counts array<bigint>, newest bigint",
         "append", GroupStateTimeout.EventTimeTimeout)
     return found.select("ip", (epoch + F.make_dt_interval(secs=F.col("sec"))).alias("span_start"), "attempts")
 

@@ -52,3 +52,15 @@ def test_state_is_forgotten_after_the_lateness(spark, scratch):
     assert [r.attempts for r in alerts.collect()] == [3, 3]
     # Left are the second day's three messages and its two stretches.
     assert sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"]) == 5
+
+
+def test_states_do_not_grow_with_the_addresses(spark, scratch):
+    value = lambda ip, s: json.dumps({"timestamp": (START + dt.timedelta(seconds=s)).isoformat(), "status": "failed", "ip": f"a{ip}"})
+    rows = [("secmon.auth", 0, 3 * ip + s, START, value(ip, s)) for ip in range(200) for s in range(2 + ip % 2)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in")
+    query = bursts.start_login_burst_alerts(read_message_files(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/checkpoint", min_attempts=3)
+    query.awaitTermination()
+    alerts = spark.read.schema(bursts.ALERT_SCHEMA).parquet(f"{scratch}/out")
+    assert sorted(map(tuple, alerts.collect())) == sorted((f"a{ip}", START, 3) for ip in range(1, 200, 2))
+    states = sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"])
+    assert states <= len(rows) + 2 * bursts.GROUPS
