@@ -152,6 +152,22 @@ def test_text_scores_equal_direct_counts(spark):
     assert class_lm.score_texts(spark, table(spark, texts).where("false")).count() == 0
 
 
+def test_rare_words_have_the_class_of_their_neighbours(spark, monkeypatch):
+    """Made-up sentences: nouns follow "the", verbs follow "they"; rare ones occur three times."""
+    monkeypatch.setattr(class_lm, "FREQUENT_WORDS", 1300)
+    draw = np.random.default_rng(5)
+    nouns, verbs = ([f"{kind}{i}" for i in range(600) for _ in range(12)] + [f"rare{kind}{i}" for i in range(60) for _ in range(3)] for kind in "nv")
+    lines = [f"the {n} they {v}" for n, v in zip(draw.permutation(nouns), draw.permutation(verbs))]
+    learned = [" ".join(lines[i::200]) for i in range(200)]
+    right = " ".join(f"the raren{i} they rarev{i}" for i in range(60))
+    wrong = " ".join(f"the rarev{i} they raren{i}" for i in range(60))
+    held = [i for i in range(2000) if zlib.crc32(str(i).encode()) % 7 == 2][:2]
+    ids = [i for i in range(2000) if zlib.crc32(str(i).encode()) % 7 != 2][:200]
+    docs = spark.createDataFrame([*zip(held, (right, wrong)), *zip(ids, learned)], "doc_id bigint, text string")
+    score = {r.doc_id: r.score for r in class_lm.score_texts(spark, docs).collect()}
+    assert score[held[0]] > score[held[1]] + 60
+
+
 def test_quality_finds_faults_without_labels(spark):
     good = [" ".join(words(i, 80)).capitalize() + "." for i in range(150)]
     bad = [" ".join(w + "$$$" for w in words(i, 80)) for i in range(12)] + ["!! ".join(words(i, 80)).upper() for i in range(12)]
