@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -201,7 +202,7 @@ def place_words(spark: SparkSession, training: DataFrame, known: Vocabulary, pai
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.array([len(x) for x in batch["sides"]], dtype=np.int64)
+            sizes = pc.list_value_length(batch["sides"]).to_numpy(zero_copy_only=False).astype(np.int64)
             sides, n = (batch[x].flatten().to_numpy(zero_copy_only=False) for x in ("sides", "times"))
             starts = np.cumsum(sizes) - sizes
             total, best = np.zeros(len(sizes), dtype=np.int64), np.zeros(len(sizes), dtype=np.int32)
@@ -211,9 +212,14 @@ def place_words(spark: SparkSession, training: DataFrame, known: Vocabulary, pai
                     continue
                 part = slice(starts[a], starts[b - 1] + sizes[b - 1])
                 total[a:b] = np.add.reduceat(n[part], starts[a:b] - starts[a]) // 2  # each occurrence has two neighbours
-                old, more = beside[sides[part]], total[a:b, None]
-                worth = np.add.reduceat(_gain(old + n[part][:, None]) - _gain(old), starts[a:b] - starts[a])
-                worth -= _gain(rows + more) - _gain(rows) + _gain(columns + more) - _gain(columns)
+                # Most neighbours and words are rare, so few different logarithms are needed.
+                step = int(n[part].max()) + 1
+                kinds, kind = np.unique(sides[part] * step + n[part], return_inverse=True)
+                old = beside[kinds // step]
+                worth = np.add.reduceat((_gain(old + (kinds % step)[:, None]) - _gain(old))[kind], starts[a:b] - starts[a])
+                counts, count = np.unique(total[a:b], return_inverse=True)
+                more = counts[:, None]
+                worth -= (_gain(rows + more) - _gain(rows) + _gain(columns + more) - _gain(columns))[count]
                 best[a:b] = worth.argmax(axis=1)
             yield pa.RecordBatch.from_arrays([batch["word"], pa.array(total), pa.array(best)], ["word", "n", "class"])
 
