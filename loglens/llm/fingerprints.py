Compare document versions in one pass over their digests

Symptom: document_fingerprints shuffled four times as much data as it read.
Evidence: For 0.51 GB of documents 2,132 MB were shuffled. Three quarters of the text pairs did not fit the small first table, so their digests were sorted out and dealt again, and the last join carried all digests only to count them.
Fix: Pairs start with a table that has ample room, so nearly all are solved at once; the last join carries the number of digests; the number of tasks follows the number of digests.
Effect: at 0.6 GB of input CPU 1658 -> 1509 s, shuffle 1.63 -> 1.15 GB, spill 5.48 -> 0.00 GB, read 2.19 -> 2.50 GB, longest task 77 -> 82 s, peak JVM execution memory of a task 2811 -> 509 MB; at 6 GB of input CPU 15008 -> 12713 s, shuffle 29.07 -> 11.50 GB, spill 57.21 -> 0.00 GB, read 25.48 -> 25.28 GB, longest task 97 -> 100 s, peak JVM execution memory of a task 6214 -> 1598 MB; with hot keys, at 0.6 GB of input CPU 707 -> 556 s, shuffle 0.55 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.89 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 1732 -> 429 MB.

@@ -3,9 +3,9 @@
 A text's sentences (cut at line breaks too) are hashed into the cells of an invertible Bloom lookup
 table: each cell keeps a count, the combined digests and combined check values of what fell into it.
 Subtracting two tables cancels what both texts hold. Cells left with a single digest give it away;
-taking it out of its other cells frees further ones, until all differing digests are known. Where that
-gets stuck, larger tables of both texts are tried. Only filled cells are kept, so a large table costs no more
-than its digests.
+taking it out of its other cells frees further ones, until all differing digests are known. Only filled
+cells are kept, so a large table costs no more than its digests. Texts are therefore compared by tables with
+ample room, which rarely get stuck; where one does, a larger one is tried.
 """
 
 from __future__ import annotations
@@ -19,11 +19,17 @@ from loglens.llm.components import saved
 PIECE = r"[^\n.!?。！？]{1,160}+[\n.!?。！？]*+|[\n.!?。！？]++"
 #: Each digest falls into one cell of each of so many equal parts of a table.
 PARTS = 3
-#: Cells of a part in the fingerprint; further tables start with room for all digests and grow by this factor.
-STORED_CELLS = GROWTH = 8
+#: Cells of a part in the fingerprint.
+STORED_CELLS = 8
+#: Parts of a table by which two texts are compared, and cells of a part for each of their digests. With so much room,
+#: one search of two parts finds nearly all differences.
+COMPARED_PARTS = 2
+ROOM = 64
+#: By how much a table grows that doesn't give all differences away.
+GROWTH = 8
+#: About how many digests one task compares; they bound its memory.
+TASK_DIGESTS = 400_000
 CHECK_SEED = 77
-#: How often each part is searched for cells with a single digest before a larger table is tried.
-SWEEPS = 2
 #: Pseudo-cell that counts the digests recovered.
 FOUND = -1
 
@@ -70,11 +76,11 @@ def _differences(pairs: DataFrame) -> DataFrame:
     found = lambda number: F.struct(F.lit(FOUND).cast("long").alias("cell"), F.lit(number).cast("long").alias("count"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))
     entry = lambda part, count: _entry(part, F.col("cells"), count, F.col("key"))
     keys = pairs.select(*table, F.inline(signed))
-    cells = _summed(keys.select(*table, F.inline(F.when(F.col("key").isNull(), F.array(found(0))).otherwise(F.array(*(entry(p, F.col("count")) for p in range(PARTS)))))), *table)
-    for part in [*range(PARTS)] * SWEEPS:
+    cells = _summed(keys.select(*table, F.inline(F.when(F.col("key").isNull(), F.array(found(0))).otherwise(F.array(*(entry(p, F.col("count")) for p in range(COMPARED_PARTS)))))), *table)
+    for part in range(COMPARED_PARTS):
         # A part holds each digest in one cell only, so none is taken out twice.
         single = (F.col("cell") % PARTS == part) & (F.abs("count") == 1) & (F.col("check") == F.xxhash64("key", F.lit(CHECK_SEED)))
-        others = F.array(found(1), *(entry(p, -F.col("count")) for p in range(PARTS) if p != part))
+        others = F.array(found(1), *(entry(p, -F.col("count")) for p in range(COMPARED_PARTS) if p != part))
         cells = _summed(cells.select(*table, F.inline(F.when(single, others).otherwise(F.array(F.struct("cell", "count", "key", "check"))))), *table)
     done = cells.groupBy("row", "version").agg(F.max("cell").alias("last"), F.max(F.when(F.col("cell") == FOUND, F.col("count"))).alias("found"))
     return done.select("row", "version", F.when(F.col("last") == FOUND, F.col("found")).alias("different"))
@@ -86,16 +92,20 @@ def count_differences(spark: SparkSession, pairs: DataFrame) -> DataFrame:
     ``pairs`` has ``row, version, keys, other_keys``. Pairs whose table doesn't give all differences
     away are tried again with larger tables until none is left.
     """
-    room = F.pow(F.lit(2.0), F.ceil(F.log2(2.0 * (F.size("keys") + F.size("other_keys")) + 1))).cast("long")
-    left, solved = pairs.withColumn("cells", F.lit(STORED_CELLS).cast("long")), None
+    held = (F.size("keys") + F.size("other_keys")).cast("long")
+    tasks = (pairs.agg(F.sum(held)).first()[0] or 0) // TASK_DIGESTS + 1
+    room = ROOM * held
+    left, solved = pairs.withColumn("cells", F.greatest(F.lit(STORED_CELLS).cast("long"), room)), None
     while True:
-        tried = saved(spark, _differences(left.repartition("row")), "differences")
+        tried = saved(spark, _differences(left.repartition(tasks, "row")), "differences")
         known = tried.where("different IS NOT NULL")
         solved = known if solved is None else solved.union(known)
-        stuck = tried.where("different IS NULL").select("row", "version")
-        if stuck.isEmpty():
+        # Saved on their own, they show the planner how few they are.
+        stuck = saved(spark, tried.where("different IS NULL").select("row", "version"), "stuck")
+        if not (again := stuck.count()):
             return solved
-        left = left.join(stuck, ["row", "version"], "left_semi").withColumn("cells", F.greatest(F.col("cells") * GROWTH, room))
+        tasks = min(tasks, again)
+        left = left.join(stuck, ["row", "version"], "left_semi").withColumn("cells", F.col("cells") * GROWTH)
 
 
 #: About how many documents are put in order within one task.
@@ -162,9 +172,10 @@ def version_fingerprints(spark: SparkSession, docs: DataFrame) -> DataFrame:
     away = count_differences(spark, pairs).groupBy("row").agg(each("different", 0).alias("edited"), each("different", 1).alias("next"))
 
     def near(other: str, different: str) -> Column:
-        held = F.size("text_keys") + F.size(other)
+        held = F.col("text_size") + F.col(other)
         return F.when(held == 0, 1.0).otherwise((held - F.col(different)) / (held + F.col(different)))
 
-    return rows.join(away, "row").join(prints, "row", "left").select(
+    sizes = rows.select("row", "doc_id", "n_chars", "edited_sha256", *(F.size(f"{c}_keys").alias(f"{c}_size") for c in ("text", "edited", "next_text")))
+    return sizes.join(away, "row").join(prints, "row", "left").select(
         "doc_id", "n_chars", "edited_sha256", F.coalesce("own", F.lit("")).alias("fingerprint"), F.coalesce("changed", F.lit("")).alias("edited_fingerprint"),
-        near("edited_keys", "edited").alias("near_edited"), near("next_text_keys", "next").alias("near_next"))
+        near("edited_size", "edited").alias("near_edited"), near("next_text_size", "next").alias("near_next"))

@@ -148,3 +148,14 @@ def test_fingerprints_of_repeated_missing_and_no_ids(spark):
     for rows, count in (([], 0), ([(None, None, None, 1)], 1), ([(5, "Only one.", None, 1)], 1)):
         got = fingerprints.version_fingerprints(spark, spark.createDataFrame(rows, TEXTS)).collect()
         assert [r.near_next for r in got] == [1.0] * count
+
+
+def test_unlike_texts_are_compared_once_and_small_tables_grow(spark, monkeypatch):
+    written, saved = [], fingerprints.saved
+    monkeypatch.setattr(fingerprints, "saved", lambda session, rows, name: written.append(name) or saved(session, rows, name))
+    docs = spark.createDataFrame([(i, "".join(f"Text {i} line {k}.\n" for k in range(100)), "plain", 1) for i in range(20)], TEXTS)
+    first = sorted(map(tuple, fingerprints.version_fingerprints(spark, docs).collect()))
+    assert written.count("differences") == 1 and all(r[-1] == 0.0 for r in first)
+    monkeypatch.setattr(fingerprints, "ROOM", 0)
+    assert sorted(map(tuple, fingerprints.version_fingerprints(spark, docs).collect())) == first
+    assert written.count("differences") > 2
