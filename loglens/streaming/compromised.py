Keep the live account alerts of several users in one state

Symptom: stream_compromised_accounts spent nearly all of its CPU time in Python, though it only compares a few times per login.
Evidence: 551,646 messages made 59,882 states, one for each user and day; handing them over took 117 of 130 task seconds.
Fix: The users of a day are dealt into 16 groups with one state each, and failures before a login are found by binary search.
Effect: at 1 GB of input CPU 1825 -> 415 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 34 -> 35 MB; at 6 GB of input CPU 9425 -> 1128 s, shuffle 0.56 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 54 -> 38 s, peak JVM execution memory of a task 38 -> 42 MB; with hot keys, at 1 GB of input CPU 1612 -> 402 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 34 -> 35 MB.

@@ -1,14 +1,16 @@
 """Live alerts for logins to accounts that were under attack just before.
 
 Only event times decide, so a failed login that arrives after the successful one still counts, however
-late. Each user and day of event time has its own state: the successful logins and, of the failures,
-only those that can decide. With three failures needed, these are the three earliest and the three latest
-of each half-hour, since a span that ends at a login holds the end of one half-hour and the start of the
-next. So state grows with the successful logins, not with the failures of an attack on one account.
+late. For each day of event time the users are dealt into a few groups, each with its own state, as handing
+over a state costs far more than a login in it. A state holds the successful logins and, of each user's
+failures, only those that can decide. With three failures needed, these are the three earliest and the three
+latest of each half-hour, since a span that ends at a login holds the end of one half-hour and the start of
+the next. So state grows with the successful logins, not with the failures of an attack on one account.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from itertools import groupby
 
@@ -21,16 +23,18 @@ from loglens.streaming.decode import decode_messages
 
 ALERT_SCHEMA = "topic string, partition_id int, msg_offset bigint, user string, ip string, event_time timestamp_ntz"
 _FOUND = "topic string, partition_id int, msg_offset bigint, user string, ip string, at bigint"
-_MESSAGES = "array<struct<at: bigint, topic: string, partition_id: int, msg_offset: bigint>>"
+_MESSAGES = "array<struct<user: string, at: bigint, topic: string, partition_id: int, msg_offset: bigint>>"
 _STATE = f"failed {_MESSAGES}, raised {_MESSAGES}, waiting {_MESSAGES}, addresses array<string>"
 _DAY = 86_400_000_000
+#: Groups of users for each day, which can be judged at the same time.
+GROUPS = 16
 
 
 def _judge(span: int, failures: int) -> Callable:
-    """The step that adds new messages to a user's day and gives the logins that have become suspicious."""
+    """The step that adds new messages to a day of some users and gives the logins that have become suspicious."""
 
     def deciding(failed: set[tuple]) -> list[tuple]:
-        parts = [list(part) for _, part in groupby(sorted(failed), lambda m: m[0] // span)]
+        parts = [list(part) for _, part in groupby(sorted(failed), lambda m: (m[0], m[1] // span))]
         return [m for part in parts for m in (part if len(part) <= 2 * failures else part[:failures] + part[-failures:])]
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -44,11 +48,12 @@ def _judge(span: int, failures: int) -> Callable:
                     address[tuple(message)] = ip
         failed = deciding(failed)
         waiting -= raised
-        found = [m for m in waiting if sum(m[0] - span <= f[0] <= m[0] for f in failed) >= failures]
+        times = sorted(m[:2] for m in failed)
+        found = [m for m in waiting if bisect_right(times, m[:2]) - bisect_left(times, (m[0], m[1] - span)) >= failures]
         still = list(waiting.difference(found))
         state.update((failed, list(raised.union(found)), still, [address[m] for m in still]))
         if found:
-            yield pd.DataFrame([(*m[1:], key[0], address[m], m[0]) for m in found], columns=["topic", "partition_id", "msg_offset", "user", "ip", "at"])
+            yield pd.DataFrame([(*m[2:], m[0], address[m], m[1]) for m in found], columns=["topic", "partition_id", "msg_offset", "user", "ip", "at"])
 
     return step
 
@@ -68,8 +73,9 @@ def compromised_account_alerts(messages: DataFrame, seconds: int = 1800, failure
     logins = decode_messages(messages).filter(
         (F.col("family") == "auth") & ~F.col("is_corrupt") & F.col("status").isin("failed", "success") & F.col("user").isNotNull() & F.col("event_time").isNotNull()
     ).withColumns({"at": F.timestamp_diff("MICROSECOND", start, F.col("event_time")), "success": F.col("status") == "success"})
-    placed = logins.select("user", F.explode(days).alias("day"), "success", "ip", "at", "topic", "partition_id", "msg_offset")
-    found = placed.groupBy("user", "day").applyInPandasWithState(_judge(span, failures), _FOUND, _STATE, "append", GroupStateTimeout.NoTimeout)
+    part = F.pmod(F.xxhash64("user"), F.lit(GROUPS)).alias("part")
+    placed = logins.select(part, F.explode(days).alias("day"), "success", "ip", "user", "at", "topic", "partition_id", "msg_offset")
+    found = placed.groupBy("part", "day").applyInPandasWithState(_judge(span, failures), _FOUND, _STATE, "append", GroupStateTimeout.NoTimeout)
     moment = start + F.make_dt_interval(secs=F.col("at").cast("decimal(20, 0)") / 1_000_000)
     return found.select("topic", "partition_id", "msg_offset", "user", "ip", moment.alias("event_time"))
 

@@ -110,3 +110,16 @@ def test_account_alerts_reach_over_midnight_and_through_many_failures(spark, scr
     compromised.start_compromised_account_alerts(read_message_files(spark, folder, 1), sink, f"{scratch}/checkpoint").awaitTermination()
     got = {r.msg_offset for r in spark.read.schema(compromised.ALERT_SCHEMA).parquet(sink).collect()}
     assert got == want and 0 < len(want) < 6
+
+
+def test_accounts_of_a_day_share_a_few_states(spark, scratch):
+    # Made-up users, each with three failures before a login; every second one's first failure is too old.
+    messages = [_message(4 * u + k, at, "success" if k == 3 else "failed", user=f"user{u}")
+                for u in range(100) for k, at in enumerate((0 if u % 2 else -1, 10, 10, 1800))]
+    spark.createDataFrame(messages, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in")
+    query = compromised.start_compromised_account_alerts(read_message_files(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    got = spark.read.schema(compromised.ALERT_SCHEMA).parquet(f"{scratch}/out").collect()
+    assert sorted((r.user, r.msg_offset) for r in got) == sorted((f"user{u}", 4 * u + 3) for u in range(1, 100, 2))
+    states = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress)
+    assert 0 < states <= compromised.GROUPS
