Search the firewall log for scans once in attack_sequences

Symptom: attack_sequences shuffled almost seven times as much data as it read.
Evidence: On 0.10 GB of logs 689 MB were shuffled. Each of the three next steps looked for the fast port scans again, though these come to only 355 rows.
Fix: The scans are saved once and then read back by every step. The planner sees how few they are and need not shuffle the logins and requests to match them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1298 -> 509 s, shuffle 7.33 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.77 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 671 -> 168 MB; at 6 GB of input CPU 6542 -> 2228 s, shuffle 43.03 -> 4.65 GB, spill 6.78 -> 0.00 GB, read 10.59 -> 10.59 GB, longest task 58 -> 21 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 1202 -> 645 s, shuffle 7.33 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.77 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 671 -> 168 MB.

@@ -82,7 +82,8 @@ def attack_sequences(auth: DataFrame, fw: DataFrame, web: DataFrame, within: int
     target: its first failed login and first SQL injection after the scan, and its first accepted login
     after that failed one. Each follows in a later second, at most ``within`` seconds on, else it is NULL.
     """
-    scans = scan_times(fw)
+    # Saved, as each step asks for the scans again and finding them takes the whole firewall log.
+    scans = _saved(fw.sparkSession, scan_times(fw), "scans")
     sources = scans.select("src_ip").distinct()
 
     def seen(rows: DataFrame) -> DataFrame:

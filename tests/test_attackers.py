@@ -53,6 +53,15 @@ def test_sequence_steps_follow_in_later_seconds_within_a_week(spark):
         ["01 10:01:39", "08 10:01:39", None, None]]
 
 
+def test_sequences_search_the_firewall_log_once_and_keep_scans_without_a_source(spark):
+    fw = _scan(spark, [("192.0.2.1", "t"), (None, "t")])
+    auth = parse_auth(lines_df(spark, [_login("01 10:05:00", "192.0.2.1")] * 2 + [_login("01 10:04:00", "192.0.2.9")]))
+    found = attack_sequences(auth, fw, parse_web(lines_df(spark, [])))
+    assert "dst_port" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.src_ip, str(r.failed_login_at), r.logged_in_at) for r in found.collect()} == {("192.0.2.1", "2025-09-01 10:05:00", None), (None, "None", None)}
+    assert found.count() == 2
+
+
 def test_networks_count_only_what_smaller_ones_leave(spark):
     counts = {"198.18.4.1": 700, "198.18.4.2": 6, "198.18.4.3": 1, "198.18.9.1": 6, "198.19.0.1": 1, "198.20.0.1": 0, "7.7.7.7": 280, "8.1.1.1": 6, "01.2.3.4": 50, "300.1.1.1": 9, "x": 9}
     events = spark.createDataFrame([(ip, n) for ip, n in counts.items() if n], "ip_address string, n int").selectExpr("ip_address", "explode(sequence(1, n))")
