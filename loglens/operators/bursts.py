Leave out pairs that can't have scanned before comparing times in attack_sequences

Symptom: attack_sequences still shuffled more than three times as much data as it read.
Evidence: On 0.10 GB of logs 336 MB were shuffled, nearly all of it firewall events of pairs that never met 100 ports.
Fix: A first count keeps only pairs with enough events over a wide enough range of ports; only their events are compared in time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1298 -> 509 s, shuffle 7.33 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.77 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 671 -> 168 MB; at 6 GB of input CPU 6542 -> 2228 s, shuffle 43.03 -> 4.65 GB, spill 6.78 -> 0.00 GB, read 10.59 -> 10.59 GB, longest task 58 -> 21 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 1202 -> 645 s, shuffle 7.33 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.77 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 671 -> 168 MB.

@@ -131,6 +131,14 @@ def fast_port_scans(fw: DataFrame, seconds: int = 120, min_ports: int = 100) ->
         F.col("peak_ports") >= min_ports)
 
 
+def possible_scans(fw: DataFrame, min_ports: int = 100) -> DataFrame:
+    """``src_ip, dst_ip`` with enough events over a wide enough range of ports to hold ``min_ports`` distinct ones."""
+    port = F.col("dst_port").cast("bigint")
+    pairs = fw.filter("timestamp IS NOT NULL AND dst_port IS NOT NULL").groupBy("src_ip", "dst_ip").agg(
+        F.count(F.lit(1)).alias("events"), (F.max(port) - F.min(port) + 1).alias("range"))
+    return pairs.filter(F.least("events", "range") >= min_ports).select("src_ip", "dst_ip")
+
+
 def scan_times(fw: DataFrame, seconds: int = 120, min_ports: int = 100) -> DataFrame:
     """``src_ip, dst_ip, scanned_sec``: when each fast port scan first had hit ``min_ports`` distinct ports within ``seconds``."""
     spans = _distinct_in_spans(fw, ["src_ip", "dst_ip"], "dst_port", seconds).filter(F.col("in_span") >= min_ports)

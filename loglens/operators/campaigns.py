@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.columns import epoch_seconds
 from loglens.operators.auth import failed_logins
-from loglens.operators.bursts import fast_port_scans, scan_times
+from loglens.operators.bursts import fast_port_scans, possible_scans, scan_times
 from loglens.operators.web import flag_sql_injection
 from loglens.sources.workspace import new_work_dir
 
@@ -82,8 +82,12 @@ def attack_sequences(auth: DataFrame, fw: DataFrame, web: DataFrame, within: int
     target: its first failed login and first SQL injection after the scan, and its first accepted login
     after that failed one. Each follows in a later second, at most ``within`` seconds on, else it is NULL.
     """
+    spark = fw.sparkSession
+    # Most pairs never meet enough ports; their events are left out before times are compared.
+    pairs = _saved(spark, possible_scans(fw), "pairs").toDF("source", "target")
+    events = fw.join(pairs, F.col("src_ip").eqNullSafe(F.col("source")) & F.col("dst_ip").eqNullSafe(F.col("target")), "left_semi")
     # Saved, as each step asks for the scans again and finding them takes the whole firewall log.
-    scans = _saved(fw.sparkSession, scan_times(fw), "scans")
+    scans = _saved(spark, scan_times(events), "scans")
     sources = scans.select("src_ip").distinct()
 
     def seen(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Campaigns, sequences, networks, surges, templates and unusual sources, on lines made up for the tests."""
 
 from loglens.operators import anomaly
+from loglens.operators.bursts import possible_scans
 from loglens.operators.campaigns import attack_campaigns, attack_sequences, smallest_reachable
 from loglens.operators.networks import attack_surges, attacking_networks
 from loglens.operators.parse import parse_auth, parse_firewall, parse_web
@@ -62,6 +63,13 @@ def test_sequences_search_the_firewall_log_once_and_keep_scans_without_a_source(
     assert found.count() == 2
 
 
+def test_possible_scans_need_enough_events_and_ports(spark):
+    few, enough = _scan(spark, [("192.0.2.1", "t")], ports=99), _scan(spark, [("192.0.2.2", "t"), (None, "t"), ("192.0.2.3", None)])
+    same_port = _scan(spark, [("192.0.2.4", "t")], ports=500).selectExpr("src_ip", "dst_ip", "22 AS dst_port", "timestamp")
+    got = {tuple(r) for r in possible_scans(few.union(enough).union(same_port)).collect()}
+    assert got == {("192.0.2.2", "t"), (None, "t"), ("192.0.2.3", None)}
+
+
 def test_networks_count_only_what_smaller_ones_leave(spark):
     counts = {"198.18.4.1": 700, "198.18.4.2": 6, "198.18.4.3": 1, "198.18.9.1": 6, "198.19.0.1": 1, "198.20.0.1": 0, "7.7.7.7": 280, "8.1.1.1": 6, "01.2.3.4": 50, "300.1.1.1": 9, "x": 9}
     events = spark.createDataFrame([(ip, n) for ip, n in counts.items() if n], "ip_address string, n int").selectExpr("ip_address", "explode(sequence(1, n))")
